@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventloom.operators import windows
+from eventloom.functions.numbers import EXACT_DECIMAL
+from eventloom.operators import geo as geo_ops
+from eventloom.operators import joins, ordering, windows
 from eventloom.sources.tables import read_table
 
 
@@ -18,3 +21,77 @@ def hourly_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each hour, the driver who earned the most tips (ties to the smallest id)."""
     fares = read_table(spark, base_dir, "taxi_fares").select("driver_id", "start_time", "tip")
     return windows.top_driver_per_hour(windows.hourly_tip_totals(fares))
+
+
+def _rides(spark, base_dir):
+    return read_table(spark, base_dir, "taxi_rides")
+
+
+def _fares(spark, base_dir):
+    return read_table(spark, base_dir, "taxi_fares")
+
+
+def rides_fares_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct START row paired with each distinct fare of its ride."""
+    return joins.enrich_rides_with_fares(_rides(spark, base_dir), _fares(spark, base_dir))
+
+
+def long_ride_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides without an END event within two hours of their start."""
+    return joins.long_rides(_rides(spark, base_dir), "2 hours")
+
+
+def ride_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ride events that start and end inside the service area."""
+    return geo_ops.cleanse_rides(_rides(spark, base_dir))
+
+
+def order_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ride events numbered in event-time order, START before END at equal times."""
+    return ordering.order_event_log(_rides(spark, base_dir))
+
+
+def grid_cell_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ride starts per grid cell."""
+    return geo_ops.grid_cell_density(_rides(spark, base_dir))
+
+
+def route_cell_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides per grid cell crossed by the straight start-to-end path."""
+    return geo_ops.route_cell_traffic(_rides(spark, base_dir))
+
+
+def rides_near_point(spark: SparkSession, base_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Ride events paired with the named points within ``radius_km``."""
+    return geo_ops.rides_near_points(_rides(spark, base_dir), read_table(spark, base_dir, "geo_points"),
+                                     radius_km)
+
+
+def ride_heading_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides per integer direction angle."""
+    return geo_ops.ride_heading_histogram(_rides(spark, base_dir))
+
+
+def ride_count_per_driver(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rides each driver started."""
+    starts = _rides(spark, base_dir).where(F.col("is_start"))
+    return starts.groupBy("driver_id").agg(F.count_distinct("ride_id").alias("rides"))
+
+
+def tips_by_pickup_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides and exact tip totals per pickup grid cell over the enriched pairs."""
+    pairs = geo_ops.start_cells(rides_fares_enrichment(spark, base_dir))
+    return (pairs.groupBy("cell")
+            .agg(F.count_distinct("ride_id").alias("rides"),
+                 F.sum(F.coalesce(F.col("tip").cast(EXACT_DECIMAL), F.lit(0).cast(EXACT_DECIMAL)))
+                 .cast("double").alias("tips")))
+
+
+def long_rides_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-ride alerts per pickup grid cell."""
+    rides = _rides(spark, base_dir)
+    alerts = joins.long_rides(rides, "2 hours").select("ride_id")
+    starts = (rides.where(F.col("is_start")).select("ride_id", "start_lon", "start_lat")
+              .dropDuplicates(["ride_id"]))
+    placed = geo_ops.start_cells(starts.join(alerts, "ride_id", "left_semi"))
+    return placed.groupBy("cell").agg(F.count(F.lit(1)).alias("alerts"))
