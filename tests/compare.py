@@ -1,74 +1,73 @@
-"""Order-insensitive comparison of Spark results with DuckDB queries or pandas frames."""
+"""Order-insensitive comparison of Spark results with DuckDB queries or Python rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["sensor_readings", "sensor_lines", "taxi_rides", "taxi_fares", "text_lines",
           "timed_words", "geo_points"]
 
 
-def duck_query(base_dir: str, sql: str) -> pd.DataFrame:
+def duck_query(base_dir: str, sql: str) -> list[dict]:
+    """Run DuckDB SQL with the tables of ``base_dir`` registered as views; rows as dicts."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    table = con.execute(sql).to_arrow_table()
+    return _rows(table)
 
 
-def _norm_value(v):
+def _rows(table) -> list[dict]:
+    return table.to_pylist()
+
+
+def norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.10g}")
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, decimal.Decimal):
+        return norm(float(v))
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.value // 1000
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        return _norm_value(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm_value(x) for x in list(v))
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    if hasattr(v, "timestamp"):
-        return _norm_value(pd.Timestamp(v))
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return (v - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple((k, norm(x)) for k, x in v.items())
     return v
 
 
-def normalized_rows(pdf: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out = []
-        for v in rec:
-            if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-                out.append(_norm_value(v))
-            elif isinstance(v, float) and math.isnan(v):
-                out.append("NaN")
-            elif v is None or v is pd.NaT or (not isinstance(v, str) and pd.isna(v)):
-                out.append(None)
-            else:
-                out.append(_norm_value(v))
-        rows.append(tuple(out))
-    return sorted(rows, key=repr)
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
-    got = spark_df.toPandas()
-    if columns is None:
-        columns = list(got.columns)
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = normalized_rows(got[columns]), normalized_rows(expected[columns])
+def spark_rows(df) -> list[dict]:
+    return df.toArrow().to_pylist()
+
+
+def normalized(rows: list[dict], columns: list[str]) -> list[tuple]:
+    return sorted((tuple(norm(r[c]) for c in columns) for r in rows), key=repr)
+
+
+def assert_same_rows(spark_df, expected: list[dict], columns: list[str] | None = None):
+    got = spark_rows(spark_df)
+    cols = list(spark_df.columns) if columns is None else columns
+    if expected:
+        assert list(expected[0].keys()) == list(spark_df.columns), (list(spark_df.columns),
+                                                                   list(expected[0].keys()))
+    g, e = normalized(got, cols), normalized(expected, cols)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     bad = [(a, b) for a, b in zip(g, e) if a != b]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
