@@ -1,0 +1,425 @@
+"""Streaming jobs.
+
+Each job replays its stored input as a stream of arrival-ordered slices
+(:mod:`eventloom.sources.replay`), runs the streaming query with a
+checkpoint, is stopped after the first half of the slices and resumed from
+its checkpoint for the rest, and returns what its sink holds at the end.
+Work folders are created under the session's ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventloom.functions.numbers import nan_as_null
+from eventloom.functions.text import double_text, reading_record, space_tokens, word_tokens
+from eventloom.operators import parsing, windows
+from eventloom.operators.joins import FARE_FIELDS, RIDE_FIELDS
+from eventloom.session import new_work_dir
+from eventloom.sinks import files, jdbc, keyed_store, topics
+from eventloom.sources import replay
+from eventloom.sources.tables import SCHEMAS, read_table
+from eventloom.streaming import stateful
+from eventloom.streaming.runner import run_available
+
+SLICES = 8
+SLICES_PER_BATCH = 2
+
+
+class Replay:
+    """A table staged as ordered slices into a landing folder, fed in two runs."""
+
+    def __init__(self, spark: SparkSession, df: DataFrame, folder: str, order, schema, slices: int = SLICES):
+        self.spark, self.df, self.folder, self.schema = spark, df, folder, schema
+        self.order = F.col(order) if isinstance(order, str) else order
+        self.slices = slices
+        self.width, self.origin = replay.slice_bounds(df, self.order, slices)
+
+    def stage(self, first: int, last: int) -> None:
+        replay.stage_slices(self.df, self.folder, self.order, self.width, self.origin, first, last)
+
+    def stream(self, per_batch: int = SLICES_PER_BATCH) -> DataFrame:
+        return replay.read_slices(self.spark, self.folder, self.schema, per_batch)
+
+    def run_in_two_parts(self, start_query, end_marker: dict | None = None, time_col: str | None = None):
+        """Stage the first half, run; stage the rest (and an end marker), resume."""
+        half = self.slices // 2
+        self.stage(0, half - 1)
+        start_query()
+        self.stage(half, self.slices - 1)
+        if end_marker is not None:
+            replay.stage_end_marker(self.spark, self.folder, self.schema, time_col, end_marker)
+        start_query()
+
+
+def _readings_replay(spark, base_dir, work) -> Replay:
+    readings = read_table(spark, base_dir, "sensor_readings")
+    return Replay(spark, readings, os.path.join(work, "source"), "seq", SCHEMAS["sensor_readings"])
+
+
+# --- ingestion -----------------------------------------------------------------
+
+def event_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay readings in arrival order and land an append-only copy with event time."""
+    work = new_work_dir(spark, "event_replay")
+    rp = _readings_replay(spark, base_dir, work)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+
+    def start():
+        s = windows.event_time(rp.stream())
+        run_available(s.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", ckpt).outputMode("append"))
+    rp.run_in_two_parts(start)
+    return spark.read.parquet(out).select("seq", "id", "timestamp", "temperature", "event_time")
+
+
+def ingest_topic_batch(out_dir: str):
+    """``foreachBatch`` body: parse lines, write valid readings and quarantined lines of the batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsing.parse_lines(batch)
+        rows = parsed.select(
+            "msg_offset", F.col("p.id").alias("id"), F.col("p.timestamp").alias("timestamp"),
+            F.col("p.temperature").alias("temperature"),
+            F.when(F.col("p.reason").isNotNull(), F.col("value")).alias("value"),
+            F.col("p.reason").alias("reason"),
+            F.when(F.col("p.reason").isNull(), "valid").otherwise("quarantine").alias("status"))
+        rows.write.mode("overwrite").partitionBy("status").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+    return write
+
+
+def sensor_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream topic lines into the typed readings table and a quarantine, surviving a restart."""
+    work = new_work_dir(spark, "sensor_topic_ingest")
+    lines = read_table(spark, base_dir, "sensor_lines")
+    rp = Replay(spark, lines, os.path.join(work, "topic"), "msg_offset", SCHEMAS["sensor_lines"])
+    out, ckpt = os.path.join(work, "tables"), os.path.join(work, "checkpoint")
+
+    def start():
+        run_available(rp.stream().writeStream.foreachBatch(ingest_topic_batch(out))
+                      .option("checkpointLocation", ckpt))
+    rp.run_in_two_parts(start)
+    return (spark.read.parquet(out).where(F.col("status") == "valid")
+            .select("msg_offset", "id", "timestamp", "temperature"))
+
+
+def landing_lines(spark: SparkSession, landing: str, doc_name_pattern: str = "([^/]+)$") -> DataFrame:
+    """Unbounded line stream over text files dropped into ``landing``.
+
+    Each file is read whole and split on line feeds, so every line keeps its
+    exact text (blanks, tabs, carriage returns) and its 1-based line number;
+    ``doc_name`` is the first group of ``doc_name_pattern`` in the file path.
+    """
+    files_ = (spark.readStream.format("text").option("wholetext", True)
+              .option("recursiveFileLookup", True).load(landing)
+              .select(F.regexp_extract(F.col("_metadata.file_path"), doc_name_pattern, 1).alias("doc_name"),
+                      "value"))
+    lines = F.split(F.col("value"), "\n", -1)
+    body = F.when(F.col("value").endswith("\n"), F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    return (files_.select("doc_name", F.posexplode(body).alias("pos", "line"))
+            .select("doc_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+
+
+def ingest_landing(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                   doc_name_pattern: str = "([^/]+)$") -> None:
+    """Append every line of the files now in ``landing`` to ``table``; files are read once each."""
+    run_available(landing_lines(spark, landing, doc_name_pattern).writeStream.format("parquet")
+                  .option("path", table).option("checkpointLocation", checkpoint).outputMode("append"))
+
+
+# --- sensor state on streams ---------------------------------------------------
+
+def checkpoint_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sensor count and minimum kept in streaming state across a stop and restart."""
+    work = new_work_dir(spark, "checkpoint_resume")
+    rp = _readings_replay(spark, base_dir, work)
+    store = keyed_store.FileStore(os.path.join(work, "store"))
+    ckpt = os.path.join(work, "checkpoint")
+
+    def start():
+        agg = (rp.stream().groupBy("id")
+               .agg(F.count(F.lit(1)).alias("readings"), F.min(nan_as_null("temperature")).alias("min_temperature"))
+               .withColumn("order", F.lit(0)))
+        run_available(agg.writeStream.outputMode("update").foreachBatch(store.write_batch)
+                      .option("checkpointLocation", ckpt))
+    rp.run_in_two_parts(start)
+    return store.read_latest(spark, "id", "order").select("id", "readings", "min_temperature")
+
+
+def sensor_topic_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse topic lines and alert on jumps above 10 degrees per sensor, on a stream."""
+    work = new_work_dir(spark, "sensor_topic_jump_alerts")
+    lines = read_table(spark, base_dir, "sensor_lines")
+    rp = Replay(spark, lines, os.path.join(work, "topic"), "msg_offset", SCHEMAS["sensor_lines"])
+    alerts_out, quarantine_out = os.path.join(work, "alerts"), os.path.join(work, "quarantine")
+
+    def start():
+        parsed = parsing.parse_lines(rp.stream())
+        alerts = stateful.jump_alerts(parsing.valid_readings(parsed), 10.0)
+        run_available(alerts.writeStream.format("parquet").option("path", alerts_out)
+                      .option("checkpointLocation", os.path.join(work, "ckpt_alerts")).outputMode("append"))
+        run_available(parsing.quarantined_lines(parsed).writeStream.format("parquet")
+                      .option("path", quarantine_out)
+                      .option("checkpointLocation", os.path.join(work, "ckpt_quarantine")))
+    rp.run_in_two_parts(start)
+    return spark.read.parquet(alerts_out).select("msg_offset", "id", "previous", "current")
+
+
+# --- words on streams ------------------------------------------------------------
+
+def _text_replay(spark, base_dir, work) -> Replay:
+    text = read_table(spark, base_dir, "text_lines")
+    return Replay(spark, text, os.path.join(work, "source"), "line_id", SCHEMAS["text_lines"])
+
+
+def streaming_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running count per exact word, one output per non-empty space-separated token."""
+    work = new_work_dir(spark, "streaming_word_count")
+    rp = _text_replay(spark, base_dir, work)
+    out = os.path.join(work, "out")
+
+    def start():
+        tokens = (rp.stream().select("line_id", F.filter(space_tokens("line"), lambda t: t != "").alias("t"))
+                  .select("line_id", F.posexplode("t").alias("pos", "word"))
+                  .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
+        run_available(stateful.running_counts(tokens).writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+    rp.run_in_two_parts(start)
+    return spark.read.parquet(out).select("line_id", "position", "word", "count")
+
+
+def running_word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running count per lower-cased word, each update also written as a '(word,count)' text line."""
+    work = new_work_dir(spark, "running_word_count_text")
+    rp = _text_replay(spark, base_dir, work)
+    rows_out, text_out = os.path.join(work, "rows"), os.path.join(work, "text")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(rows_out, f"batch_id={batch_id}"))
+        files.write_text(batch.select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"),
+                                               F.lit(")")).alias("value")),
+                         os.path.join(text_out, f"batch_id={batch_id}"), mode="overwrite")
+
+    def start():
+        tokens = (rp.stream().select("line_id", F.posexplode(word_tokens("line")).alias("pos", "word"))
+                  .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
+        run_available(stateful.running_counts(tokens).writeStream.foreachBatch(write)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_in_two_parts(start)
+    return spark.read.parquet(rows_out).select("line_id", "position", "word", "count")
+
+
+# --- taxi jobs on streams --------------------------------------------------------
+
+def _ride_event_time():
+    return F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+
+
+def stream_hourly_top_driver(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """Hourly top-tipped driver over the fares stream, each hour emitted once in append mode."""
+    work = new_work_dir(spark, "stream_hourly_top_driver")
+    fares = read_table(spark, base_dir, "taxi_fares")
+    rp = Replay(spark, fares, os.path.join(work, "source"), F.unix_seconds("start_time"), SCHEMAS["taxi_fares"])
+    out = os.path.join(work, "out")
+
+    def start():
+        s = rp.stream().select("driver_id", "start_time", "tip").withWatermark("start_time", delay)
+        top = windows.top_driver_per_hour(windows.hourly_tip_totals(s))
+        run_available(top.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+    rp.run_in_two_parts(start, end_marker={"driver_id": -1, "ride_id": -1}, time_col="start_time")
+    return spark.read.parquet(out).select("window_start", "window_end", "driver_id", "tips")
+
+
+def stream_rides_fares_enrichment(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """Streaming join of START rides with fares on ride_id; state is dropped as event time passes."""
+    work = new_work_dir(spark, "stream_rides_fares_enrichment")
+    rides = Replay(spark, read_table(spark, base_dir, "taxi_rides"), os.path.join(work, "rides"),
+                   F.unix_seconds(_ride_event_time()), SCHEMAS["taxi_rides"])
+    fares = Replay(spark, read_table(spark, base_dir, "taxi_fares"), os.path.join(work, "fares"),
+                   F.unix_seconds("start_time"), SCHEMAS["taxi_fares"])
+    out = os.path.join(work, "out")
+
+    def start():
+        r = (rides.stream().where(F.col("is_start")).withWatermark("start_time", delay).dropDuplicates()
+             .select("ride_id", *RIDE_FIELDS))
+        f = (fares.stream().withWatermark("start_time", delay).dropDuplicates()
+             .select(F.col("ride_id").alias("f_ride"), F.col("start_time").alias("f_time"), *FARE_FIELDS))
+        joined = r.join(f, (r.ride_id == f.f_ride) & (f.f_time >= r.start_time - F.expr("INTERVAL 1 HOUR"))
+                        & (f.f_time <= r.start_time + F.expr("INTERVAL 1 HOUR")))
+        run_available(joined.select("ride_id", *RIDE_FIELDS, *FARE_FIELDS).writeStream.format("parquet")
+                      .option("path", out).option("checkpointLocation", os.path.join(work, "checkpoint"))
+                      .outputMode("append"))
+    half = SLICES // 2
+    rides.stage(0, half - 1)
+    fares.stage(0, half - 1)
+    start()
+    rides.stage(half, SLICES - 1)
+    fares.stage(half, SLICES - 1)
+    start()
+    return spark.read.parquet(out)
+
+
+def stream_long_ride_alerts(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """Streaming long-ride alerts: a START whose END has not come within two hours of event time."""
+    work = new_work_dir(spark, "stream_long_ride_alerts")
+    rp = Replay(spark, read_table(spark, base_dir, "taxi_rides"), os.path.join(work, "source"),
+                F.unix_seconds(_ride_event_time()), SCHEMAS["taxi_rides"])
+    out = os.path.join(work, "out")
+
+    def start():
+        s = rp.stream()
+        starts = (s.where(F.col("is_start")).select("ride_id", "taxi_id", "driver_id", "start_time")
+                  .withWatermark("start_time", delay).dropDuplicates(["ride_id", "start_time"]))
+        ends = (s.where(~F.col("is_start")).select(F.col("ride_id").alias("e_ride"), "end_time")
+                .withWatermark("end_time", delay))
+        cond = ((starts.ride_id == ends.e_ride) & (ends.end_time >= starts.start_time)
+                & (ends.end_time <= starts.start_time + F.expr("INTERVAL 2 HOURS")))
+        alerts = (starts.join(ends, cond, "leftOuter").where(F.col("e_ride").isNull())
+                  .select("ride_id", "taxi_id", "driver_id", "start_time",
+                          (F.col("start_time") + F.expr("INTERVAL 2 HOURS")).alias("alert_time")))
+        run_available(alerts.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+    marker = {"ride_id": -1, "is_start": True, "taxi_id": -1, "driver_id": -1}
+    half = SLICES // 2
+    rp.stage(0, half - 1)
+    start()
+    rp.stage(half, SLICES - 1)
+    replay.stage_end_marker(spark, rp.folder, rp.schema, "start_time", marker)
+    replay.stage_end_marker(spark, rp.folder, rp.schema, "end_time", {**marker, "is_start": False, "ride_id": -2})
+    start()
+    return spark.read.parquet(out).where(F.col("ride_id") >= 0)
+
+
+# --- sinks fed by streams ---------------------------------------------------------
+
+def rolling_file_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings as 'SensorReading(id,timestamp,temperature)' lines in rolling part files."""
+    work = new_work_dir(spark, "rolling_file_sink")
+    rp = _readings_replay(spark, base_dir, work)
+    out = os.path.join(work, "out")
+
+    def start():
+        lines = rp.stream().select(reading_record("id", "timestamp", "temperature").alias("value"))
+        run_available(files.rolling_text_writer(lines, out, os.path.join(work, "checkpoint"), 5000))
+    rp.run_in_two_parts(start)
+    return spark.read.text(out)
+
+
+def _foreach_batch_job(spark, base_dir, name, sink) -> str:
+    work = new_work_dir(spark, name)
+    rp = _readings_replay(spark, base_dir, work)
+
+    def start():
+        run_available(rp.stream().writeStream.foreachBatch(sink)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_in_two_parts(start)
+    return work
+
+
+def latest_temp_jdbc_upsert(spark: SparkSession, base_dir: str, url: str | None = None) -> DataFrame:
+    """Keep table sensor_temp (id, temp) at the temperature of each sensor's latest arrival.
+
+    Without ``url`` an embedded Derby database in the job's work folder is
+    used; it is visible to this process only.
+    """
+    work = new_work_dir(spark, "latest_temp_jdbc_upsert")
+    url = url or f"jdbc:derby:{os.path.join(work, 'db').replace('file:', '')};create=true"
+    sink = jdbc.JdbcUpsert(url, "sensor_temp", "id", "temp", "seq")
+    sink.create(spark)
+
+    def upsert(batch, batch_id):
+        sink(batch.withColumnRenamed("temperature", "temp"), batch_id)
+    rp = _readings_replay(spark, base_dir, work)
+
+    def start():
+        run_available(rp.stream().writeStream.foreachBatch(upsert)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_in_two_parts(start)
+    return sink.read(spark).select(F.col("id").cast("string").alias("id"), F.col("temp").cast("double"))
+
+
+def _hash_job(spark, base_dir, name, field, value) -> DataFrame:
+    work = new_work_dir(spark, name)
+    sink = keyed_store.HashSink(keyed_store.FileStore(os.path.join(work, "store")), "sensor_temp", field, value)
+    rp = _readings_replay(spark, base_dir, work)
+
+    def start():
+        run_available(rp.stream().writeStream.foreachBatch(sink)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_in_two_parts(start)
+    return sink.read(spark)
+
+
+def sensor_hash_reversed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash sensor_temp with the temperature text as field and the sensor id as value."""
+    return _hash_job(spark, base_dir, "sensor_hash_reversed", double_text("temperature"), F.col("id"))
+
+
+def sensor_hash_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash sensor_temp with the sensor id as field and its latest temperature text as value."""
+    return _hash_job(spark, base_dir, "sensor_hash_by_id", F.col("id"), double_text("temperature"))
+
+
+def reading_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One index document {id, temperature, ts} per reading, all values as text."""
+    work = new_work_dir(spark, "reading_documents")
+    store = keyed_store.FileStore(os.path.join(work, "index"))
+    doc = F.struct(F.col("id"), double_text("temperature").alias("temperature"),
+                   F.col("timestamp").cast("string").alias("ts"))
+    sink = keyed_store.DocumentAppendSink(store, "sensor", doc)
+    rp = _readings_replay(spark, base_dir, work)
+
+    def start():
+        run_available(rp.stream().writeStream.foreachBatch(sink)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_in_two_parts(start)
+    docs = store.read_all(spark)
+    parsed = F.from_json("doc", "id string, temperature string, ts string")
+    return docs.select("seq", parsed.alias("d")).select("seq", "d.id", "d.temperature", "d.ts")
+
+
+def sensor_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running count per sensor upserted into index sensor-agg with the id as document id."""
+    work = new_work_dir(spark, "sensor_count_upsert")
+    store = keyed_store.FileStore(os.path.join(work, "index"))
+    sink = keyed_store.DocumentUpsertSink(store, "sensor-agg", "id", F.struct("id", "count"))
+    rp = _readings_replay(spark, base_dir, work)
+
+    def start():
+        counts = rp.stream().groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+        run_available(counts.writeStream.outputMode("update").foreachBatch(sink)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_in_two_parts(start)
+    return sink.read(spark).select("id", "count", "doc")
+
+
+# --- batch sinks -----------------------------------------------------------------
+
+def csv_table_output(spark: SparkSession, base_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
+    """Append one sensor's (id, temperature) rows to a declared CSV table and read it back."""
+    work = new_work_dir(spark, "csv_table_output")
+    path = os.path.join(work, "output_table")
+    rows = read_table(spark, base_dir, "sensor_readings").where(F.col("id") == sensor_id)
+    files.append_csv_table(rows.select("id", "temperature"), path)
+    return files.read_csv_table(spark, path)
+
+
+def topic_lines_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish each valid parsed line as a 'SensorReading(...)' message; quarantine the rest."""
+    work = new_work_dir(spark, "topic_lines_sink")
+    parsed = parsing.parse_lines(read_table(spark, base_dir, "sensor_lines"))
+    parsing.quarantined_lines(parsed).write.mode("append").parquet(os.path.join(work, "quarantine"))
+    topics.write_topic_folder(topics.record_messages(parsing.valid_readings(parsed)), os.path.join(work, "topic"))
+    return topics.read_topic_folder(spark, os.path.join(work, "topic"))
+
+
+def topic_select_filter_csv(spark: SparkSession, base_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
+    """Topic-to-topic: valid CSV readings of one sensor re-published as 'id,temperature'."""
+    work = new_work_dir(spark, "topic_select_filter_csv")
+    valid = parsing.valid_readings(parsing.parse_lines(read_table(spark, base_dir, "sensor_lines")))
+    chosen = valid.where(F.col("id") == sensor_id)
+    topics.write_topic_folder(topics.csv_messages(chosen), os.path.join(work, "topic"))
+    return topics.read_topic_folder(spark, os.path.join(work, "topic"))
