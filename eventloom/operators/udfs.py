@@ -58,8 +58,9 @@ def register_hash_function(spark: SparkSession, name: str = "hash_code", factor:
 # The native scaled hash as SQL text: fold 31 * h + unit over the UTF-16 units
 # modulo 2^32, scale, and map the unsigned result to a signed 32-bit int.
 HASH_SQL = """CAST(pmod(pmod(aggregate(
-    transform(sequence(1, length(hex(encode(s, 'UTF-16BE'))), 4),
-              i -> CAST(conv(substr(hex(encode(s, 'UTF-16BE')), i, 4), 16, 10) AS BIGINT)),
+    CASE WHEN s = '' THEN CAST(array() AS ARRAY<BIGINT>)
+         ELSE transform(sequence(1, length(hex(encode(s, 'UTF-16BE'))), 4),
+                        i -> CAST(conv(substr(hex(encode(s, 'UTF-16BE')), i, 4), 16, 10) AS BIGINT)) END,
     CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296)) * {factor} - {offset}, 4294967296)
     + 2147483648, 4294967296) - 2147483648 AS INT)"""
 
