@@ -24,39 +24,42 @@ def grid_cell_density(rides: DataFrame) -> DataFrame:
                     geo.cell_centre_lat(F.col("y")).alias("centre_lat"), "n"))
 
 
-def route_cells(xs, ys, xe, ye):
-    """Cells whose open square meets the segment between the two cell centres.
+def route_cells(segments: DataFrame, xs: str = "xs", ys: str = "ys", xe: str = "xe", ye: str = "ye") -> DataFrame:
+    """One row (x, y) per cell whose open square meets the segment between the
+    two cell centres, for every row of ``segments`` (other columns are kept).
 
     Computed column by column: within column ``x`` the segment spans an open
-    interval of heights; the crossed rows are those whose open interval
+    interval of heights, and the crossed rows are those whose open interval
     overlaps it.  All arithmetic is on integers in doubled coordinates, so
-    exact corner and edge touches are decided exactly.
+    exact corner and edge touches are decided exactly.  Two flat explodes
+    (columns, then rows within a column) keep the work in generated code.
     """
-    xs, ys, xe, ye = (F.col(c) if isinstance(c, str) else c for c in (xs, ys, xe, ye))
-    # Orient the segment left to right.
-    ax, ay = F.least(xs, xe), F.when(xs <= xe, ys).otherwise(ye)
-    bx, by = F.greatest(xs, xe), F.when(xs <= xe, ye).otherwise(ys)
+    keep = [c for c in segments.columns if c not in (xs, ys, xe, ye)]
+    d = segments.select(
+        *keep, F.col(xs).alias("_xs"), F.col(ys).alias("_ys"), F.col(xe).alias("_xe"), F.col(ye).alias("_ye"))
+    # Orient left to right.
+    d = d.select(*keep,
+                 F.least("_xs", "_xe").alias("_ax"), F.when(F.col("_xs") <= F.col("_xe"), F.col("_ys"))
+                 .otherwise(F.col("_ye")).alias("_ay"),
+                 F.greatest("_xs", "_xe").alias("_bx"), F.when(F.col("_xs") <= F.col("_xe"), F.col("_ye"))
+                 .otherwise(F.col("_ys")).alias("_by"))
+    cols = d.select(*keep, "_ax", "_ay", "_bx", "_by",
+                    F.explode(F.sequence(F.col("_ax").cast("bigint"), F.col("_bx").cast("bigint"))).alias("x"))
+    ax, ay, bx, by, x = (F.col(c) for c in ("_ax", "_ay", "_bx", "_by", "x"))
     dx2, dy2 = 2 * (bx - ax), 2 * (by - ay)
 
     def height_num(big_x):
         # Height at doubled abscissa big_x, times 2 * dx2 (an integer).
         return (2 * ay + 1) * dx2 + dy2 * (big_x - (2 * ax + 1))
 
-    def column_cells(x):
-        xl = F.greatest(2 * x, 2 * ax + 1)
-        xr = F.least(2 * x + 2, 2 * bx + 1)
-        den = 2 * dx2
-        lo = F.least(height_num(xl), height_num(xr))
-        hi = F.greatest(height_num(xl), height_num(xr))
-        y_lo = F.floor(lo / den)
-        y_hi = -F.floor(-hi / den) - 1
-        ys_ = F.when(dy2 == 0, F.array(ay.cast("bigint"))).otherwise(F.sequence(y_lo, y_hi))
-        return F.transform(ys_, lambda y: F.struct(x.cast("bigint").alias("x"), y.cast("bigint").alias("y")))
-
-    vertical = F.transform(F.sequence(F.least(ys, ye).cast("bigint"), F.greatest(ys, ye).cast("bigint")),
-                           lambda y: F.struct(xs.cast("bigint").alias("x"), y.alias("y")))
-    sloped = F.flatten(F.transform(F.sequence(ax.cast("bigint"), bx.cast("bigint")), column_cells))
-    return F.when(xs == xe, vertical).otherwise(sloped)
+    xl = F.greatest(2 * x, 2 * ax + 1)
+    xr = F.least(2 * x + 2, 2 * bx + 1)
+    den = 2 * dx2
+    lo = F.least(height_num(xl), height_num(xr))
+    hi = F.greatest(height_num(xl), height_num(xr))
+    y_lo = F.when(dx2 == 0, F.least(ay, by)).when(dy2 == 0, ay).otherwise(F.floor(lo / den))
+    y_hi = F.when(dx2 == 0, F.greatest(ay, by)).when(dy2 == 0, ay).otherwise(-F.floor(-hi / den) - 1)
+    return (cols.select(*keep, "x", F.explode(F.sequence(y_lo.cast("bigint"), y_hi.cast("bigint"))).alias("y")))
 
 
 def route_cell_traffic(rides: DataFrame) -> DataFrame:
@@ -65,10 +68,8 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
                          & geo.on_grid("end_lon", "end_lat"))
     ends = starts.select(geo.grid_x("start_lon").alias("xs"), geo.grid_y("start_lat").alias("ys"),
                          geo.grid_x("end_lon").alias("xe"), geo.grid_y("end_lat").alias("ye"))
-    # Identical routes cross identical cells: count routes first, then spread.
-    routes = ends.groupBy("xs", "ys", "xe", "ye").agg(F.count(F.lit(1)).alias("rides"))
-    crossed = routes.select("rides", F.explode(route_cells("xs", "ys", "xe", "ye")).alias("c"))
-    return (crossed.groupBy(F.col("c.x").alias("x"), F.col("c.y").alias("y")).agg(F.sum("rides").alias("n"))
+    crossed = route_cells(ends)
+    return (crossed.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
             .select((F.col("x") + geo.NUMBER_OF_GRID_X * F.col("y")).cast("int").alias("cell"), "n"))
 
 

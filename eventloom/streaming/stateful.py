@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
@@ -25,20 +26,30 @@ def _gather(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 
 
 def running_counts(tokens: DataFrame, key: str = "word",
-                   order: tuple[str, ...] = ("line_id", "position")) -> DataFrame:
-    """Per token row, the number of rows of its key so far (state: the count)."""
+                   order: tuple[str, ...] = ("line_id", "position"), buckets: int = 64) -> DataFrame:
+    """Per token row, the number of rows of its key so far.
+
+    State is kept per hash bucket of keys (a key -> count map), so that one
+    Python call folds many keys of a micro-batch at once with vectorised
+    pandas; a hot key stays in one bucket and is folded in one pass.
+    """
     order = list(order)
+    dtypes = dict(tokens.dtypes)
 
-    def fold(k, pdfs, state):
+    def fold(bucket, pdfs, state):
         pdf = _gather(pdfs, order)
-        before = state.get[0] if state.exists else 0
-        counts = before + np.arange(1, len(pdf) + 1, dtype="int64")
-        state.update((int(counts[-1]),))
+        totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        before = pdf[key].map(totals).fillna(0).astype("int64").to_numpy()
+        counts = before + pdf.groupby(key, sort=False).cumcount().to_numpy(dtype="int64") + 1
+        last = pd.Series(counts, index=pdf[key]).groupby(level=0).max()
+        totals.update(last.to_dict())
+        state.update((list(totals.keys()), [int(v) for v in totals.values()]))
         yield pd.DataFrame({**{c: pdf[c] for c in order}, key: pdf[key], "count": counts})
 
-    schema = ", ".join([f"{c} {dict(tokens.dtypes)[c]}" for c in order] + [f"{key} string", "count bigint"])
-    return tokens.groupBy(key).applyInPandasWithState(
-        fold, schema, "count bigint", "append", GroupStateTimeout.NoTimeout)
+    schema = ", ".join([f"{c} {dtypes[c]}" for c in order] + [f"{key} string", "count bigint"])
+    bucketed = tokens.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        fold, schema, "keys array<string>, counts array<bigint>", "append", GroupStateTimeout.NoTimeout)
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id",

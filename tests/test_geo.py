@@ -35,12 +35,14 @@ def test_route_cells_match_exact_geometry(spark):
     rnd = random.Random(11)
     segs = [(0, 1, 1, 0), (0, 0, 3, 3), (5, 5, 5, 9), (2, 7, 9, 7), (0, 0, 0, 0), (3, 1, 0, 2)]
     segs += [(rnd.randint(0, 30), rnd.randint(0, 30), rnd.randint(0, 30), rnd.randint(0, 30)) for _ in range(200)]
-    df = spark.createDataFrame(segs, "xs long, ys long, xe long, ye long")
-    got = df.select("xs", "ys", "xe", "ye", geo_ops.route_cells("xs", "ys", "xe", "ye").alias("c")).collect()
-    for r in got:
-        cells = {(c.x, c.y) for c in r.c}
-        assert cells == crossed_cells_exact(r.xs, r.ys, r.xe, r.ye), (r.xs, r.ys, r.xe, r.ye)
-        assert len(cells) == len(r.c)
+    df = spark.createDataFrame([(i, *s) for i, s in enumerate(segs)], "seg long, xs long, ys long, xe long, ye long")
+    got = {}
+    for r in geo_ops.route_cells(df).collect():
+        got.setdefault(r.seg, []).append((r.x, r.y))
+    for i, (xs, ys, xe, ye) in enumerate(segs):
+        cells = got.get(i, [])
+        assert len(cells) == len(set(cells))
+        assert set(cells) == crossed_cells_exact(xs, ys, xe, ye), (xs, ys, xe, ye)
 
 
 def test_near_point_bands_equal_all_pairs(spark, data_root):
