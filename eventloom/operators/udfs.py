@@ -38,18 +38,28 @@ def jvm_hash_scaled_py(s: str, factor: int = 23, offset: int = 10000) -> int:
 
 
 def hash_udf(factor: int = 23):
-    """The scaled hash as an Arrow-batched pandas UDF."""
+    """The scaled hash as an Arrow-batched pandas UDF.
+
+    Each distinct string of a batch is hashed once; ids repeat heavily, so
+    this is much cheaper than folding every row's characters.
+    """
     @F.pandas_udf(T.IntegerType())
     def scaled_hash_udf(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if v is None else jvm_hash_scaled_py(v, factor)).astype("Int32")
+        hashes = {v: jvm_hash_scaled_py(v, factor) for v in s.dropna().unique()}
+        return s.map(hashes).astype("Int32")
     return scaled_hash_udf
 
 
+def register_hash_udf(spark: SparkSession, name: str = "hash_code", factor: int = 23):
+    """Offer the pandas form of the scaled hash to SQL under ``name``; returns it for the table API."""
+    return spark.udf.register(name, hash_udf(factor))
+
+
 def register_hash_function(spark: SparkSession, name: str = "hash_code", factor: int = 23) -> None:
-    """Offer the scaled hash to SQL under ``name``.
+    """Offer the native scaled hash to SQL under ``name`` as a SQL function (no Python worker).
 
-    Registered as a SQL function over the native expression (inlined by the
-    optimizer, no Python worker); the pandas form is ``hash_udf``.
+    Its per-character fold runs interpreted, row by row, so the pandas form
+    (``register_hash_udf``) is faster when ids repeat.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN "
               f"{HASH_SQL.format(factor=factor, offset=10000)}")
@@ -205,16 +215,21 @@ class LabelResource:
         self.opened = False
 
 
+def label_batches(batches: Iterator[pd.DataFrame], resource: LabelResource) -> Iterator[pd.DataFrame]:
+    """Open ``resource`` before the first batch, label every batch, close it after
+    the last batch and also when the task fails or stops early."""
+    resource.open()
+    try:
+        for pdf in batches:
+            yield pd.DataFrame({"seq": pdf["seq"], "label": resource.label(pdf["id"])})
+    finally:
+        resource.close()
+
+
 def map_with_lifecycle(readings: DataFrame, suffix: str = "temperature",
                        resource_factory: Callable[[str], LabelResource] = LabelResource) -> DataFrame:
     """Label each reading as ``id + suffix`` with a resource opened once per
     task and closed after the task's last batch, also when the task fails."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        resource = resource_factory(suffix)
-        resource.open()
-        try:
-            for pdf in batches:
-                yield pd.DataFrame({"seq": pdf["seq"], "label": resource.label(pdf["id"])})
-        finally:
-            resource.close()
+        yield from label_batches(batches, resource_factory(suffix))
     return readings.select("seq", "id").mapInPandas(run, "seq long, label string")

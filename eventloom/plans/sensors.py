@@ -174,8 +174,8 @@ def late_data_side_output(spark, base_dir):
 # --- user functions ---------------------------------------------------------
 
 def udf_scalar_hash(spark, base_dir, factor: int = 23):
-    """Scaled 32-bit string hash of every id, through the SQL-registered function."""
-    udfs.register_hash_function(spark, "hash_code", factor)
+    """Scaled 32-bit string hash of every id, through a user function registered for SQL."""
+    udfs.register_hash_udf(spark, "hash_code", factor)
     _readings(spark, base_dir).createOrReplaceTempView("readings")
     return spark.sql("SELECT seq, id, timestamp, hash_code(id) AS hash FROM readings")
 
