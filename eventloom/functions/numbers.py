@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact sums run in decimal so that the result does not depend on the order
-# in which partitions are combined; 18 fractional digits keep every one-decimal
-# reading exact and leave room for values below 10^12.
-EXACT_DECIMAL = "decimal(30,18)"
+# Exact sums add the binary values of the doubles exactly: every value is
+# scaled by 2^70 (exact, a power of two), cut into three 32-bit limbs that are
+# each exactly representable, and recombined as a decimal(38,0) integer.  The
+# integer sum is independent of the order in which partitions are merged and
+# is converted to double once.  Values are exact down to 2^-70 (about 8e-22);
+# Magnitudes up to about 10^16 are supported, and 10^12 values of magnitude
+# below 10^4 sum within decimal(38,0).
+SCALE_BITS = 70
+EXACT_INT = "decimal(38,0)"
+# Decimal form used where a decimal column is wanted (e.g. ties on totals).
+EXACT_DECIMAL = "decimal(38,0)"
 
 
 def col_of(c) -> Column:
@@ -28,18 +37,59 @@ def usable(c) -> Column:
 
 
 def exact(c) -> Column:
-    """The value as an exact decimal, NaN counting as null."""
-    return nan_as_null(c).cast(EXACT_DECIMAL)
+    """The value times 2^70 as an exact decimal(38,0) integer; NaN and null give null."""
+    v = nan_as_null(c).cast("double")
+    scaled = F.abs(v) * F.lit(float(2 ** SCALE_BITS))
+    hi = F.floor(scaled / F.lit(float(2 ** 64)))
+    rest = scaled - hi * F.lit(float(2 ** 64))
+    mid = F.floor(rest / F.lit(float(2 ** 32)))
+    low = F.floor(rest - mid * F.lit(float(2 ** 32)))
+    limbs = (hi.cast("decimal(20,0)") * F.lit(Decimal(2 ** 64))
+             + mid.cast("decimal(10,0)") * F.lit(Decimal(2 ** 32)) + low.cast("decimal(10,0)")).cast(EXACT_INT)
+    return F.when(v < 0, -limbs).otherwise(limbs)
+
+
+# The same two conversions as SQL functions, for queries written in SQL.
+EXACT_SQL_FUNCTIONS = [
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_hi(x DOUBLE) RETURNS DOUBLE "
+    "RETURN floor(abs(x) * power(2, 6))",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_rest(x DOUBLE) RETURNS DOUBLE "
+    "RETURN abs(x) * power(2, 70) - exact_hi(x) * power(2, 64)",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_mid(x DOUBLE) RETURNS DOUBLE "
+    "RETURN floor(exact_rest(x) / power(2, 32))",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_scaled(x DOUBLE) RETURNS DECIMAL(38,0) RETURN "
+    "CASE WHEN isnan(x) THEN NULL ELSE CAST((CASE WHEN x < 0 THEN -1 ELSE 1 END) * ("
+    "CAST(exact_hi(x) AS DECIMAL(20,0)) * 18446744073709551616BD "
+    "+ CAST(exact_mid(x) AS DECIMAL(10,0)) * 4294967296BD "
+    "+ CAST(floor(exact_rest(x) - exact_mid(x) * power(2, 32)) AS DECIMAL(10,0))) AS DECIMAL(38,0)) END",
+    "CREATE OR REPLACE TEMPORARY FUNCTION from_exact(d DECIMAL(38,0)) RETURNS DOUBLE "
+    "RETURN CAST(d AS DOUBLE) * power(2, -70)",
+]
+
+
+def register_exact_sql(spark) -> None:
+    """Register ``exact_scaled(x)`` and ``from_exact(total)`` for SQL text."""
+    for statement in EXACT_SQL_FUNCTIONS:
+        spark.sql(statement)
+
+
+def from_exact(total) -> Column:
+    """A sum of ``exact`` values back to double, rounded once."""
+    return col_of(total).cast("double") * F.lit(2.0 ** -SCALE_BITS)
 
 
 def exact_sum(c) -> Column:
     """Exact sum of non-null values, rounded once to double (null if none)."""
-    return F.sum(exact(c)).cast("double")
+    return from_exact(F.sum(exact(c)))
 
 
 def exact_avg(c) -> Column:
-    """Exact mean of non-null values, rounded to double (null if none)."""
-    return F.avg(exact(c)).cast("double")
+    """Mean of non-null values from their exact sum (null if none).
+
+    The quotient is kept to six decimals of the 2^70-scaled sum, i.e. to about
+    1e-27 absolute, before it is rounded to double.
+    """
+    return from_exact(F.sum(exact(c)) / F.count(exact(c)))
 
 
 def epoch_seconds_ts(c) -> Column:

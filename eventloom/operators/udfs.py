@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions.hashing import scaled_hash
-from eventloom.functions.numbers import EXACT_DECIMAL, nan_as_null
+from eventloom.functions.numbers import exact, from_exact
 
 
 # --- scalar function: scaled 32-bit string hash -----------------------------
@@ -128,10 +128,9 @@ def average_by_key(readings: DataFrame, key: str = "id", value: str = "temperatu
     Partial sums and counts are combined map-side and merged after the
     shuffle; the sum is exact (decimal), so the merge order does not matter.
     """
-    v = nan_as_null(value).cast(EXACT_DECIMAL)
+    v = exact(value)
     acc = readings.groupBy(key).agg(F.sum(v).alias("acc_sum"), F.count(v).alias("acc_count"))
-    return acc.select(key, F.when(F.col("acc_count") > 0,
-                                  (F.col("acc_sum").cast("double") / F.col("acc_count")))
+    return acc.select(key, F.when(F.col("acc_count") > 0, from_exact(F.col("acc_sum") / F.col("acc_count")))
                       .alias("avg_temp"))
 
 
@@ -139,8 +138,8 @@ def mean_udaf():
     """The average as a grouped-aggregate pandas UDF (loads each group; batch only)."""
     @F.pandas_udf(T.DoubleType())
     def mean_temperature(v: pd.Series) -> float:
-        from decimal import Decimal
-        vals = [Decimal(repr(x)) for x in v.dropna() if x == x]
+        from fractions import Fraction
+        vals = [Fraction(x) for x in v.dropna() if x == x]
         if not vals:
             return None
         return float(sum(vals) / len(vals))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import EXACT_DECIMAL
+from eventloom.functions.numbers import EXACT_INT, exact, from_exact
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.sources.tables import read_table
@@ -83,8 +83,7 @@ def tips_by_pickup_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = geo_ops.start_cells(rides_fares_enrichment(spark, base_dir))
     return (pairs.groupBy("cell")
             .agg(F.count_distinct("ride_id").alias("rides"),
-                 F.sum(F.coalesce(F.col("tip").cast(EXACT_DECIMAL), F.lit(0).cast(EXACT_DECIMAL)))
-                 .cast("double").alias("tips")))
+                 from_exact(F.sum(F.coalesce(exact("tip"), F.lit(0).cast(EXACT_INT)))).alias("tips")))
 
 
 def long_rides_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:

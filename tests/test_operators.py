@@ -293,3 +293,25 @@ def test_top_driver_tie_and_sum(spark):
     df = spark.createDataFrame(fares, TAXI_FARES)
     best = windows.top_driver_per_hour(windows.hourly_tip_totals(df)).collect()
     assert [(r.driver_id, r.tips) for r in best] == [(1, 6.0)]
+
+
+def test_exact_sum_is_the_correctly_rounded_binary_sum(spark):
+    import random
+    from eventloom.functions.numbers import exact_avg, exact_sum
+    rnd = random.Random(5)
+    groups = {g: [round(rnd.uniform(-50, 50), rnd.choice([1, 2, 7])) for _ in range(rnd.randint(1, 40))]
+              for g in range(60)}
+    groups[60] = [0.1, 0.2, -0.3]          # decimal texts cancel, binary values do not
+    groups[61] = [1e16, 1.0, -1e16]         # a naive double sum loses the 1.0
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [(62, None), (62, float("nan"))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.s, r.a) for r in df.groupBy("g").agg(exact_sum("v").alias("s"), exact_avg("v").alias("a")).collect()}
+    from fractions import Fraction
+    for g, vs in groups.items():
+        assert got[g][0] == math.fsum(vs), g
+        mean = float(sum(map(Fraction, vs)) / len(vs))
+        # the mean is exact to 2^-70 / 10^6 before its one rounding to double
+        assert abs(got[g][1] - mean) <= 1e-27 + 1e-15 * abs(mean), g
+    assert got[62] == (None, None)
+    assert got[60][0] == math.fsum([0.1, 0.2, -0.3]) != 0.0
+    assert got[61][0] == 1.0
