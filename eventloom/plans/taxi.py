@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import EXACT_INT, exact, from_exact
+from eventloom.functions.numbers import EXACT_INT, exact, exact_avg, from_exact
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.sources.tables import read_table
@@ -94,3 +94,28 @@ def long_rides_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:
               .dropDuplicates(["ride_id"]))
     placed = geo_ops.start_cells(starts.join(alerts, "ride_id", "left_semi"))
     return placed.groupBy("cell").agg(F.count(F.lit(1)).alias("alerts"))
+
+
+def rides_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rides started in each hour of start time."""
+    starts = _rides(spark, base_dir).where(F.col("is_start")).select("ride_id", "start_time")
+    return windows.tumbling_aggregate(starts, [], "start_time", "1 hour",
+                                      [F.count_distinct("ride_id").alias("rides")]) \
+        .select("window_start", "window_end", "rides")
+
+
+def payment_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour and normalised payment type: fares, exact tip total and mean tip.
+
+    Payment types are trimmed and upper-cased; null, empty and unrecognised
+    values are reported as UNKNOWN.  A null tip counts as missing.
+    """
+    fares = _fares(spark, base_dir)
+    kind = F.upper(F.trim(F.col("payment_type")))
+    fares = fares.withColumn("payment", F.when(kind.isin("CARD", "CASH"), kind).otherwise(F.lit("UNKNOWN")))
+    return windows.tumbling_aggregate(
+        fares, ["payment"], "start_time", "1 hour",
+        [F.count(F.lit(1)).alias("fares"),
+         from_exact(F.sum(F.coalesce(exact("tip"), F.lit(0).cast(EXACT_INT)))).alias("tips"),
+         exact_avg("tip").alias("mean_tip")]
+    ).select("window_start", "window_end", "payment", "fares", "tips", "mean_tip")
