@@ -15,11 +15,28 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keyed stream state off the JVM heap, with incremental checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict:
+    """Shuffle sizing for a cluster run: about three shuffle partitions per core,
+    more when the input is large (aiming at ~256 MB per partition), and input
+    splits of 256 MB.  Adaptive execution coalesces what turns out small."""
+    partitions = 3 * total_cores
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (256 << 20))
+    return {"spark.sql.shuffle.partitions": str(int(partitions)),
+            "spark.sql.files.maxPartitionBytes": "256m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4"}
+
+
 def build_session(app_name: str = "eventloom", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:

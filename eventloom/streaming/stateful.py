@@ -10,6 +10,7 @@ arrive in arrival order (see :mod:`eventloom.sources.replay`).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,14 +54,18 @@ def running_counts(tokens: DataFrame, key: str = "word",
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id",
-                order: str = "msg_offset") -> DataFrame:
+                order: str = "msg_offset", from_zero: bool = False) -> DataFrame:
     """Alerts when a key's temperature moves more than ``threshold`` from its
-    previous reading; the first reading of a key only sets the state."""
+    previous usable reading; the first reading of a key only sets the state,
+    or, with ``from_zero``, is compared with 0.0.  Null and NaN readings are skipped."""
     def fold(k, pdfs, state):
         pdf = _gather(pdfs, [order])
+        pdf = pdf[pdf["temperature"].notna()].reset_index(drop=True)
+        if pdf.empty:
+            return
         temps = pdf["temperature"].to_numpy(dtype="float64")
         prev = np.empty(len(temps))
-        prev[0] = state.get[0] if state.exists else np.nan
+        prev[0] = state.get[0] if state.exists else (0.0 if from_zero else np.nan)
         prev[1:] = temps[:-1]
         state.update((float(temps[-1]),))
         hit = ~np.isnan(prev) & (np.abs(temps - prev) > threshold)
@@ -70,3 +75,69 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id",
     return readings.groupBy(key).applyInPandasWithState(
         fold, f"{order} bigint, {key} string, previous double, current double", "last double", "append",
         GroupStateTimeout.NoTimeout)
+
+
+def running_min(readings: DataFrame, hold_first: bool = True) -> DataFrame:
+    """Rolling minimum temperature per id, one row per reading in seq order.
+
+    With ``hold_first`` the timestamp is the id's first reading's, otherwise
+    the reading's own.  State: the minimum so far and the first timestamp.
+    """
+    name = "temperature" if hold_first else "min_temperature"
+
+    def fold(k, pdfs, state):
+        pdf = _gather(pdfs, ["seq"])
+        temps = pdf["temperature"].to_numpy(dtype="float64")
+        before = state.get[0] if state.exists else None
+        first_ts = state.get[1] if state.exists else int(pdf["timestamp"].iloc[0])
+        seeded = np.concatenate([[np.nan if before is None else before], temps])
+        mins = np.fmin.accumulate(seeded)[1:]
+        last = mins[-1]
+        state.update((None if np.isnan(last) else float(last), first_ts))
+        ts = np.full(len(pdf), first_ts, dtype="int64") if hold_first else pdf["timestamp"].to_numpy()
+        yield pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"], "timestamp": ts,
+                            name: np.where(np.isnan(mins), None, mins)})
+
+    return readings.groupBy("id").applyInPandasWithState(
+        fold, f"seq bigint, id string, timestamp bigint, {name} double",
+        "min double, first_ts bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+def changelog(readings: DataFrame) -> DataFrame:
+    """The per-id count as retract/insert rows, one or two per reading."""
+    def fold(k, pdfs, state):
+        pdf = _gather(pdfs, ["seq"])
+        before = state.get[0] if state.exists else 0
+        counts = before + np.arange(1, len(pdf) + 1, dtype="int64")
+        state.update((int(counts[-1]),))
+        ins = pd.DataFrame({"seq": pdf["seq"], "flag": True, "id": pdf["id"], "count": counts})
+        ret = ins[counts > 1].assign(flag=False, count=lambda x: x["count"] - 1)
+        yield pd.concat([ret, ins], ignore_index=True)
+
+    return readings.groupBy("id").applyInPandasWithState(
+        fold, "seq bigint, flag boolean, id string, count bigint", "n bigint", "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def count_windows(readings: DataFrame, n: int = 2) -> DataFrame:
+    """Per id, one result per ``n`` consecutive readings; an incomplete window
+    waits in state (its seqs and temperatures) and is never emitted."""
+    def fold(k, pdfs, state):
+        pdf = _gather(pdfs, ["seq"])
+        done = state.get[0] if state.exists else 0
+        seqs = (list(state.get[1]) if state.exists else []) + [int(v) for v in pdf["seq"]]
+        temps = (list(state.get[2]) if state.exists else []) + [None if pd.isna(v) else float(v)
+                                                                  for v in pdf["temperature"]]
+        full = len(seqs) // n
+        out = []
+        for i in range(full):
+            ws, wt = seqs[i * n:(i + 1) * n], [t for t in temps[i * n:(i + 1) * n] if t is not None]
+            out.append((pdf["id"].iloc[0], done + i + 1, ws[0], ws[-1], n, math.fsum(wt) if wt else None))
+        state.update((done + full, seqs[full * n:], temps[full * n:]))
+        yield pd.DataFrame(out, columns=["id", "window_no", "first_seq", "last_seq", "readings",
+                                         "temperature_sum"])
+
+    return readings.groupBy("id").applyInPandasWithState(
+        fold, "id string, window_no bigint, first_seq bigint, last_seq bigint, readings bigint, "
+              "temperature_sum double",
+        "done bigint, seqs array<bigint>, temps array<double>", "append", GroupStateTimeout.NoTimeout)
