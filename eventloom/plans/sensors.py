@@ -3,10 +3,13 @@ and ``sensor_lines`` (raw comma-separated lines from a topic)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators import (alerts, lateness, parsing, routing, running, state, udfs, windows)
+from eventloom.session import new_work_dir
 from eventloom.sources.tables import read_table
 
 
@@ -42,8 +45,15 @@ def sql_select_filter(spark, base_dir, sensor_id: str = "sensor_1"):
 
 
 def threshold_routing(spark, base_dir, threshold: float = 30.0):
-    """Every reading with its route: 'high' above the threshold, else the side output 'low'."""
-    return routing.route_by_threshold(_readings(spark, base_dir), threshold)
+    """Readings above the threshold go to the main output 'high', the rest to the side output 'low'.
+
+    Both outputs are written in one pass (``route=high`` and ``route=low``);
+    the result is the union of what they hold, with the route as a column.
+    """
+    out = os.path.join(new_work_dir(spark, "threshold_routing"), "outputs")
+    routed = routing.route_by_threshold(_readings(spark, base_dir), threshold)
+    routing.deliver_routes(routed, out)
+    return routing.read_routes(spark, out, routed.schema).select("seq", "id", "timestamp", "temperature", "route")
 
 
 def union_readings(spark, base_dir):
@@ -181,7 +191,12 @@ def udf_scalar_hash(spark, base_dir, factor: int = 23):
 
 
 def udaf_avg(spark, base_dir):
-    """Average temperature per sensor from a (sum, count) accumulator."""
+    """Average temperature per sensor from a (sum, count) accumulator.
+
+    The function is also offered to SQL as ``avg_temp`` (pandas form); the job
+    runs the accumulator form, whose partial sums combine before the shuffle.
+    """
+    udfs.register_mean_function(spark, "avg_temp")
     return udfs.average_by_key(_readings(spark, base_dir))
 
 

@@ -225,8 +225,8 @@ def stream_hourly_top_driver(spark: SparkSession, base_dir: str, delay: str = "1
     out = os.path.join(work, "out")
 
     def start():
-        s = rp.stream().select("driver_id", "start_time", "tip").withWatermark("start_time", delay)
-        top = windows.top_driver_per_hour(windows.hourly_tip_totals(s))
+        s = rp.stream().select("driver_id", "start_time", "tip")
+        top = windows.top_driver_per_hour(windows.hourly_tip_totals(s, delay=delay))
         run_available(top.writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
     rp.run_in_two_parts(start, end_marker={"driver_id": -1, "ride_id": -1}, time_col="start_time")

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import EXACT_INT, exact, exact_avg, from_exact
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
-from eventloom.sources.tables import read_table
+from eventloom.session import new_work_dir
+from eventloom.sources.tables import SCHEMAS, read_stream_table, read_table
+from eventloom.streaming.runner import run_available
+
+
+# Watermark delay of the fares' event time (start_time); the same query runs on
+# the stored table and on the fares stream (plans.streams.stream_hourly_top_driver).
+FARE_DELAY = "10 minutes"
 
 
 def hourly_tips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total tips per driver per hour of ride start time."""
     fares = read_table(spark, base_dir, "taxi_fares").select("driver_id", "start_time", "tip")
-    return windows.flatten_tip_totals(windows.hourly_tip_totals(fares))
+    return windows.flatten_tip_totals(windows.hourly_tip_totals(fares, delay=FARE_DELAY))
 
 
 def hourly_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each hour, the driver who earned the most tips (ties to the smallest id)."""
+    """For each hour, the driver who earned the most tips (ties to the smallest id).
+
+    The flagship job: per-driver hourly sums, then one winner per hour.
+    """
     fares = read_table(spark, base_dir, "taxi_fares").select("driver_id", "start_time", "tip")
-    return windows.top_driver_per_hour(windows.hourly_tip_totals(fares))
+    return windows.top_driver_per_hour(windows.hourly_tip_totals(fares, delay=FARE_DELAY))
 
 
 def _rides(spark, base_dir):
@@ -42,8 +54,17 @@ def long_ride_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ride_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ride events that start and end inside the service area."""
-    return geo_ops.cleanse_rides(_rides(spark, base_dir))
+    """Ride events that start and end inside the service area, filtered as a stream.
+
+    The rides table is read as a stream and every kept event is delivered to a
+    Parquet output; the result is what the output holds.
+    """
+    work = new_work_dir(spark, "ride_cleansing")
+    out = os.path.join(work, "out")
+    kept = geo_ops.cleanse_rides(read_stream_table(spark, base_dir, "taxi_rides"))
+    run_available(kept.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+    return spark.read.schema(SCHEMAS["taxi_rides"]).parquet(out)
 
 
 def order_event_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from eventloom.operators import lateness, routing, running, windows
 from eventloom.sources.collections import number_sequence
+from eventloom.session import new_work_dir
 from eventloom.sources.tables import read_table
 
 
@@ -21,9 +24,18 @@ def line_tokens(spark, base_dir):
 
 
 def token_split_select(spark, base_dir, target: str = "very"):
-    """Non-empty tokens tagged as the target word or 'other'."""
+    """Non-empty tokens tagged as the target word or 'other', delivered as one output per tag."""
     tokens = routing.token_rows(read_table(spark, base_dir, "text_lines"), keep_empty=False)
-    return routing.tag_tokens(tokens, target)
+    out = os.path.join(new_work_dir(spark, "token_split_select"), "outputs")
+    tagged = routing.tag_tokens(tokens, target)
+    routing.deliver_routes(tagged, out, "tag")
+    return routing.read_routes(spark, out, tagged.schema).select("line_id", "position", "token", "tag")
+
+
+def word_count_files(spark, path: str):
+    """Read text files line by line (line feeds only) and count every single-space token."""
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return running.word_count(lines)
 
 
 def connect_comap(spark, base_dir):
