@@ -90,8 +90,3 @@ def exact_avg(c) -> Column:
     1e-27 absolute, before it is rounded to double.
     """
     return from_exact(F.sum(exact(c)) / F.count(exact(c)))
-
-
-def epoch_seconds_ts(c) -> Column:
-    """Whole epoch seconds to a timestamp."""
-    return F.timestamp_seconds(col_of(c))

@@ -14,7 +14,7 @@ def ride_event_time(rides: DataFrame) -> DataFrame:
                             .otherwise(F.col("end_time")))
 
 
-def order_event_log(rides: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def order_event_log(rides: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Ride events numbered by (event time, START before END, ride id).
 
     Positions are assigned per event-time bucket and offset by the sizes of the

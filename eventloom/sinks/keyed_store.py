@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import usable
-from eventloom.functions.text import double_text
 
 
 class FileStore:
@@ -42,7 +41,7 @@ class FileStore:
 class HashSink:
     """``foreachBatch`` sink setting ``field -> value`` in a named hash; last arrival wins per field.
 
-    ``field_col`` and ``value_col`` name expressions over the readings, so both
+    ``field`` and ``value`` are Column expressions over the readings, so both
     layouts (id as field with temperature text as value, or the reverse) are
     the same sink with different parameters.
     """
@@ -63,10 +62,6 @@ class HashSink:
         return latest.where(F.col("hash") == self.hash_name).select("field", "value")
 
 
-def temperature_text() -> F.Column:
-    return double_text("temperature")
-
-
 class DocumentAppendSink:
     """``foreachBatch`` sink appending one JSON document per row to an index, no document id."""
 
@@ -91,8 +86,3 @@ class DocumentUpsertSink:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.store.read_latest(spark, self.key, "order")
-
-
-def last_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return df.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")

@@ -66,3 +66,37 @@ def test_hash_sink_is_idempotent_and_last_arrival_wins(spark):
     sink(b1, 1)
     sink(b1, 1)  # a retried batch replaces itself
     assert sorted(map(tuple, sink.read(spark).collect())) == [("a", "3.0"), ("b", "4.0")]
+
+
+def test_ingest_writes_typed_rows_and_quarantine(spark):
+    from eventloom.plans.ingest import ingest_sensor_lines, read_quarantine
+    lines = spark.createDataFrame([(0, "sensor_1,1,2.5"), (1, "id,timestamp,temperature"), (2, "")],
+                                  "msg_offset long, arrival_ts timestamp, value string".replace(
+                                      "arrival_ts timestamp, ", ""))
+    out = scratch(spark)
+    typed = ingest_sensor_lines(spark, lines, out, view_name="ingested")
+    assert [tuple(r) for r in typed.collect()] == [(0, "sensor_1", 1, 2.5)]
+    assert spark.sql("SELECT count(*) AS n FROM ingested").first().n == 1
+    bad = {r.msg_offset: (r.value, r.reason) for r in read_quarantine(spark, out).collect()}
+    assert bad == {1: ("id,timestamp,temperature", "bad timestamp"), 2: ("", "empty")}
+
+
+def test_side_output_selection(spark):
+    from eventloom.operators import routing
+    df = spark.createDataFrame([(1, "a", 0, 35.8), (2, "a", 0, 30.0), (3, "a", 0, None)],
+                               "seq long, id string, timestamp long, temperature double")
+    routed = routing.route_by_threshold(df, 30.0)
+    assert [r.seq for r in routing.select_route(routed, "high").collect()] == [1]
+    assert sorted(r.seq for r in routing.select_route(routed, "low").collect()) == [2, 3]
+
+
+def test_pandas_mean_equals_accumulator_form(spark):
+    from eventloom.operators import udfs
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", None), ("b", float("nan")), ("c", 35.8)],
+                               "id string, temperature double")
+    udfs.register_mean_function(spark, "avg_temp_t")
+    df.createOrReplaceTempView("mean_src")
+    py = {r.id: r.m for r in spark.sql("SELECT id, avg_temp_t(temperature) AS m FROM mean_src GROUP BY id").collect()}
+    native = {r.id: r.avg_temp for r in udfs.average_by_key(df).collect()}
+    assert py == native
+    assert native["b"] is None
