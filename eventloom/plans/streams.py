@@ -25,7 +25,7 @@ from eventloom.sources.tables import SCHEMAS, read_table
 from eventloom.streaming import stateful
 from eventloom.streaming.runner import run_available
 
-SLICES = 8
+SLICES = 4
 SLICES_PER_BATCH = 2
 
 
