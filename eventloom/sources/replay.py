@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Event time of the end-of-input marker: far beyond any real event.
-END_OF_INPUT = "9000-01-01 00:00:00"
+END_OF_INPUT = "2200-01-01 00:00:00"
 
 
 def slice_bounds(df: DataFrame, order_col: Column | str, slices: int) -> tuple[int, int]:

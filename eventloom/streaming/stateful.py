@@ -141,3 +141,62 @@ def count_windows(readings: DataFrame, n: int = 2) -> DataFrame:
         fold, "id string, window_no bigint, first_seq bigint, last_seq bigint, readings bigint, "
               "temperature_sum double",
         "done bigint, seqs array<bigint>, temps array<double>", "append", GroupStateTimeout.NoTimeout)
+
+
+def rising_alerts(readings: DataFrame, interval_seconds: int = 10, delay: str = "2 hours") -> DataFrame:
+    """Rising-temperature alerts on a stream, with event-time timers.
+
+    Per sensor the state holds the previous temperature (starting at 0.0), the
+    pending timer's arming time, and the usable rows that arrived but lie
+    beyond the watermark.  Rows are folded in (timestamp, seq) order once the
+    watermark has passed them, so rows up to ``delay`` out of order are handled
+    exactly as in batch; a pending timer fires when a later row reaches its due
+    time or when the watermark passes it.  The state's timeout is set to the
+    next moment something can happen (a due timer or the oldest buffered row).
+    """
+    def fold(key, pdfs, state):
+        if state.exists:
+            prev, pending, b_ts, b_seq, b_t = state.get
+            buffered = list(zip(b_ts, b_seq, b_t))
+        else:
+            prev, pending, buffered = 0.0, None, []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                pdf = pdf[pdf["temperature"].notna()]
+                buffered.extend(zip(pdf["timestamp"].astype("int64"), pdf["seq"].astype("int64"),
+                                    pdf["temperature"].astype("float64")))
+        wm = state.getCurrentWatermarkMs() // 1000
+        buffered.sort()
+        ready = [r for r in buffered if r[0] <= wm]
+        later = [r for r in buffered if r[0] > wm]
+        fired = []
+        for ts, _, t in ready:
+            if pending is not None and pending + interval_seconds <= ts:
+                fired.append(pending)
+                pending = None
+            if t > prev and pending is None:
+                pending = int(ts)
+            elif t < prev:
+                pending = None
+            prev = float(t)
+        if pending is not None and pending + interval_seconds <= wm:
+            fired.append(pending)
+            pending = None
+        if pending is None and not later:
+            state.update((prev, None, [], [], []))
+        else:
+            state.update((prev, pending, [int(r[0]) for r in later], [int(r[1]) for r in later],
+                          [float(r[2]) for r in later]))
+            candidates = ([pending + interval_seconds] if pending is not None else []) + [r[0] for r in later[:1]]
+            wake = min(candidates)
+            state.setTimeoutTimestamp(max(int(wake) * 1000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"id": [key[0]] * len(fired),
+                            "armed_at": pd.to_datetime(fired, unit="s", utc=True),
+                            "alert_at": pd.to_datetime([a + interval_seconds for a in fired], unit="s", utc=True)})
+
+    timed = (readings.select("seq", "id", "timestamp", "temperature")
+             .withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay))
+    return timed.groupBy("id").applyInPandasWithState(
+        fold, "id string, armed_at timestamp, alert_at timestamp",
+        "prev double, pending bigint, ts array<bigint>, seqs array<bigint>, temps array<double>",
+        "append", GroupStateTimeout.EventTimeTimeout)

@@ -58,3 +58,26 @@ def test_stream_equals_batch(spark, odd_readings, name):
     batch = batch_form(odd_readings)
     streamed = run_stream(spark, odd_readings, stream_form)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_rising_alert_stream_equals_batch(spark, odd_readings):
+    from eventloom.sources import replay
+    work = tempfile.mkdtemp(prefix="stream-rising-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rp = Replay(spark, odd_readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
+    out = os.path.join(work, "out")
+
+    def start():
+        q = stateful.rising_alerts(rp.stream(), 10, "2 hours")
+        run_available(q.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append"))
+    half = 3
+    rp.stage(0, half - 1)
+    start()
+    rp.stage(half, 5)
+    # end of input: one reading far in the future lets the watermark pass every timer
+    end = spark.createDataFrame([(10**12, "~end", 7258118400, None)], SCHEMAS["sensor_readings"])
+    end.coalesce(1).write.mode("append").parquet(rp.folder)
+    start()
+    batch = alerts.rising_alerts(odd_readings, 10)
+    streamed = spark.read.parquet(out)
+    assert rows(streamed, ["id", "armed_at", "alert_at"]) == rows(batch, ["id", "armed_at", "alert_at"])
