@@ -200,3 +200,74 @@ def rising_alerts(readings: DataFrame, interval_seconds: int = 10, delay: str =
         fold, "id string, armed_at timestamp, alert_at timestamp",
         "prev double, pending bigint, ts array<bigint>, seqs array<bigint>, temps array<double>",
         "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _exact_mean(values: list[float]):
+    from fractions import Fraction
+    vals = [v for v in values if v is not None and v == v]
+    return float(sum(map(Fraction, vals)) / len(vals)) if vals else None
+
+
+def sliding_count_windows(readings: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+    """Per id in seq order, at every ``slide``-th reading aggregate the last ``size``.
+
+    State: the number of readings so far and the last ``size - 1`` of them.
+    """
+    def fold(k, pdfs, state):
+        pdf = _gather(pdfs, ["seq"])
+        count = state.get[0] if state.exists else 0
+        temps = list(state.get[1]) if state.exists else []
+        out = []
+        for seq, t in zip(pdf["seq"].astype("int64"), pdf["temperature"]):
+            count += 1
+            temps = (temps + [None if pd.isna(t) else float(t)])[-size:]
+            if count % slide == 0:
+                usable = [v for v in temps if v is not None and v == v]
+                out.append((pdf["id"].iloc[0], count, int(seq), len(temps), math.fsum(usable) if usable else None))
+        state.update((count, temps[-(size - 1):] if size > 1 else []))
+        yield pd.DataFrame(out, columns=["id", "row_no", "last_seq", "cnt", "temperature_sum"])
+
+    return readings.groupBy("id").applyInPandasWithState(
+        fold, "id string, row_no bigint, last_seq bigint, cnt bigint, temperature_sum double",
+        "n bigint, temps array<double>", "append", GroupStateTimeout.NoTimeout)
+
+
+def over_rows_count_avg(readings: DataFrame, preceding: int = 2, delay: str = "2 hours") -> DataFrame:
+    """Count and exact average over each reading and the ``preceding`` readings
+    before it in (timestamp, seq) order, on a stream.
+
+    Rows are buffered until the watermark passes them and then folded in
+    event-time order, so rows up to ``delay`` out of order are placed exactly.
+    State: the temperatures of the last ``preceding`` folded rows and the
+    buffered rows.
+    """
+    def fold(key, pdfs, state):
+        if state.exists:
+            tail, b_ts, b_seq, b_t = state.get
+            tail, buffered = list(tail), list(zip(b_ts, b_seq, b_t))
+        else:
+            tail, buffered = [], []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buffered.extend(zip(pdf["timestamp"].astype("int64"), pdf["seq"].astype("int64"),
+                                    [None if pd.isna(t) else float(t) for t in pdf["temperature"]]))
+        wm = state.getCurrentWatermarkMs() // 1000
+        buffered.sort(key=lambda r: (r[0], r[1]))
+        ready = [r for r in buffered if r[0] <= wm]
+        later = [r for r in buffered if r[0] > wm]
+        out = []
+        for ts, seq, t in ready:
+            frame = (tail + [t])[-(preceding + 1):]
+            out.append((key[0], int(seq), int(ts), len(frame), _exact_mean(frame)))
+            tail = frame[-preceding:] if preceding else []
+        state.update((tail, [int(r[0]) for r in later], [int(r[1]) for r in later], [r[2] for r in later]))
+        if later:
+            state.setTimeoutTimestamp(max(int(later[0][0]) * 1000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=["id", "seq", "timestamp", "cnt", "avg_temp"])
+
+    timed = (readings.select("seq", "id", "timestamp", "temperature")
+             .withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay))
+    return timed.groupBy("id").applyInPandasWithState(
+        fold, "id string, seq bigint, timestamp bigint, cnt bigint, avg_temp double",
+        "tail array<double>, ts array<bigint>, seqs array<bigint>, temps array<double>",
+        "append", GroupStateTimeout.EventTimeTimeout)

@@ -49,6 +49,8 @@ CASES = {
                              lambda d: alerts.jump_alerts(d, 10.0, from_zero=True)),
     "retract_changelog": (stateful.changelog, running.retract_changelog),
     "count_window": (lambda s: stateful.count_windows(s, 2), lambda d: windows.count_windows(d, 2)),
+    "sliding_count_window": (lambda s: stateful.sliding_count_windows(s, 5, 2),
+                             lambda d: windows.sliding_count_windows(d, 5, 2)),
 }
 
 
@@ -60,24 +62,35 @@ def test_stream_equals_batch(spark, odd_readings, name):
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
 
 
-def test_rising_alert_stream_equals_batch(spark, odd_readings):
-    from eventloom.sources import replay
-    work = tempfile.mkdtemp(prefix="stream-rising-", dir=spark.conf.get("spark.checkpoint.dir"))
-    rp = Replay(spark, odd_readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
+def run_event_time_stream(spark, readings, build, name):
+    """Replay with a stop and restart, then one far-future reading so every timer passes."""
+    work = tempfile.mkdtemp(prefix=f"stream-{name}-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rp = Replay(spark, readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
     out = os.path.join(work, "out")
 
     def start():
-        q = stateful.rising_alerts(rp.stream(), 10, "2 hours")
-        run_available(q.writeStream.format("parquet").option("path", out)
+        run_available(build(rp.stream()).writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append"))
-    half = 3
-    rp.stage(0, half - 1)
+    rp.stage(0, 2)
     start()
-    rp.stage(half, 5)
-    # end of input: one reading far in the future lets the watermark pass every timer
+    rp.stage(3, 5)
+    # end of input: one reading far in the future (made up for the test) lets the watermark pass every row
     end = spark.createDataFrame([(10**12, "~end", 7258118400, None)], SCHEMAS["sensor_readings"])
     end.coalesce(1).write.mode("append").parquet(rp.folder)
     start()
+    return spark.read.parquet(out).where(F.col("id") != "~end")
+
+
+def test_over_rows_stream_equals_batch(spark, odd_readings):
+    from eventloom.operators import state
+    streamed = run_event_time_stream(spark, odd_readings, lambda s: stateful.over_rows_count_avg(s, 2, "2 hours"),
+                                     "over-rows")
+    batch = state.over_rows_count_avg(odd_readings)
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_rising_alert_stream_equals_batch(spark, odd_readings):
+    streamed = run_event_time_stream(spark, odd_readings, lambda s: stateful.rising_alerts(s, 10, "2 hours"),
+                                     "rising")
     batch = alerts.rising_alerts(odd_readings, 10)
-    streamed = spark.read.parquet(out)
     assert rows(streamed, ["id", "armed_at", "alert_at"]) == rows(batch, ["id", "armed_at", "alert_at"])
