@@ -94,3 +94,11 @@ def test_rising_alert_stream_equals_batch(spark, odd_readings):
                                      "rising")
     batch = alerts.rising_alerts(odd_readings, 10)
     assert rows(streamed, ["id", "armed_at", "alert_at"]) == rows(batch, ["id", "armed_at", "alert_at"])
+
+
+@pytest.mark.parametrize("name", ["tumbling_min_latest", "tumbling_count_avg", "sliding_count_min", "window_min_by"])
+def test_event_time_windows_on_a_stream(spark, odd_readings, name):
+    op = getattr(windows, name)
+    streamed = run_event_time_stream(spark, odd_readings, lambda s: op(s, delay="2 hours"), name)
+    batch = op(odd_readings)
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
