@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # integer sum is independent of the order in which partitions are merged and
 # is converted to double once.  Values are exact down to 2^-70 (about 8e-22);
 # Magnitudes up to about 10^16 are supported, and 10^12 values of magnitude
-# below 10^4 sum within decimal(38,0).
+# below 10^4 sum within decimal(38,0).  Means divide the exact integer sum and
+# round once (``exact_mean``).
 SCALE_BITS = 70
 EXACT_INT = "decimal(38,0)"
 # Decimal form used where a decimal column is wanted (e.g. ties on totals).
@@ -64,11 +65,19 @@ EXACT_SQL_FUNCTIONS = [
     "+ CAST(floor(exact_rest(x) - exact_mid(x) * power(2, 32)) AS DECIMAL(10,0))) AS DECIMAL(38,0)) END",
     "CREATE OR REPLACE TEMPORARY FUNCTION from_exact(d DECIMAL(38,0)) RETURNS DOUBLE "
     "RETURN CAST(d AS DOUBLE) * power(2, -70)",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_k(d DECIMAL(38,0), n BIGINT) RETURNS INT "
+    "RETURN 61 - CAST(CASE WHEN d = 0 THEN 0 ELSE floor(log2(CAST(abs(d) AS DOUBLE) / n)) END AS INT)",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_mean(d DECIMAL(38,0), n BIGINT) RETURNS DOUBLE RETURN "
+    "CASE WHEN n > 0 THEN signum(CAST(d AS DOUBLE)) * CAST(CAST(floor("
+    "abs(d) * CAST(shiftleft(CAST(1 AS BIGINT), least(greatest(exact_k(d, n), 0), 62)) AS DECIMAL(20,0)) "
+    "* CAST(shiftleft(CAST(1 AS BIGINT), greatest(exact_k(d, n) - 62, 0)) AS DECIMAL(20,0)) "
+    "/ (CAST(n AS DECIMAL(20,0)) * CAST(shiftleft(CAST(1 AS BIGINT), greatest(-exact_k(d, n), 0)) AS DECIMAL(20,0)))"
+    ") AS BIGINT) AS DOUBLE) * power(2, -(exact_k(d, n) + 70)) END",
 ]
 
 
 def register_exact_sql(spark) -> None:
-    """Register ``exact_scaled(x)`` and ``from_exact(total)`` for SQL text."""
+    """Register ``exact_scaled(x)``, ``from_exact(total)`` and ``exact_mean(total, n)`` for SQL text."""
     for statement in EXACT_SQL_FUNCTIONS:
         spark.sql(statement)
 
@@ -83,10 +92,28 @@ def exact_sum(c) -> Column:
     return from_exact(F.sum(exact(c)))
 
 
-def exact_avg(c) -> Column:
-    """Mean of non-null values from their exact sum (null if none).
+def exact_mean(total, count) -> Column:
+    """``total / count`` for a sum of ``exact`` values, rounded once to double.
 
-    The quotient is kept to six decimals of the 2^70-scaled sum, i.e. to about
-    1e-27 absolute, before it is rounded to double.
+    The quotient is taken as an integer with 60 to 63 significant bits
+    (``floor(|total| * 2^k / count)`` for a suitable k), converted to double
+    once and scaled back by a power of two, so even means that nearly cancel
+    to zero keep full precision.
     """
-    return from_exact(F.sum(exact(c)) / F.count(exact(c)))
+    total, count = col_of(total), col_of(count)
+    a = F.abs(total)
+    bits = F.when(a == 0, F.lit(0)).otherwise(F.floor(F.log2(a.cast("double") / count))).cast("int")
+    k = F.lit(61) - bits
+    one = F.lit(1).cast("bigint")
+    up_lo = F.call_function("shiftleft", one, F.least(F.greatest(k, F.lit(0)), F.lit(62)))
+    up_hi = F.call_function("shiftleft", one, F.greatest(k - 62, F.lit(0)))
+    down = F.call_function("shiftleft", one, F.greatest(-k, F.lit(0)))
+    scaled = a * up_lo.cast("decimal(20,0)") * up_hi.cast("decimal(20,0)")
+    q = F.floor(scaled / (count.cast("decimal(20,0)") * down.cast("decimal(20,0)"))).cast("bigint")
+    value = F.signum(total.cast("double")) * q.cast("double") * F.pow(F.lit(2.0), -(k + SCALE_BITS))
+    return F.when(count > 0, value)
+
+
+def exact_avg(c) -> Column:
+    """Exact mean of non-null values, rounded once to double (null if none)."""
+    return exact_mean(F.sum(exact(c)), F.count(exact(c)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import exact, from_exact, nan_as_null, usable
+from eventloom.functions.numbers import exact, exact_mean, nan_as_null, usable
 from eventloom.operators import keyed
 
 
@@ -53,7 +53,7 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
     g = keyed.with_preceding_rows(d, "id", order, F.floor(F.col("timestamp") / F.lit(chunk_seconds)), preceding)
     frame = Window.partitionBy("id", "_chunk").orderBy(*order).rowsBetween(-preceding, 0)
     return (g.withColumn("cnt", F.count(F.lit(1)).over(frame))
-            .withColumn("avg_temp", from_exact(F.sum(exact("temperature")).over(frame)
-                                               / F.count(exact("temperature")).over(frame)))
+            .withColumn("avg_temp", exact_mean(F.sum(exact("temperature")).over(frame),
+                                               F.count(exact("temperature")).over(frame)))
             .where(~F.col("_ghost"))
             .select("id", "seq", "timestamp", "cnt", "avg_temp"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions.hashing import scaled_hash
-from eventloom.functions.numbers import exact, from_exact
+from eventloom.functions.numbers import exact, exact_mean
 
 
 # --- scalar function: scaled 32-bit string hash -----------------------------
@@ -130,8 +130,7 @@ def average_by_key(readings: DataFrame, key: str = "id", value: str = "temperatu
     """
     v = exact(value)
     acc = readings.groupBy(key).agg(F.sum(v).alias("acc_sum"), F.count(v).alias("acc_count"))
-    return acc.select(key, F.when(F.col("acc_count") > 0, from_exact(F.col("acc_sum") / F.col("acc_count")))
-                      .alias("avg_temp"))
+    return acc.select(key, exact_mean("acc_sum", "acc_count").alias("avg_temp"))
 
 
 def mean_udaf():

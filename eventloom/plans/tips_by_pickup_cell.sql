@@ -8,5 +8,5 @@ g AS (SELECT *, floor((74.05::DOUBLE - abs(start_lon::DOUBLE)) / 0.0014::DOUBLE)
          floor((41.0::DOUBLE - start_lat::DOUBLE) / 0.00125::DOUBLE)::BIGINT AS gy
   FROM pairs WHERE NOT ((start_lon::DOUBLE)::VARCHAR LIKE '%nan') AND NOT ((start_lat::DOUBLE)::VARCHAR LIKE '%nan'))
 SELECT (gx + 250 * gy)::INTEGER AS cell, count(DISTINCT ride_id) AS rides,
-       CAST(sum(coalesce(CAST(tip AS DECIMAL(30, 18)), 0)) AS DOUBLE) AS tips
+       CAST(sum(coalesce(CAST(tip::DOUBLE * 1180591620717411303424.0::DOUBLE AS HUGEINT), 0)) AS DOUBLE) / 1180591620717411303424.0::DOUBLE AS tips
 FROM g WHERE gx BETWEEN 0 AND 249 AND gy BETWEEN 0 AND 399 GROUP BY gx, gy

@@ -309,9 +309,7 @@ def test_exact_sum_is_the_correctly_rounded_binary_sum(spark):
     from fractions import Fraction
     for g, vs in groups.items():
         assert got[g][0] == math.fsum(vs), g
-        mean = float(sum(map(Fraction, vs)) / len(vs))
-        # the mean is exact to 2^-70 / 10^6 before its one rounding to double
-        assert abs(got[g][1] - mean) <= 1e-27 + 1e-15 * abs(mean), g
+        assert got[g][1] == float(sum(map(Fraction, vs)) / len(vs)), g
     assert got[62] == (None, None)
     assert got[60][0] == math.fsum([0.1, 0.2, -0.3]) != 0.0
     assert got[61][0] == 1.0
