@@ -271,3 +271,43 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2, delay: str = "2
         fold, "id string, seq bigint, timestamp bigint, cnt bigint, avg_temp double",
         "tail array<double>, ts array<bigint>, seqs array<bigint>, temps array<double>",
         "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def keyed_state_profile(readings: DataFrame, recent: int = 5) -> DataFrame:
+    """Per sensor, a profile kept in value, list and reduced state, emitted
+    (updated) whenever the sensor receives readings: number of rows, last
+    temperature, the last ``recent`` usable temperatures, minimum, and the last
+    arrival's timestamp."""
+    def fold(k, pdfs, state):
+        pdf = _gather(pdfs, ["seq"])
+        if state.exists:
+            n, last_t, tail, low, last_ts = state.get
+            tail = list(tail)
+        else:
+            n, last_t, tail, low, last_ts = 0, None, [], None, None
+        temps = [None if (pd.isna(t) or t != t) else float(t) for t in pdf["temperature"]]
+        usable = [t for t in temps if t is not None]
+        n += len(pdf)
+        last_t = temps[-1]
+        tail = (tail + usable)[-recent:]
+        low = min([v for v in [low] + usable if v is not None], default=None)
+        last_ts = int(pdf["timestamp"].iloc[-1])
+        state.update((n, last_t, tail, low, last_ts))
+        yield pd.DataFrame([(k[0], n, last_t, tail, low, last_ts)],
+                           columns=["id", "readings", "last_temperature", "recent", "min_temperature",
+                                    "last_timestamp"])
+
+    return readings.groupBy("id").applyInPandasWithState(
+        fold, "id string, readings bigint, last_temperature double, recent array<double>, "
+              "min_temperature double, last_timestamp bigint",
+        "n bigint, last double, tail array<double>, low double, last_ts bigint", "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def followup_timers(readings: DataFrame, delay_seconds: int = 60, watermark_delay: str = "2 hours") -> DataFrame:
+    """Each reading asks for a per-sensor timer at its time + ``delay_seconds``;
+    every distinct (sensor, due time) is emitted once.  Requests are
+    de-duplicated in state that the watermark clears."""
+    due = (readings.select("id", F.timestamp_seconds(F.col("timestamp") + delay_seconds).alias("due_time"))
+           .withWatermark("due_time", watermark_delay))
+    return due.dropDuplicatesWithinWatermark(["id", "due_time"])

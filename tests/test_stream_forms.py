@@ -102,3 +102,27 @@ def test_event_time_windows_on_a_stream(spark, odd_readings, name):
     streamed = run_event_time_stream(spark, odd_readings, lambda s: op(s, delay="2 hours"), name)
     batch = op(odd_readings)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_state_profile_stream_equals_batch(spark, odd_readings):
+    from eventloom.operators import state
+    from eventloom.sinks.keyed_store import FileStore
+    work = tempfile.mkdtemp(prefix="stream-profile-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rp = Replay(spark, odd_readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
+    store = FileStore(os.path.join(work, "store"))
+
+    def start():
+        run_available(stateful.keyed_state_profile(rp.stream()).withColumn("order", F.lit(0))
+                      .writeStream.outputMode("update").foreachBatch(store.write_batch)
+                      .option("checkpointLocation", os.path.join(work, "ckpt")))
+    rp.run_in_two_parts(start)
+    streamed = store.read_latest(spark, "id", "order").drop("order")
+    batch = state.keyed_state_profile(odd_readings)
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_followup_timers_stream_equals_batch(spark, odd_readings):
+    from eventloom.operators import state
+    streamed = run_event_time_stream(spark, odd_readings, lambda s: stateful.followup_timers(s, 60), "followup")
+    batch = state.event_time_followups(odd_readings, 60)
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
