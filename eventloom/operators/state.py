@@ -47,13 +47,46 @@ def top_k_per_key(readings: DataFrame, k: int = 2, key: str = "id", value: str =
 def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
                         chunk_seconds: int = keyed.TIME_CHUNK_SECONDS) -> DataFrame:
     """Per id in (timestamp, seq) order: count and exact average temperature over
-    the current row and up to ``preceding`` rows before it."""
-    d = readings.select("id", "seq", "timestamp", "temperature")
+    the current row and up to ``preceding`` rows before it.
+
+    One window pass over ``(id, hour chunk)`` partitions takes each row's
+    position and the values of the rows before it inside the chunk; the first
+    ``preceding`` rows of a chunk take the missing values from a small table of
+    the last rows of the chunks before.
+    """
     order = ["timestamp", "seq"]
-    g = keyed.with_preceding_rows(d, "id", order, F.floor(F.col("timestamp") / F.lit(chunk_seconds)), preceding)
-    frame = Window.partitionBy("id", "_chunk").orderBy(*order).rowsBetween(-preceding, 0)
-    return (g.withColumn("cnt", F.count(F.lit(1)).over(frame))
-            .withColumn("avg_temp", exact_mean(F.sum(exact("temperature")).over(frame),
-                                               F.count(exact("temperature")).over(frame)))
-            .where(~F.col("_ghost"))
-            .select("id", "seq", "timestamp", "cnt", "avg_temp"))
+    # A non-nullable chunk key keeps both uses of `d` identical, so its shuffle is reused.
+    d = (readings.select("id", "seq", "timestamp", "temperature")
+         .withColumn("_chunk", F.coalesce(F.floor(F.col("timestamp") / F.lit(chunk_seconds)), F.lit(0)))
+         .withColumn("_x", exact("temperature")))
+    w = Window.partitionBy("id", "_chunk").orderBy(*order)
+    d = d.withColumn("_pos", F.row_number().over(w)).withColumn(
+        "_n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    for i in range(1, preceding + 1):
+        d = d.withColumn(f"_l{i}", F.lag("_x", i).over(w))
+    # The last `preceding` rows of every chunk, oldest first (null values kept inside structs).
+    tails = (d.where(F.col("_pos") > F.col("_n") - preceding)
+             .groupBy("id", "_chunk").agg(F.sort_array(F.collect_list(F.struct("_pos", "_x"))).alias("_tail")))
+    before = Window.partitionBy("id").orderBy("_chunk").rowsBetween(-preceding, -1)
+    carry = (tails.select("id", "_chunk", F.flatten(F.collect_list("_tail").over(before)).alias("_all"))
+             .select("id", "_chunk",
+                     F.slice("_all", F.greatest(F.size("_all") - preceding + 1, F.lit(1)), F.lit(preceding))
+                     .alias("_carry")))
+    rows = d.join(carry, ["id", "_chunk"])
+    m = F.size("_carry")
+    values = [F.col("_x")]
+    for i in range(1, preceding + 1):
+        # Row i back: inside the chunk if the position allows, else from the carried rows.
+        idx = m - (F.lit(i) - F.col("_pos")) - 1
+        from_carry = F.when(idx >= 0, F.get(F.col("_carry"), idx).getField("_x"))
+        values.append(F.when(F.col("_pos") > i, F.col(f"_l{i}")).otherwise(from_carry))
+    zero = F.lit(0).cast("decimal(38,0)")
+    present = F.when(values[0].isNotNull(), 1).otherwise(0)
+    total = F.coalesce(values[0], zero)
+    for v in values[1:]:
+        total = total + F.coalesce(v, zero)
+        present = present + F.when(v.isNotNull(), 1).otherwise(0)
+    cnt = F.least(F.col("_pos") + m, F.lit(preceding + 1)).cast("bigint")
+    framed = rows.select("id", "seq", "timestamp", cnt.alias("cnt"),
+                         total.cast("decimal(38,0)").alias("_total"), present.alias("_present"))
+    return framed.select("id", "seq", "timestamp", "cnt", exact_mean("_total", "_present").alias("avg_temp"))
