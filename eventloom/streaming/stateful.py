@@ -311,3 +311,56 @@ def followup_timers(readings: DataFrame, delay_seconds: int = 60, watermark_dela
     due = (readings.select("id", F.timestamp_seconds(F.col("timestamp") + delay_seconds).alias("due_time"))
            .withWatermark("due_time", watermark_delay))
     return due.dropDuplicatesWithinWatermark(["id", "due_time"])
+
+
+def session_windows(readings: DataFrame, gap_seconds: int = 10, delay: str = "2 hours") -> DataFrame:
+    """Per sensor, sessions of readings each less than ``gap_seconds`` after the
+    one before, emitted once the watermark shows no further reading can join.
+
+    State: the open session (first and last second, rows, minimum) and the
+    rows beyond the watermark.  Readings exactly one gap apart start a new
+    session.
+    """
+    def fold(key, pdfs, state):
+        if state.exists:
+            first, last, n, low, b_ts, b_t = state.get
+            buffered = list(zip(b_ts, b_t))
+        else:
+            first = last = n = low = None
+            buffered = []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buffered.extend(zip(pdf["timestamp"].astype("int64"),
+                                    [None if (pd.isna(t) or t != t) else float(t) for t in pdf["temperature"]]))
+        wm = state.getCurrentWatermarkMs() // 1000
+        buffered.sort(key=lambda r: r[0])
+        ready = [r for r in buffered if r[0] <= wm]
+        later = [r for r in buffered if r[0] > wm]
+        out = []
+        for ts, t in ready:
+            if last is not None and ts - last >= gap_seconds:
+                out.append((key[0], first, last + gap_seconds, n, low))
+                first = last = n = low = None
+            if first is None:
+                first, n, low = int(ts), 0, None
+            last, n = int(ts), n + 1
+            if t is not None:
+                low = t if low is None else min(low, t)
+        if last is not None and wm >= last + gap_seconds:
+            out.append((key[0], first, last + gap_seconds, n, low))
+            first = last = n = low = None
+        state.update((first, last, n, low, [int(r[0]) for r in later], [r[1] for r in later]))
+        wake = ([last + gap_seconds] if last is not None else []) + [r[0] for r in later[:1]]
+        if wake:
+            state.setTimeoutTimestamp(max(int(min(wake)) * 1000, state.getCurrentWatermarkMs() + 1))
+        frame = pd.DataFrame(out, columns=["id", "s", "e", "cnt", "min_temperature"])
+        yield pd.DataFrame({"id": frame["id"], "session_start": pd.to_datetime(frame["s"], unit="s", utc=True),
+                            "session_end": pd.to_datetime(frame["e"], unit="s", utc=True),
+                            "cnt": frame["cnt"].astype("int64"), "min_temperature": frame["min_temperature"]})
+
+    timed = (readings.select("seq", "id", "timestamp", "temperature")
+             .withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay))
+    return timed.groupBy("id").applyInPandasWithState(
+        fold, "id string, session_start timestamp, session_end timestamp, cnt bigint, min_temperature double",
+        "first bigint, last bigint, n bigint, low double, ts array<bigint>, temps array<double>",
+        "append", GroupStateTimeout.EventTimeTimeout)

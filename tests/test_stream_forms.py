@@ -126,3 +126,10 @@ def test_followup_timers_stream_equals_batch(spark, odd_readings):
     streamed = run_event_time_stream(spark, odd_readings, lambda s: stateful.followup_timers(s, 60), "followup")
     batch = state.event_time_followups(odd_readings, 60)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_session_windows_stream_equals_batch(spark, odd_readings):
+    streamed = run_event_time_stream(spark, odd_readings, lambda s: stateful.session_windows(s, 10, "2 hours"),
+                                     "sessions")
+    batch = windows.session_windows(odd_readings, 10)
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
