@@ -149,8 +149,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
                                     ("n_words", "n_hit", "spans", "items", "contaminated")])
 
 
-def without_spans(text: str, spans: list) -> str:
+def without_spans(text: str | None, spans: list) -> str | None:
     """The text with each span of words, and what lies between its words, cut out."""
+    if not spans:
+        return text
     data = text.encode()
     flat, edges, end, out, at = data.translate(NORMALISE), [], 0, [], 0
     for word in flat.split():
@@ -173,8 +175,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, bl
     if not cut_spans:
         return found.where(~F.col("_contaminated")).select(docs.columns)
     cut = F.udf(without_spans, "string")
-    text = F.when(F.size("_spans") > 0, cut("text", "_spans")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(docs.columns)
+    return found.withColumn("text", cut("text", "_spans")).select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

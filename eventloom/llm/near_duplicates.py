@@ -15,8 +15,8 @@ sets are one class from the start, and classes are linked through the smallest
 id under each key first; only documents that are still apart afterwards are
 compared with the others under their keys.  A large group of copies thus costs
 a few comparisons per document and not all pairs.  Where many documents that
-are apart crowd one key, as those that share a long passage do, longer chunks
-tell them from near-duplicates before any pair is made.
+are similar, but apart, crowd one key, blocks of them are compared as a whole and
+only their links are put out.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ class Index(NamedTuple):
     errors: int = 1
 
 
-#: Under keys with more ids than CROWDED, ids are told apart by an index with longer chunks.
-CROWDED, LONGER = 32, Index(20, 10, 1)
+#: Keys with more ids than CROWDED are compared in blocks of about BLOCK documents, COLUMNS shingles at a time.
+CROWDED, BLOCK, COLUMNS = 32, 1000, 2048
 
 
 def shingle_set(text: bytes, width: int) -> set:
@@ -186,20 +186,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     links = links.unionByName(stored(confirmed(apart, texts, width, percent), folder, "links-2"))
     groups = stored(connected_components(links, work_dir(docs.sparkSession, "components")), folder, "groups-2")
 
-    # 3. Everything else that is apart: directly under keys with few ids, and
-    # through longer chunks for ids under crowded keys.
+    # 3. Everything else that is apart: pair by pair under keys with few ids, and
+    # block by block where many ids crowd a key.
     held = _grouped(met, "id", groups)
     mixed = held.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                     F.count("*").alias("n")).where("low < high").select("key", "n")
     left = stored(held.join(mixed, "key").select("key", "id", "group", "n"), folder, "left")
     few = _pairs_apart(left.where(F.col("n") <= CROWDED))
-    crowded = texts.join(left.where(F.col("n") > CROWDED).select("id").distinct(), "id", "left_semi")
-    longer = signatures(crowded.withColumnRenamed("id", "doc_id"), width, LONGER.chunks * LONGER.length, seed=2)
-    longer = stored(longer.select(F.col("doc_id").alias("id"), "signature"), folder, "longer")
-    finer = _grouped(index_keys(longer, LONGER), "id", groups)
-    close = _within(_pairs_apart(finer), longer, LONGER.chunks * LONGER.length, percent)
-    pairs = few.unionByName(close).distinct()
-    links = links.unionByName(stored(confirmed(pairs, texts, width, percent), folder, "links-3"))
+    links = links.unionByName(stored(confirmed(few, texts, width, percent), folder, "links-3"))
+    crowded = left.where(F.col("n") > CROWDED)
+    links = links.unionByName(stored(_crowd_links(crowded, texts, width, percent), folder, "links-4"))
     groups = connected_components(links, work_dir(docs.sparkSession, "components"))
 
     final = _grouped(classes.select("digest", "id"), "id", groups).select(
@@ -230,25 +226,69 @@ def _pairs_apart(held: DataFrame) -> DataFrame:
         "a", "b").distinct()
 
 
-def _within(pairs: DataFrame, signed: DataFrame, symbols: int, percent: int) -> DataFrame:
-    """Drop pairs whose signatures differ in far more symbols than pairs at the threshold do.
+def _crowd_links(crowded: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between ids in different groups under crowded keys.
 
-    At the threshold the number of differing symbols is binomial; the cut lies six
-    standard deviations above its mean.
+    Keys that share ids form a crowd.  A crowd is dealt into blocks, and a task
+    counts the shingles shared between two blocks with a matrix product.  Only
+    true links leave it, however many documents are merely similar.
     """
-    rate = 1 - percent / 100
-    most = symbols * rate + 6 * (symbols * rate * (1 - rate)) ** 0.5
+    folder = work_dir(texts.sparkSession, "crowds")
+    pivots = crowded.groupBy("key").agg(F.min("id").alias("a"))
+    crowds = stored(connected_components(crowded.join(pivots, "key").select("a", F.col("id").alias("b")), folder),
+                    folder, "crowds")
+    sizes = crowds.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = crowds.join(sizes, "component").join(crowded.select("id", "group").distinct(), "id")
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    cells = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.select("id", "group", "component", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
 
-    def near(batches):
+    def compare(batches):
+        cell, held = None, []
         for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, symbols)
-                        for k in (2, 3))
-                yield batch.select(["a", "b"]).filter(pa.array((a != b).sum(axis=1) <= most))
-
-    a = signed.select(F.col("id").alias("a"), F.col("signature").alias("sign_a"))
-    b = signed.select(F.col("id").alias("b"), F.col("signature").alias("sign_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "sign_a", "sign_b").mapInArrow(near, "a long, b long")
+            for part, documents in text_slices(batch, "text"):
+                keys = zip(*(part.column(k).to_pylist() for k in range(3)))
+                rows = zip(part.column(3).to_pylist(), part.column(4).to_pylist(), documents)
+                for key, (doc_id, group, text) in zip(keys, rows):
+                    if key != cell:
+                        yield linked_pairs(held, percent)
+                        cell, held = key, []
+                    held.append((doc_id, group, _shingle_hashes(text, width)))
+        yield linked_pairs(held, percent)
+
+    rows = cells.join(texts, "id").select("component", "low", "high", "id", "group", "text")
+    rows = rows.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
+    return rows.mapInArrow(compare, "a long, b long").distinct()
+
+
+def linked_pairs(documents: list, percent: int) -> pa.RecordBatch:
+    """Pairs of ``(id, group, shingles)`` in different groups that share enough of their shingles."""
+    ids = np.array([d[0] for d in documents], np.int64)
+    groups = np.array([d[1] for d in documents], np.int64)
+    found = [np.zeros((2, 0), np.int64)]
+    if len(np.unique(groups)) > 1:
+        sizes = np.array([len(d[2]) for d in documents])
+        names, counts = np.unique(groups, return_counts=True)
+        outside = np.flatnonzero(groups != names[counts.argmax()])
+        _, columns, uses = np.unique(np.concatenate([d[2] for d in documents]), return_inverse=True, return_counts=True)
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        # A shingle of one document adds nothing to what two share.
+        rank = np.cumsum(uses > 1) - 1
+        rows, columns = rows[uses[columns] > 1], rank[columns[uses[columns] > 1]]
+        shared = np.zeros((len(outside), len(ids)), np.float32)
+        order = np.argsort(columns, kind="stable")
+        rows, columns = rows[order], columns[order]
+        for start in range(0, int(rank[-1]) + 1, COLUMNS):
+            a, b = np.searchsorted(columns, (start, start + COLUMNS))
+            held = np.zeros((len(ids), COLUMNS), np.float32)
+            held[rows[a:b], columns[a:b] - start] = 1
+            shared += held[outside] @ held.T
+        union = sizes[outside][:, None] + sizes[None, :] - shared
+        x, y = np.nonzero((100 * shared >= percent * union) & (groups[outside][:, None] != groups[None, :]))
+        found.append(np.stack((ids[outside[x]], ids[y])))
+    a, b = np.concatenate(found, axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, index: Index = Index()) -> DataFrame:
