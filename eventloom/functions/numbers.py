@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 # round once (``exact_mean``).
 SCALE_BITS = 70
 EXACT_INT = "decimal(38,0)"
-# Decimal form used where a decimal column is wanted (e.g. ties on totals).
-EXACT_DECIMAL = "decimal(38,0)"
 
 
 def col_of(c) -> Column:
@@ -67,12 +65,17 @@ EXACT_SQL_FUNCTIONS = [
     "RETURN CAST(d AS DOUBLE) * power(2, -70)",
     "CREATE OR REPLACE TEMPORARY FUNCTION exact_k(d DECIMAL(38,0), n BIGINT) RETURNS INT "
     "RETURN 61 - CAST(CASE WHEN d = 0 THEN 0 ELSE floor(log2(CAST(abs(d) AS DOUBLE) / n)) END AS INT)",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_over(d DECIMAL(38,0), n BIGINT) RETURNS DECIMAL(38,0) RETURN "
+    "CAST(abs(d) * CAST(shiftleft(CAST(1 AS BIGINT), least(greatest(exact_k(d, n), 0), 62)) AS DECIMAL(20,0)) "
+    "* CAST(shiftleft(CAST(1 AS BIGINT), greatest(exact_k(d, n) - 62, 0)) AS DECIMAL(20,0)) AS DECIMAL(38,0))",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_under(d DECIMAL(38,0), n BIGINT) RETURNS DECIMAL(38,0) RETURN "
+    "CAST(CAST(n AS DECIMAL(20,0)) * CAST(shiftleft(CAST(1 AS BIGINT), greatest(-exact_k(d, n), 0)) "
+    "AS DECIMAL(20,0)) AS DECIMAL(38,0))",
+    "CREATE OR REPLACE TEMPORARY FUNCTION exact_quotient(a DECIMAL(38,0), b DECIMAL(38,0)) RETURNS BIGINT RETURN "
+    "CAST((a - a % b) / b AS BIGINT) | CASE WHEN a % b = 0 THEN 0L ELSE 1L END",
     "CREATE OR REPLACE TEMPORARY FUNCTION exact_mean(d DECIMAL(38,0), n BIGINT) RETURNS DOUBLE RETURN "
-    "CASE WHEN n > 0 THEN signum(CAST(d AS DOUBLE)) * CAST(CAST(floor("
-    "abs(d) * CAST(shiftleft(CAST(1 AS BIGINT), least(greatest(exact_k(d, n), 0), 62)) AS DECIMAL(20,0)) "
-    "* CAST(shiftleft(CAST(1 AS BIGINT), greatest(exact_k(d, n) - 62, 0)) AS DECIMAL(20,0)) "
-    "/ (CAST(n AS DECIMAL(20,0)) * CAST(shiftleft(CAST(1 AS BIGINT), greatest(-exact_k(d, n), 0)) AS DECIMAL(20,0)))"
-    ") AS BIGINT) AS DOUBLE) * power(2, -(exact_k(d, n) + 70)) END",
+    "CASE WHEN n > 0 THEN signum(CAST(d AS DOUBLE)) * CAST(exact_quotient(exact_over(d, n), exact_under(d, n)) "
+    "AS DOUBLE) * power(2, -(exact_k(d, n) + 70)) END",
 ]
 
 
@@ -96,7 +99,7 @@ def exact_mean(total, count) -> Column:
     """``total / count`` for a sum of ``exact`` values, rounded once to double.
 
     The quotient is taken as an integer with 60 to 63 significant bits
-    (``floor(|total| * 2^k / count)`` for a suitable k), converted to double
+    (``|total| * 2^k / count`` for a suitable k), converted to double
     once and scaled back by a power of two, so even means that nearly cancel
     to zero keep full precision.
     """
@@ -108,8 +111,11 @@ def exact_mean(total, count) -> Column:
     up_lo = F.call_function("shiftleft", one, F.least(F.greatest(k, F.lit(0)), F.lit(62)))
     up_hi = F.call_function("shiftleft", one, F.greatest(k - 62, F.lit(0)))
     down = F.call_function("shiftleft", one, F.greatest(-k, F.lit(0)))
-    scaled = a * up_lo.cast("decimal(20,0)") * up_hi.cast("decimal(20,0)")
-    q = F.floor(scaled / (count.cast("decimal(20,0)") * down.cast("decimal(20,0)"))).cast("bigint")
+    scaled = (a * up_lo.cast("decimal(20,0)") * up_hi.cast("decimal(20,0)")).cast(EXACT_INT)
+    divisor = (count.cast("decimal(20,0)") * down.cast("decimal(20,0)")).cast(EXACT_INT)
+    rest = scaled % divisor
+    # A remainder sets the lowest bit, so that the conversion to double rounds the true quotient.
+    q = ((scaled - rest) / divisor).cast("bigint").bitwiseOR(F.when(rest == 0, 0).otherwise(1).cast("bigint"))
     value = F.signum(total.cast("double")) * q.cast("double") * F.pow(F.lit(2.0), -(k + SCALE_BITS))
     return F.when(count > 0, value)
 

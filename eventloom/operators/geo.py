@@ -76,8 +76,7 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
 def rides_near_points(rides: DataFrame, points: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Pairs of ride events and named points closer than ``radius_km``.
 
-    START events are placed at their start, END events at their end.  The
-    points table is a fixed, small list of places and is broadcast.
+    START events are placed at their start, END events at their end.
     """
     # The distance is at least DEG_LEN * |dlat|, so a pair can only qualify when
     # the latitudes differ by less than radius / DEG_LEN degrees.  Rides and
@@ -97,7 +96,7 @@ def rides_near_points(rides: DataFrame, points: DataFrame, radius_km: float = 1.
     pts = (points.select("point_id", F.col("lon").alias("p_lon"), F.col("lat").alias("p_lat"))
            .withColumn("band", F.explode(F.array(*[band_of("p_lat") + i for i in (-1, 0, 1)]))))
     d = geo.euclidean_distance("p_lon", "p_lat", "r_lon", "r_lat")
-    return (pos.join(F.broadcast(pts), "band").withColumn("distance", d)
+    return (pos.join(pts, "band").withColumn("distance", d)
             .where(~F.isnan("distance") & (F.col("distance") < F.lit(radius_km)))
             .select("ride_id", "is_start", "point_id", "distance"))
 

@@ -78,9 +78,3 @@ def running_word_count(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFram
     tokens = (lines.select("line_id", F.posexplode(word_tokens("line")).alias("pos", "word"))
               .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
     return _running_token_counts(tokens, chunk_lines)
-
-
-def word_count_text(counts: DataFrame) -> DataFrame:
-    """Render running counts as ``(word,count)`` text lines."""
-    return counts.select(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"),
-                                  F.lit(")")).alias("value"))

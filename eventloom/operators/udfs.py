@@ -75,18 +75,13 @@ HASH_SQL = """CAST(pmod(pmod(aggregate(
     + 2147483648, 4294967296) - 2147483648 AS INT)"""
 
 
-def with_scaled_hash(readings: DataFrame, factor: int = 23) -> DataFrame:
-    """Table-API form: (seq, id, timestamp, hash) with the native expression."""
-    return readings.select("seq", "id", "timestamp", scaled_hash("id", factor).alias("hash"))
-
-
 # --- table function: split an id into pieces -------------------------------
 
 def split_pieces(readings: DataFrame, sep: str = "_") -> DataFrame:
     """Native lateral split: one row per piece of ``id`` split on ``sep``,
     trailing empty pieces dropped, with the piece's length in UTF-16 units."""
     pattern = "\\Q" + sep + "\\E"
-    trimmed = F.regexp_replace("id", f"({pattern})+$", "")
+    trimmed = F.regexp_replace("id", f"({pattern})+\\z", "")
     pieces = F.when(trimmed == "", F.when(F.col("id") == "", F.array(F.lit(""))).otherwise(
         F.array().cast("array<string>"))).otherwise(F.split(trimmed, pattern, -1))
     return (readings.select("seq", "id", F.posexplode(pieces).alias("pos", "word"))

@@ -2,8 +2,8 @@
 
 Each job replays its stored input as a stream of arrival-ordered slices
 (:mod:`eventloom.sources.replay`), runs the streaming query with a
-checkpoint, is stopped after the first half of the slices and resumed from
-its checkpoint for the rest, and returns what its sink holds at the end.
+checkpoint, is stopped after every slice and resumed from its checkpoint for
+the next, and returns what its sink holds at the end.
 Work folders are created under the session's ``spark.checkpoint.dir``.
 """
 
@@ -25,34 +25,31 @@ from eventloom.sources.tables import SCHEMAS, read_table
 from eventloom.streaming import stateful
 from eventloom.streaming.runner import run_available
 
-SLICES = 4
-SLICES_PER_BATCH = 2
+ROWS_PER_SLICE = 1_000_000
 
 
 class Replay:
-    """A table staged as ordered slices into a landing folder, fed in two runs."""
+    """A table staged as ordered slices into a landing folder, with a run of the stream after each."""
 
-    def __init__(self, spark: SparkSession, df: DataFrame, folder: str, order, schema, slices: int = SLICES):
+    def __init__(self, spark: SparkSession, df: DataFrame, folder: str, order, schema,
+                 rows_per_slice: int | None = None):
         self.spark, self.df, self.folder, self.schema = spark, df, folder, schema
         self.order = F.col(order) if isinstance(order, str) else order
-        self.slices = slices
-        self.width, self.origin = replay.slice_bounds(df, self.order, slices)
+        self.width, self.origin, self.slices = replay.slice_bounds(df, self.order, rows_per_slice or ROWS_PER_SLICE)
 
     def stage(self, first: int, last: int) -> None:
         replay.stage_slices(self.df, self.folder, self.order, self.width, self.origin, first, last)
 
-    def stream(self, per_batch: int = SLICES_PER_BATCH) -> DataFrame:
-        return replay.read_slices(self.spark, self.folder, self.schema, per_batch)
+    def stream(self) -> DataFrame:
+        return replay.read_slices(self.spark, self.folder, self.schema)
 
-    def run_in_two_parts(self, start_query, end_marker: dict | None = None, time_col: str | None = None):
-        """Stage the first half, run; stage the rest (and an end marker), resume."""
-        half = self.slices // 2
-        self.stage(0, half - 1)
-        start_query()
-        self.stage(half, self.slices - 1)
-        if end_marker is not None:
-            replay.stage_end_marker(self.spark, self.folder, self.schema, time_col, end_marker)
-        start_query()
+    def run_by_slice(self, start_query, end_marker: dict | None = None, time_col: str | None = None):
+        """Stage a slice and run over it, again and again; an end marker comes with the last."""
+        for k in range(self.slices):
+            self.stage(k, k)
+            if k == self.slices - 1 and end_marker is not None:
+                replay.stage_end_marker(self.spark, self.folder, self.schema, time_col, end_marker)
+            start_query()
 
 
 def _readings_replay(spark, base_dir, work) -> Replay:
@@ -72,7 +69,7 @@ def event_replay(spark: SparkSession, base_dir: str) -> DataFrame:
         s = windows.event_time(rp.stream())
         run_available(s.writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", ckpt).outputMode("append"))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return spark.read.parquet(out).select("seq", "id", "timestamp", "temperature", "event_time")
 
 
@@ -100,7 +97,7 @@ def sensor_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     def start():
         run_available(rp.stream().writeStream.foreachBatch(ingest_topic_batch(out))
                       .option("checkpointLocation", ckpt))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return (spark.read.parquet(out).where(F.col("status") == "valid")
             .select("msg_offset", "id", "timestamp", "temperature"))
 
@@ -144,7 +141,7 @@ def checkpoint_resume(spark: SparkSession, base_dir: str) -> DataFrame:
                .withColumn("order", F.lit(0)))
         run_available(agg.writeStream.outputMode("update").foreachBatch(store.write_batch)
                       .option("checkpointLocation", ckpt))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return store.read_latest(spark, "id", "order").select("id", "readings", "min_temperature")
 
 
@@ -163,7 +160,7 @@ def sensor_topic_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
         run_available(parsing.quarantined_lines(parsed).writeStream.format("parquet")
                       .option("path", quarantine_out)
                       .option("checkpointLocation", os.path.join(work, "ckpt_quarantine")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return spark.read.parquet(alerts_out).select("msg_offset", "id", "previous", "current")
 
 
@@ -186,7 +183,7 @@ def streaming_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
                   .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
         run_available(stateful.running_counts(tokens).writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return spark.read.parquet(out).select("line_id", "position", "word", "count")
 
 
@@ -207,7 +204,7 @@ def running_word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
                   .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
         run_available(stateful.running_counts(tokens).writeStream.foreachBatch(write)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return spark.read.parquet(rows_out).select("line_id", "position", "word", "count")
 
 
@@ -229,7 +226,7 @@ def stream_hourly_top_driver(spark: SparkSession, base_dir: str, delay: str = "1
         top = windows.top_driver_per_hour(windows.hourly_tip_totals(s, delay=delay))
         run_available(top.writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
-    rp.run_in_two_parts(start, end_marker={"driver_id": -1, "ride_id": -1}, time_col="start_time")
+    rp.run_by_slice(start, end_marker={"driver_id": -1, "ride_id": -1}, time_col="start_time")
     return spark.read.parquet(out).select("window_start", "window_end", "driver_id", "tips")
 
 
@@ -252,13 +249,14 @@ def stream_rides_fares_enrichment(spark: SparkSession, base_dir: str, delay: str
         run_available(joined.select("ride_id", *RIDE_FIELDS, *FARE_FIELDS).writeStream.format("parquet")
                       .option("path", out).option("checkpointLocation", os.path.join(work, "checkpoint"))
                       .outputMode("append"))
-    half = SLICES // 2
-    rides.stage(0, half - 1)
-    fares.stage(0, half - 1)
-    start()
-    rides.stage(half, SLICES - 1)
-    fares.stage(half, SLICES - 1)
-    start()
+    # Both streams advance together, slice by slice of the same stretch of time.
+    times = rides.df.select(rides.order.alias("t")).unionByName(fares.df.select(fares.order.alias("t")))
+    width, origin, slices = replay.slice_bounds(times, "t", ROWS_PER_SLICE)
+    rides.width, rides.origin, fares.width, fares.origin = width, origin, width, origin
+    for k in range(slices):
+        rides.stage(k, k)
+        fares.stage(k, k)
+        start()
     return spark.read.parquet(out)
 
 
@@ -283,14 +281,13 @@ def stream_long_ride_alerts(spark: SparkSession, base_dir: str, delay: str = "10
         run_available(alerts.writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
     marker = {"ride_id": -1, "is_start": True, "taxi_id": -1, "driver_id": -1}
-    half = SLICES // 2
-    rp.stage(0, half - 1)
-    start()
-    rp.stage(half, SLICES - 1)
-    replay.stage_end_marker(spark, rp.folder, rp.schema, "start_time", marker)
-    replay.stage_end_marker(spark, rp.folder, rp.schema, "end_time", {**marker, "is_start": False, "ride_id": -2})
-    start()
-    return spark.read.parquet(out).where(F.col("ride_id") >= 0)
+    for k in range(rp.slices):
+        rp.stage(k, k)
+        if k == rp.slices - 1:
+            replay.stage_end_marker(spark, rp.folder, rp.schema, "start_time", marker)
+            replay.stage_end_marker(spark, rp.folder, rp.schema, "end_time", {**marker, "is_start": False, "ride_id": -2})
+        start()
+    return spark.read.parquet(out)
 
 
 # --- sinks fed by streams ---------------------------------------------------------
@@ -303,8 +300,8 @@ def rolling_file_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def start():
         lines = rp.stream().select(reading_record("id", "timestamp", "temperature").alias("value"))
-        run_available(files.rolling_text_writer(lines, out, os.path.join(work, "checkpoint"), 5000))
-    rp.run_in_two_parts(start)
+        run_available(files.rolling_text_writer(lines, out, os.path.join(work, "checkpoint")))
+    rp.run_by_slice(start)
     return spark.read.text(out)
 
 
@@ -315,7 +312,7 @@ def _foreach_batch_job(spark, base_dir, name, sink) -> str:
     def start():
         run_available(rp.stream().writeStream.foreachBatch(sink)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return work
 
 
@@ -337,7 +334,7 @@ def latest_temp_jdbc_upsert(spark: SparkSession, base_dir: str, url: str | None
     def start():
         run_available(rp.stream().writeStream.foreachBatch(upsert)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return sink.read(spark).select(F.col("id").cast("string").alias("id"), F.col("temp").cast("double"))
 
 
@@ -349,7 +346,7 @@ def _hash_job(spark, base_dir, name, field, value) -> DataFrame:
     def start():
         run_available(rp.stream().writeStream.foreachBatch(sink)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return sink.read(spark)
 
 
@@ -375,7 +372,7 @@ def reading_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     def start():
         run_available(rp.stream().writeStream.foreachBatch(sink)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     docs = store.read_all(spark)
     parsed = F.from_json("doc", "id string, temperature string, ts string")
     return docs.select("seq", parsed.alias("d")).select("seq", "d.id", "d.temperature", "d.ts")
@@ -392,7 +389,7 @@ def sensor_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         counts = rp.stream().groupBy("id").agg(F.count(F.lit(1)).alias("count"))
         run_available(counts.writeStream.outputMode("update").foreachBatch(sink)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return sink.read(spark).select("id", "count", "doc")
 
 

@@ -1,12 +1,11 @@
 """Replay a stored table as a stream, in arrival order and in slices.
 
 The table is cut into consecutive slices of an order column (arrival
-sequence, message offset or event time).  Each slice is appended to a
-landing folder as one Parquet file, in slice order, so the file stream
-source (which takes files in modification-time order) sees them in arrival
-order.  A stream over the folder with ``maxFilesPerTrigger = k`` then feeds
-at most ``k`` slices per micro-batch; its checkpoint records which files were
-consumed, so a stopped replay resumes after the last finished slice.
+sequence, message offset or event time), each of about a given number of rows.
+A slice is appended to a landing folder by as many tasks as read it, and the
+stream then runs over what is new there: every micro-batch is one slice,
+whatever its number of files.  The stream's checkpoint records which files were
+consumed, so each run resumes after the slice before.
 
 An end-of-input marker (one row far in the event-time future) can be staged
 after the last slice, to let event-time operators close their last windows.
@@ -21,25 +20,26 @@ from pyspark.sql import functions as F
 END_OF_INPUT = "2200-01-01 00:00:00"
 
 
-def slice_bounds(df: DataFrame, order_col: Column | str, slices: int) -> tuple[int, int]:
-    """Slice width and first slice number cutting ``order_col`` into ``slices`` ranges."""
+def slice_bounds(df: DataFrame, order_col: Column | str, rows_per_slice: int) -> tuple[int, int, int]:
+    """Slice width, start and number of slices (two at least) of about ``rows_per_slice`` rows."""
     order = F.col(order_col) if isinstance(order_col, str) else order_col
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = int(row["lo"]), int(row["hi"])
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+                 F.count(order).alias("n")).first()
+    lo, hi = int(row["lo"] or 0), int(row["hi"] or 0)
+    slices = max(2, -(-row["n"] // rows_per_slice))
     width = max(1, -(-(hi - lo + 1) // slices))
-    return width, lo
+    return width, lo, slices
 
 
 def stage_slices(df: DataFrame, folder: str, order: Column, width: int, origin: int,
                  first: int, last: int) -> None:
-    """Append slices ``first..last`` (inclusive) of ``df`` to ``folder``, one file each, in order.
+    """Append slices ``first..last`` (inclusive) of ``df`` to ``folder``, in order.
 
     Slice ``k`` holds the rows with ``origin + k * width <= order < origin + (k + 1) * width``.
     """
     for k in range(first, last + 1):
         lo, hi = origin + k * width, origin + (k + 1) * width
-        (df.where((order >= F.lit(lo)) & (order < F.lit(hi)))
-         .coalesce(1).write.mode("append").parquet(folder))
+        df.where((order >= F.lit(lo)) & (order < F.lit(hi))).write.mode("append").parquet(folder)
 
 
 def stage_end_marker(spark: SparkSession, folder: str, schema, time_col: str, fill: dict | None = None) -> None:
@@ -51,7 +51,6 @@ def stage_end_marker(spark: SparkSession, folder: str, schema, time_col: str, fi
     row.coalesce(1).write.mode("append").parquet(folder)
 
 
-def read_slices(spark: SparkSession, folder: str, schema, slices_per_batch: int = 1) -> DataFrame:
-    """Stream over a landing folder of staged slices, at most ``slices_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", slices_per_batch)
-            .parquet(folder))
+def read_slices(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Stream over a landing folder of staged slices; a run takes all that is new in one micro-batch."""
+    return spark.readStream.schema(schema).parquet(folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has
     processed everything present at start, then stop it.
 
@@ -14,9 +14,7 @@ def run_available(writer: DataStreamWriter, timeout_s: float = 600.0) -> Streami
     """
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
     finally:

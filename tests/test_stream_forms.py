@@ -1,8 +1,8 @@
 """Streaming forms of the keyed operators equal their batch forms.
 
 The odd readings (nulls, NaN, repeated deliveries, a hot sensor) are replayed
-in arrival-ordered slices, two slices per micro-batch, with a stop and a
-restart from the checkpoint half-way.
+in arrival-ordered slices, with a stop and a restart from the checkpoint
+after each.
 """
 
 import os
@@ -18,15 +18,16 @@ from eventloom.streaming import stateful
 from eventloom.streaming.runner import run_available
 
 
-def run_stream(spark, readings, build):
+def run_stream(spark, readings, build, rows_per_slice=2000):
     work = tempfile.mkdtemp(prefix="stream-forms-", dir=spark.conf.get("spark.checkpoint.dir"))
-    rp = Replay(spark, readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
+    rp = Replay(spark, readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"],
+                rows_per_slice=rows_per_slice)
     out = os.path.join(work, "out")
 
     def start():
         run_available(build(rp.stream()).writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append"))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     return spark.read.parquet(out)
 
 
@@ -65,15 +66,15 @@ def test_stream_equals_batch(spark, odd_readings, name):
 def run_event_time_stream(spark, readings, build, name):
     """Replay with a stop and restart, then one far-future reading so every timer passes."""
     work = tempfile.mkdtemp(prefix=f"stream-{name}-", dir=spark.conf.get("spark.checkpoint.dir"))
-    rp = Replay(spark, readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
+    rp = Replay(spark, readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], rows_per_slice=2000)
     out = os.path.join(work, "out")
 
     def start():
         run_available(build(rp.stream()).writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append"))
-    rp.stage(0, 2)
+    rp.stage(0, 0)
     start()
-    rp.stage(3, 5)
+    rp.stage(1, rp.slices - 1)
     # end of input: one reading far in the future (made up for the test) lets the watermark pass every row
     end = spark.createDataFrame([(10**12, "~end", 7258118400, None)], SCHEMAS["sensor_readings"])
     end.coalesce(1).write.mode("append").parquet(rp.folder)
@@ -108,14 +109,14 @@ def test_state_profile_stream_equals_batch(spark, odd_readings):
     from eventloom.operators import state
     from eventloom.sinks.keyed_store import FileStore
     work = tempfile.mkdtemp(prefix="stream-profile-", dir=spark.conf.get("spark.checkpoint.dir"))
-    rp = Replay(spark, odd_readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], slices=6)
+    rp = Replay(spark, odd_readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], rows_per_slice=2000)
     store = FileStore(os.path.join(work, "store"))
 
     def start():
         run_available(stateful.keyed_state_profile(rp.stream()).withColumn("order", F.lit(0))
                       .writeStream.outputMode("update").foreachBatch(store.write_batch)
                       .option("checkpointLocation", os.path.join(work, "ckpt")))
-    rp.run_in_two_parts(start)
+    rp.run_by_slice(start)
     streamed = store.read_latest(spark, "id", "order").drop("order")
     batch = state.keyed_state_profile(odd_readings)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
@@ -133,3 +134,9 @@ def test_session_windows_stream_equals_batch(spark, odd_readings):
                                      "sessions")
     batch = windows.session_windows(odd_readings, 10)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_result_does_not_depend_on_the_number_of_slices(spark, odd_readings):
+    two, many = (rows(run_stream(spark, odd_readings, stateful.changelog, n), running.retract_changelog(odd_readings).columns)
+                 for n in (1_000_000, 300))
+    assert two == many
