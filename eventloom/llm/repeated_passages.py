@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.common import mix, read_corpus, stored, text_slices, window_hashes, word_hashes, work_dir
+from eventloom.llm.common import mix, read_corpus, text_slices, window_hashes, word_hashes
 
 WIDTH, PART = 20, 8
-SKETCH_BITS, SLICES = 28, 64
+SKETCH_BITS, ROWS = 29, 4
 SECOND = 0xC2B2AE3D27D4EB4F
 
 
@@ -58,37 +58,44 @@ def part_hashes(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _cells(parts: np.ndarray, bits: int) -> np.ndarray:
-    """The counters of each part: one in either half of the sketch."""
-    mask = np.uint64((1 << (bits - 1)) - 1)
-    return np.concatenate((parts & mask, (mix(parts) & mask) + mask + np.uint64(1)))
+    """The counters of each part, a row for each of the ``ROWS`` rows of the sketch."""
+    width, cells, value = np.uint64((1 << bits) // ROWS), [], parts
+    for row in range(ROWS):
+        cells.append(value % width + np.uint64(row) * width)
+        value = mix(value)
+    return np.stack(cells)
 
 
 def repeat_sketch(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS) -> np.ndarray:
     """Which counters of the merged sketch reached two, as packed bits (2^bits / 8 bytes).
 
     Tasks send the cells that they touched, in slices of the cell range, and each
-    slice is merged on its own.
+    slice is merged on its own.  Cells are sorted, so two bytes of each are sent
+    with the number of cells in every block of 2^16.
     """
-    slice_bits = bits - SLICES.bit_length() + 1
+    slice_bits = max(16, bits - 6)
+    slices, blocks = 1 << max(0, bits - slice_bits), 1 << (slice_bits - 16)
 
     def touched(batches):
         for batch in batches:
             found = [part_hashes(t.split(), width)[2] for _, texts in text_slices(batch, "text") for t in texts]
             if not found:
                 continue
-            cells = np.sort(_cells(np.concatenate(found), bits))
-            at = np.searchsorted(cells, np.arange(SLICES + 1, dtype=np.uint64) << np.uint64(slice_bits)).tolist()
-            cells = (cells & np.uint64((1 << slice_bits) - 1)).astype(np.uint32)
+            cells = np.sort(_cells(np.concatenate(found), bits).reshape(-1))
+            at = np.searchsorted(cells, np.arange(slices * blocks + 1, dtype=np.uint64) << np.uint64(16))
+            low, counts = cells.astype(np.uint16), np.diff(at).astype(np.uint32).reshape(slices, blocks)
+            edges = at[::blocks].tolist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SLICES), pa.int32()), pa.array([cells[a:b].tobytes() for a, b in zip(at, at[1:])])],
-                names=["slice", "cells"])
+                [pa.array(range(slices), pa.int32()), pa.array([c.tobytes() for c in counts]),
+                 pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])])], names=["slice", "counts", "cells"])
 
     def merge(batches):
         counters = {}
         for batch in batches:
-            for k, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for k, counts, cells in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 once, twice = counters.setdefault(k, np.zeros((2, 1 << slice_bits), bool))
-                cells = np.frombuffer(cells, np.uint32)
+                high = np.repeat(np.arange(blocks) << 16, np.frombuffer(counts, np.uint32))
+                cells = high + np.frombuffer(cells, np.uint16)
                 twice[cells[once[cells]]] = True
                 twice[cells[1:][cells[1:] == cells[:-1]]] = True
                 once[cells] = True
@@ -96,18 +103,20 @@ def repeat_sketch(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS)
             yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()),
                                               "bits": [np.packbits(twice, bitorder="little").tobytes()]})
 
-    sent = docs.select("text").mapInArrow(touched, "slice int, cells binary")
-    out = np.zeros((SLICES, (1 << slice_bits) // 8), np.uint8)
-    for k, merged in sent.repartition(SLICES, "slice").mapInArrow(merge, "slice int, bits binary").toLocalIterator():
+    sent = docs.select("text").mapInArrow(touched, "slice int, counts binary, cells binary")
+    out = np.zeros((slices, (1 << slice_bits) // 8), np.uint8)
+    for k, merged in sent.repartition(slices, "slice").mapInArrow(merge, "slice int, bits binary").toLocalIterator():
         out[k] = np.frombuffer(merged, np.uint8)
     return out.reshape(-1)
 
 
 def repeated_windows(lowest: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
     """Starts of the windows that the sketch shows as repeated."""
-    cells = _cells(lowest, bits)
-    full = (sketch[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return np.flatnonzero(full[: len(lowest)] & full[len(lowest):])
+    left = np.arange(len(lowest))
+    for cells in _cells(lowest, bits):
+        cells = cells[left]
+        left = left[(sketch[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+    return left
 
 
 def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS) -> DataFrame:
@@ -121,21 +130,18 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS
     the largest id.  Rows that repeat an id are the same document: of windows
     that start at the same word in them, none is earlier.
     """
-    folder, spark = work_dir(docs.sparkSession, "repeated_passages"), docs.sparkSession
+    spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), "text")
     sketch = spark.sparkContext.broadcast(repeat_sketch(docs, width, bits))
 
-    def sort_out(batches):
-        for batch in batches:
-            for part, texts in text_slices(batch, "text"):
-                sizes, clean = [], []
-                for text in texts:
-                    words = text.split()
-                    _, lowest, _ = part_hashes(words, width)
-                    sizes.append(len(words))
-                    clean.append(not len(repeated_windows(lowest, sketch.value, bits)))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sizes, pa.int64()),
-                                                  pa.array(clean)], names=["doc_id", "text", "n_words", "clean"])
+    def unsure(repeats: bool):
+        def pick(batches):
+            for batch in batches:
+                for part, texts in text_slices(batch, "text"):
+                    found = [bool(len(repeated_windows(part_hashes(t.split(), width)[1], sketch.value, bits)))
+                             for t in texts]
+                    yield part.filter(pa.array([f == repeats for f in found], pa.bool_()))
+        return docs.mapInArrow(pick, "doc_id long, text string")
 
     def windows(batches):
         for batch in batches:
@@ -144,18 +150,21 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS
                 for doc_id, text in zip(part.column(0).to_pylist(), texts):
                     hashes, lowest, _ = part_hashes(text.split(), width)
                     at = repeated_windows(lowest, sketch.value, bits)
-                    found.append((window_hashes(hashes, width)[at], window_hashes(hashes, width, SECOND)[at],
-                                  np.full(len(at), doc_id), at))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found)],
-                    names=["hash", "hash_2", "doc_id", "start"])
+                    if len(at):
+                        found.append((window_hashes(hashes, width)[at].view(np.int64),
+                                      window_hashes(hashes, width, SECOND)[at].astype(np.uint32).view(np.int32),
+                                      np.full(len(at), doc_id), at.astype(np.int32)))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                     names=["hash", "hash_2", "doc_id", "start"])
 
     def cut(batches):
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
-                removed, kept = [], []
-                for text, firsts in zip(texts, part.column(3)):
+                sizes, removed, kept = [], [], []
+                for text, firsts in zip(texts, part.column(2)):
                     words = text.split()
+                    sizes.append(len(words))
                     _, lowest, _ = part_hashes(words, width)
                     again = np.zeros(len(words) + 1, np.int64)
                     starts = repeated_windows(lowest, sketch.value, bits)
@@ -167,19 +176,17 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS
                     removed.append(len(words) - int(stays.sum()))
                     kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(removed, pa.int64()),
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    rows = stored(docs.mapInArrow(sort_out, "doc_id long, text string, n_words long, clean boolean"), folder, "rows")
-    unsure = rows.where("not clean")
-    found = unsure.select("doc_id", "text").mapInArrow(windows, "hash long, hash_2 long, doc_id long, start long")
+    found = docs.mapInArrow(windows, "hash long, hash_2 int, doc_id long, start int")
     firsts = found.groupBy("hash", "hash_2").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     firsts = firsts.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.start").alias("firsts"))
-    judged = unsure.join(firsts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "n_words", "firsts")
+    judged = unsure(True).join(firsts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "firsts")
     judged = judged.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
-    blanks = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    clean = rows.where("clean").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"),
-                                       F.trim(blanks).alias("text"))
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    clean = unsure(False).select("doc_id", F.size(words).cast("long").alias("n_words"),
+                                 F.lit(0).cast("long").alias("n_removed"), F.array_join(words, " ").alias("text"))
     out = clean.unionByName(judged)
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
 
