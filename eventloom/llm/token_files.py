@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,17 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.common import read_corpus, stored, text_slices, work_dir
 
-LENGTH, BATCH, REMEMBERED = 2048, 256, 400_000
+LENGTH, BATCH, REMEMBERED = 2048, 256, 800_000
 
-#: A text may be cut between any other character and a space: no token reaches across, and
-#: white space is only split differently if other white space stands before the space.
-WORDS, UNCUT = re.compile(r" *[^ ]+| +"), re.compile(r"[^\S ] ")
+#: No token reaches from any other character across a following space or line end.  Texts whose
+#: words stand apart by single ones are cut there; other white space is left to the tokenizer.
+WORDS, PAIRS = re.compile(r" ?[^ \n]+|\n"), ("  ", " \n", "\n ", "\n\n")
+OTHER_BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+
+
+def stands_apart(text: str) -> bool:
+    """Whether all white space is a single space or line end between words."""
+    return not (text[-1:].isspace() or any(p in text for p in PAIRS) or any(c in text for c in OTHER_BLANKS))
 
 
 class Encoder:
@@ -41,22 +48,45 @@ class Encoder:
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.seen: dict[str, bytes] = {}
 
-    def _library(self, texts: list[str]) -> list[bytes]:
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def _texts(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
+    def _new_words(self, words: list[str]) -> None:
+        """Encode words together, a line each, and remember the ids of each line."""
+        size = np.dtype(self.kind).itemsize
+        for start in range(0, len(words), 10_000):
+            part = words[start: start + 10_000]
+            ids = np.array(self.tokenizer.encode("\n".join(part), add_special_tokens=False).ids, self.kind)
+            ends = (np.append(np.flatnonzero(ids == self.line_end[0]), len(ids)) * size).tolist()
+            data, at = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.seen[word] = data[at:end]
+                at = end + size
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [[t] if UNCUT.search(t) else WORDS.findall(t) for t in texts]
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        new = list({w for part in words for w in part} - self.seen.keys())
-        encoded = dict(zip(new, self._library(new)))
-        self.seen.update((w, ids) for w, ids in encoded.items() if len(w) < 100 and "\n" not in w)
-        seen = self.seen
-        return [np.frombuffer(b"".join([seen[w] if w in seen else encoded[w] for w in part]), self.kind)
+        cut = len(self.line_end) == 1
+        words = [WORDS.findall(t) if cut and stands_apart(t) else None for t in texts]
+        new = set()
+        for part in words:
+            new.update(part or ())
+        self._new_words(list(new - self.seen.keys() - {"\n"}))
+        self.seen["\n"] = np.array(self.line_end[:1], self.kind).tobytes()
+        whole = iter(self._texts([t for t, part in zip(texts, words) if part is None]))
+        return [np.frombuffer(next(whole) if part is None else b"".join(map(self.seen.__getitem__, part)), self.kind)
                 for part in words]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return Encoder(definition)
+
+
 class SequenceWriter:
     """Appends ids to an Arrow file of fixed-size lists."""
 
@@ -107,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         ids, sizes = [], []
         for part in batches:
             if encoder is None:
-                encoder = Encoder(shared.value)
+                encoder = worker_encoder(shared.value)
                 store, root = fs.FileSystem.from_uri(folder)
                 store.create_dir(root, recursive=True)
                 name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}"
