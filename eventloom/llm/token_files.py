@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.common import read_corpus, stored, text_slices, work_dir
 
-LENGTH, BATCH, REMEMBERED = 2048, 256, 800_000
+LENGTH, BATCH, REMEMBERED = 2048, 256, 1_200_000
 
 #: No token reaches from any other character across a following space or line end.  Texts whose
 #: words stand apart by single ones are cut there; other white space is left to the tokenizer.
-WORDS, PAIRS = re.compile(r" ?[^ \n]+|\n"), ("  ", " \n", "\n ", "\n\n")
+#: A full stop or comma after a word is a token of its own.
+WORDS = re.compile(r" ?[^\W_]+(?=[.,]?(?:[ \n]|\Z))|[.,](?=[ \n]|\Z)| ?[^ \n]+|\n")
+PAIRS = ("  ", " \n", "\n ", "\n\n")
 OTHER_BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
