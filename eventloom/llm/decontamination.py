@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.common import read_corpus, stored, text_slices, window_hashes, word_hashes, work_dir
 
-WIDTH, BLOCK_WORDS = 13, 2_000_000
+WIDTH, BLOCK_WORDS = 13, 500_000
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 NORMALISE = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32

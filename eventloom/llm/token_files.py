@@ -53,7 +53,7 @@ class Encoder:
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def _texts(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
     def _new_words(self, words: list[str]) -> None:
@@ -61,9 +61,9 @@ class Encoder:
         size = np.dtype(self.kind).itemsize
         for start in range(0, len(words), 10_000):
             part = words[start: start + 10_000]
-            ids = np.array(self.tokenizer.encode("\n".join(part), add_special_tokens=False).ids, self.kind)
+            data, at = self._texts(["\n".join(part)])[0], 0
+            ids = np.frombuffer(data, self.kind)
             ends = (np.append(np.flatnonzero(ids == self.line_end[0]), len(ids)) * size).tolist()
-            data, at = ids.tobytes(), 0
             for word, end in zip(part, ends, strict=True):
                 self.seen[word] = data[at:end]
                 at = end + size
