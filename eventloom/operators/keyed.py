@@ -28,6 +28,9 @@ SEQ_CHUNK = 1 << 20
 # Default chunk width over epoch seconds: one hour of event time.
 TIME_CHUNK_SECONDS = 3600
 
+# Most rows of a key in a chunk of event time (see ``time_chunk``).
+CHUNK_ROWS = 1 << 16
+
 _CHUNK = "_chunk"
 
 
@@ -35,6 +38,26 @@ def seq_chunk(order_col: str, width: int = SEQ_CHUNK) -> Column:
     return F.floor(F.col(order_col) / F.lit(width))
 
 
+def fullest_second(df: DataFrame, keys: Sequence[str], seconds: Column) -> int:
+    """The most rows that one key has in one second (runs a small aggregate)."""
+    counts = df.groupBy(*keys, seconds.alias("_second")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.max("_n")).first()[0] or 1
+
+
+def time_chunk(df: DataFrame, key: str, seconds: str, order: str, rows: int = CHUNK_ROWS) -> Column:
+    """Chunks along (``seconds``, ``order``) with at most ``rows`` rows of a key each.
+
+    The fullest second of any key tells how many seconds fit into a chunk.  If a
+    second alone holds too many rows, seconds are split by ``order``, whole
+    numbers that are unique within a key.
+    """
+    fullest = fullest_second(df, [key], F.col(seconds))
+    if fullest <= rows:
+        return F.floor(F.col(seconds) / F.lit(rows // fullest))
+    return F.when(F.col(seconds).isNotNull(),
+                  F.struct(F.col(seconds).alias("second"), seq_chunk(order, rows).alias("part")))
+
+
 def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 

@@ -64,28 +64,43 @@ def classify_lateness(readings: DataFrame, size_seconds: int = 15, delay_seconds
 
 def allowed_lateness_firings(readings: DataFrame, size_seconds: int = 15, delay_seconds: int = 3,
                              lateness_seconds: int = 60, chunk_width: int = keyed.SEQ_CHUNK) -> DataFrame:
-    """Every firing of the per-id minimum windows with allowed lateness.
+    """Every firing of the per-id minimum windows with allowed lateness (see ``window_firings``)."""
+    return window_firings(classify_lateness(readings, size_seconds, delay_seconds, lateness_seconds, chunk_width),
+                          delay_seconds)
+
+
+def first_to_reach(ends: DataFrame, records: DataFrame, stretch_seconds: int = 86_400) -> DataFrame:
+    """``(w_end, fired_by)``: the first of ``records`` whose watermark reaches each window end.
+
+    ``records`` are the rows ``(seq, wm)`` that raised the watermark, so a later
+    one is also a higher one.  Times are cut into stretches; an end that no
+    record of its stretch reaches is reached by the first of the next ones.
+    """
+    times = ends.select(F.col("w_end").alias("t"), F.lit(None).cast("long").alias("seq")).unionByName(
+        records.select(F.col("wm").alias("t"), "seq")).withColumn("stretch", F.floor(F.col("t") / stretch_seconds))
+    later = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    first = times.groupBy("stretch").agg(F.min("seq").alias("first")).select(
+        "stretch", F.min("first").over(later).alias("next"))
+    from_end = Window.partitionBy("stretch").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, 0)
+    reached = times.withColumn("here", F.min("seq").over(from_end)).where(F.col("seq").isNull())
+    return reached.join(first, "stretch").select(F.col("t").alias("w_end"), F.coalesce("here", "next").alias("fired_by"))
+
+
+def window_firings(classified: DataFrame, delay_seconds: int = 3) -> DataFrame:
+    """Firings of per-id minimum windows, from the rows of ``classify_lateness``.
 
     A window holding on-time rows fires once when the watermark first reaches
     its end (``fired_by`` = the arriving row that moved it there, 0 when only
     the end of input closes it).  Each admitted late row fires its window again
     at once with all rows admitted so far.
     """
-    c = classify_lateness(readings, size_seconds, delay_seconds, lateness_seconds, chunk_width)
-    c = c.withColumn("_t", nan_as_null("temperature"))
+    c = classified.withColumn("_t", nan_as_null("temperature"))
     on_time = (c.where(F.col("lateness") == "on_time")
                .groupBy("id", "w_start", "w_end")
                .agg(F.min("_t").alias("ot_min"), F.max_by("timestamp", "seq").alias("ot_last")))
-    # Rows that raised the running maximum, and the window ends each one passes.
-    records = (c.where(F.col("max_before").isNotNull() & (F.col("timestamp") > F.col("max_before")))
-               .select("seq", "timestamp", "max_before"))
-    lo = F.col("max_before") - delay_seconds          # watermark before the record
-    hi = F.col("timestamp") - delay_seconds           # watermark after it
-    first_end = lo - F.pmod(lo, F.lit(size_seconds)) + size_seconds
-    last_end = hi - F.pmod(hi, F.lit(size_seconds))
-    passes = (records.where(first_end <= last_end)
-              .select(F.col("seq").alias("fired_by"),
-                      F.explode(F.sequence(first_end, last_end, F.lit(size_seconds))).alias("w_end")))
+    records = (c.where(F.col("max_before").isNull() | (F.col("timestamp") > F.col("max_before")))
+               .select("seq", (F.col("timestamp") - delay_seconds).alias("wm")).where("wm is not null"))
+    passes = first_to_reach(on_time.select("w_end").where("w_end is not null").distinct(), records)
     on_time_firings = (on_time.join(passes, "w_end", "left")
                        .select("id", "w_start", "w_end", F.coalesce("fired_by", F.lit(0)).alias("fired_by"),
                                F.col("ot_min").alias("min_temperature"),
@@ -106,8 +121,12 @@ def allowed_lateness_firings(readings: DataFrame, size_seconds: int = 15, delay_
 def late_side_output(readings: DataFrame, size_seconds: int = 15, delay_seconds: int = 3,
                      lateness_seconds: int = 60, chunk_width: int = keyed.SEQ_CHUNK) -> DataFrame:
     """Readings whose window had already expired when they arrived."""
-    c = classify_lateness(readings, size_seconds, delay_seconds, lateness_seconds, chunk_width)
-    return c.where(F.col("lateness") == "dropped").select("seq", "id", "timestamp", "temperature")
+    return dropped_rows(classify_lateness(readings, size_seconds, delay_seconds, lateness_seconds, chunk_width))
+
+
+def dropped_rows(classified: DataFrame) -> DataFrame:
+    """The rows of ``classify_lateness`` that no window takes."""
+    return classified.where(F.col("lateness") == "dropped").select("seq", "id", "timestamp", "temperature")
 
 
 def parse_timed_words(lines: DataFrame) -> DataFrame:

@@ -45,20 +45,20 @@ def top_k_per_key(readings: DataFrame, k: int = 2, key: str = "id", value: str =
 
 
 def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
-                        chunk_seconds: int = keyed.TIME_CHUNK_SECONDS) -> DataFrame:
+                        chunk_rows: int = keyed.CHUNK_ROWS) -> DataFrame:
     """Per id in (timestamp, seq) order: count and exact average temperature over
     the current row and up to ``preceding`` rows before it.
 
-    One window pass over ``(id, hour chunk)`` partitions takes each row's
+    One window pass over ``(id, chunk)`` partitions of bounded size takes each row's
     position and the values of the rows before it inside the chunk; the first
     ``preceding`` rows of a chunk take the missing values from a small table of
     the last rows of the chunks before.
     """
     order = ["timestamp", "seq"]
     # A non-nullable chunk key keeps both uses of `d` identical, so its shuffle is reused.
-    d = (readings.select("id", "seq", "timestamp", "temperature")
-         .withColumn("_chunk", F.coalesce(F.floor(F.col("timestamp") / F.lit(chunk_seconds)), F.lit(0)))
-         .withColumn("_x", exact("temperature")))
+    d = readings.select("id", "seq", "timestamp", "temperature", F.coalesce("timestamp", F.lit(0)).alias("_second"))
+    d = (d.withColumn("_chunk", F.struct(keyed.time_chunk(d, "id", "_second", "seq", chunk_rows)))
+         .withColumn("_x", exact("temperature")).drop("_second"))
     w = Window.partitionBy("id", "_chunk").orderBy(*order)
     d = d.withColumn("_pos", F.row_number().over(w)).withColumn(
         "_n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))

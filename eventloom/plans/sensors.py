@@ -125,6 +125,12 @@ def rising_alert(spark, base_dir):
     return alerts.rising_alerts(_readings(spark, base_dir), 10)
 
 
+def sensor_gap_report(spark, base_dir, limit_seconds: float = 60):
+    """Valid lines that arrive over a minute after their sensor's previous one, to find silent sensors."""
+    parsed = parsing.parse_lines(read_table(spark, base_dir, "sensor_lines"))
+    return alerts.arrival_gaps(parsed.where("p.reason is null").select("msg_offset", "p.id", "arrival_ts"), limit_seconds)
+
+
 # --- windows ----------------------------------------------------------------
 
 def tumbling_min_latest(spark, base_dir):
@@ -172,8 +178,17 @@ def event_time_watermark(spark, base_dir):
 
 
 def allowed_lateness_updates(spark, base_dir):
-    """15 s minimum windows with a 3 s watermark delay and 60 s allowed lateness."""
-    return lateness.allowed_lateness_firings(_readings(spark, base_dir), 15, 3, 60)
+    """15 s minimum windows with a 3 s watermark delay and 60 s allowed lateness.
+
+    Readings are tagged once; those that come too late for their window go to the
+    job's late output, ``late`` beside the tagged rows.
+    """
+    work = new_work_dir(spark, "allowed_lateness_updates")
+    tagged = lateness.classify_lateness(_readings(spark, base_dir), 15, 3, 60)
+    tagged.write.parquet(os.path.join(work, "tagged"))
+    tagged = spark.read.schema(tagged.schema).parquet(os.path.join(work, "tagged"))
+    lateness.dropped_rows(tagged).write.parquet(os.path.join(work, "late"))
+    return lateness.window_firings(tagged, 3)
 
 
 def late_data_side_output(spark, base_dir):

@@ -18,9 +18,11 @@ from eventloom.functions.numbers import nan_as_null
 from eventloom.functions.text import double_text, reading_record, space_tokens, word_tokens
 from eventloom.operators import parsing, windows
 from eventloom.operators.joins import FARE_FIELDS, RIDE_FIELDS
+from eventloom.plans import taxi
 from eventloom.session import new_work_dir
 from eventloom.sinks import files, jdbc, keyed_store, topics
 from eventloom.sources import replay
+from eventloom.sources.replay import TableStream
 from eventloom.sources.tables import SCHEMAS, read_table
 from eventloom.streaming import stateful
 from eventloom.streaming.runner import run_available
@@ -43,12 +45,10 @@ class Replay:
     def stream(self) -> DataFrame:
         return replay.read_slices(self.spark, self.folder, self.schema)
 
-    def run_by_slice(self, start_query, end_marker: dict | None = None, time_col: str | None = None):
-        """Stage a slice and run over it, again and again; an end marker comes with the last."""
+    def run_by_slice(self, start_query):
+        """Stage a slice and run over it, again and again."""
         for k in range(self.slices):
             self.stage(k, k)
-            if k == self.slices - 1 and end_marker is not None:
-                replay.stage_end_marker(self.spark, self.folder, self.schema, time_col, end_marker)
             start_query()
 
 
@@ -210,84 +210,39 @@ def running_word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- taxi jobs on streams --------------------------------------------------------
 
-def _ride_event_time():
-    return F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+def stream_hourly_top_driver(spark: SparkSession, base_dir: str, files_per_batch: int = 16) -> DataFrame:
+    """Hourly top-tipped driver over the fares stream in several micro-batches, with a stop before its end.
 
+    Each hour is delivered once.  Fares may arrive in any order.
+    """
+    return taxi.hourly_top_driver(spark, base_dir, files_per_batch)
 
-def stream_hourly_top_driver(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
-    """Hourly top-tipped driver over the fares stream, each hour emitted once in append mode."""
-    work = new_work_dir(spark, "stream_hourly_top_driver")
-    fares = read_table(spark, base_dir, "taxi_fares")
-    rp = Replay(spark, fares, os.path.join(work, "source"), F.unix_seconds("start_time"), SCHEMAS["taxi_fares"])
-    out = os.path.join(work, "out")
-
-    def start():
-        s = rp.stream().select("driver_id", "start_time", "tip")
-        top = windows.top_driver_per_hour(windows.hourly_tip_totals(s, delay=delay))
-        run_available(top.writeStream.format("parquet").option("path", out)
-                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
-    rp.run_by_slice(start, end_marker={"driver_id": -1, "ride_id": -1}, time_col="start_time")
-    return spark.read.parquet(out).select("window_start", "window_end", "driver_id", "tips")
 
+def stream_rides_fares_enrichment(spark: SparkSession, base_dir: str, files_per_batch: int = 16) -> DataFrame:
+    """Streaming join of START rides with fares on ride_id; state is dropped as event time passes.
 
-def stream_rides_fares_enrichment(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
-    """Streaming join of START rides with fares on ride_id; state is dropped as event time passes."""
+    A ride and its fare have the same start time.
+    """
     work = new_work_dir(spark, "stream_rides_fares_enrichment")
-    rides = Replay(spark, read_table(spark, base_dir, "taxi_rides"), os.path.join(work, "rides"),
-                   F.unix_seconds(_ride_event_time()), SCHEMAS["taxi_rides"])
-    fares = Replay(spark, read_table(spark, base_dir, "taxi_fares"), os.path.join(work, "fares"),
-                   F.unix_seconds("start_time"), SCHEMAS["taxi_fares"])
+    rides, fares = (TableStream(spark, base_dir, name, F.col("start_time"), os.path.join(work, name), files_per_batch)
+                    for name in ("taxi_rides", "taxi_fares"))
     out = os.path.join(work, "out")
 
     def start():
-        r = (rides.stream().where(F.col("is_start")).withWatermark("start_time", delay).dropDuplicates()
+        r = (rides.read().where(F.col("is_start")).withWatermark("start_time", rides.delay).dropDuplicates()
              .select("ride_id", *RIDE_FIELDS))
-        f = (fares.stream().withWatermark("start_time", delay).dropDuplicates()
-             .select(F.col("ride_id").alias("f_ride"), F.col("start_time").alias("f_time"), *FARE_FIELDS))
-        joined = r.join(f, (r.ride_id == f.f_ride) & (f.f_time >= r.start_time - F.expr("INTERVAL 1 HOUR"))
-                        & (f.f_time <= r.start_time + F.expr("INTERVAL 1 HOUR")))
-        run_available(joined.select("ride_id", *RIDE_FIELDS, *FARE_FIELDS).writeStream.format("parquet")
-                      .option("path", out).option("checkpointLocation", os.path.join(work, "checkpoint"))
-                      .outputMode("append"))
-    # Both streams advance together, slice by slice of the same stretch of time.
-    times = rides.df.select(rides.order.alias("t")).unionByName(fares.df.select(fares.order.alias("t")))
-    width, origin, slices = replay.slice_bounds(times, "t", ROWS_PER_SLICE)
-    rides.width, rides.origin, fares.width, fares.origin = width, origin, width, origin
-    for k in range(slices):
-        rides.stage(k, k)
-        fares.stage(k, k)
-        start()
+        f = (fares.read().withWatermark("start_time", fares.delay).dropDuplicates()
+             .select("ride_id", "start_time", *FARE_FIELDS))
+        run_available(r.join(f, ["ride_id", "start_time"]).select("ride_id", *RIDE_FIELDS, *FARE_FIELDS)
+                      .writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+    start()
     return spark.read.parquet(out)
 
 
-def stream_long_ride_alerts(spark: SparkSession, base_dir: str, delay: str = "10 minutes") -> DataFrame:
-    """Streaming long-ride alerts: a START whose END has not come within two hours of event time."""
-    work = new_work_dir(spark, "stream_long_ride_alerts")
-    rp = Replay(spark, read_table(spark, base_dir, "taxi_rides"), os.path.join(work, "source"),
-                F.unix_seconds(_ride_event_time()), SCHEMAS["taxi_rides"])
-    out = os.path.join(work, "out")
-
-    def start():
-        s = rp.stream()
-        starts = (s.where(F.col("is_start")).select("ride_id", "taxi_id", "driver_id", "start_time")
-                  .withWatermark("start_time", delay).dropDuplicates(["ride_id", "start_time"]))
-        ends = (s.where(~F.col("is_start")).select(F.col("ride_id").alias("e_ride"), "end_time")
-                .withWatermark("end_time", delay))
-        cond = ((starts.ride_id == ends.e_ride) & (ends.end_time >= starts.start_time)
-                & (ends.end_time <= starts.start_time + F.expr("INTERVAL 2 HOURS")))
-        alerts = (starts.join(ends, cond, "leftOuter").where(F.col("e_ride").isNull())
-                  .select("ride_id", "taxi_id", "driver_id", "start_time",
-                          (F.col("start_time") + F.expr("INTERVAL 2 HOURS")).alias("alert_time")))
-        run_available(alerts.writeStream.format("parquet").option("path", out)
-                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
-    marker = {"ride_id": -1, "is_start": True, "taxi_id": -1, "driver_id": -1}
-    for k in range(rp.slices):
-        rp.stage(k, k)
-        if k == rp.slices - 1:
-            replay.stage_end_marker(spark, rp.folder, rp.schema, "start_time", marker)
-            replay.stage_end_marker(spark, rp.folder, rp.schema, "end_time", {**marker, "is_start": False, "ride_id": -2})
-        start()
-    return spark.read.parquet(out)
+def stream_long_ride_alerts(spark: SparkSession, base_dir: str, files_per_batch: int = 16) -> DataFrame:
+    """Long-ride alerts over the rides stream in several micro-batches, with a stop before its end."""
+    return taxi.long_ride_alerts(spark, base_dir, files_per_batch)
 
 
 # --- sinks fed by streams ---------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +12,42 @@ from eventloom.functions.numbers import EXACT_INT, exact, exact_avg, from_exact
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.session import new_work_dir
+from eventloom.sources.replay import TableStream
 from eventloom.sources.tables import SCHEMAS, read_stream_table, read_table
 from eventloom.streaming.runner import run_available
 
 
-# Watermark delay of the fares' event time (start_time); the same query runs on
-# the stored table and on the fares stream (plans.streams.stream_hourly_top_driver).
-FARE_DELAY = "10 minutes"
+def _delivered(rows: DataFrame, work: str) -> None:
+    """Append the rows of a stream to the job's output, from where its last run stopped."""
+    run_available(rows.writeStream.format("parquet").option("path", os.path.join(work, "out"))
+                  .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+
+
+def _hourly_job(spark: SparkSession, base_dir: str, name: str, finish: Callable[[DataFrame], DataFrame],
+                files_per_batch: int | None = None) -> DataFrame:
+    """Hourly tip totals of the fares stream, finished by ``finish``; each hour is delivered once."""
+    work = new_work_dir(spark, name)
+    fares = TableStream(spark, base_dir, "taxi_fares", F.col("start_time"), os.path.join(work, "end"), files_per_batch)
+
+    def start():
+        totals = windows.hourly_tip_totals(fares.read().select("driver_id", "start_time", "tip"), delay=fares.delay)
+        _delivered(finish(totals), work)
+    fares.run(start, {"start_time": {"driver_id": -1}})
+    return spark.read.parquet(os.path.join(work, "out"))
 
 
 def hourly_tips(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total tips per driver per hour of ride start time."""
-    fares = read_table(spark, base_dir, "taxi_fares").select("driver_id", "start_time", "tip")
-    return windows.flatten_tip_totals(windows.hourly_tip_totals(fares, delay=FARE_DELAY))
+    """Total tips per driver per hour of ride start time, over the fares stream."""
+    return _hourly_job(spark, base_dir, "hourly_tips", windows.flatten_tip_totals)
 
 
-def hourly_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_top_driver(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """For each hour, the driver who earned the most tips (ties to the smallest id).
 
-    The flagship job: per-driver hourly sums, then one winner per hour.
+    The flagship job: per-driver hourly sums over the fares stream, then one
+    winner per hour.  Fares may arrive in any order.
     """
-    fares = read_table(spark, base_dir, "taxi_fares").select("driver_id", "start_time", "tip")
-    return windows.top_driver_per_hour(windows.hourly_tip_totals(fares, delay=FARE_DELAY))
+    return _hourly_job(spark, base_dir, "hourly_top_driver", windows.top_driver_per_hour, files_per_batch)
 
 
 def _rides(spark, base_dir):
@@ -44,13 +59,29 @@ def _fares(spark, base_dir):
 
 
 def rides_fares_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct START row paired with each distinct fare of its ride."""
-    return joins.enrich_rides_with_fares(_rides(spark, base_dir), _fares(spark, base_dir))
+    """Each distinct START row paired with each distinct fare of its ride, over both streams.
+
+    Pairs are found however far apart a ride and its fare are; the job
+    ``stream_rides_fares_enrichment`` relies on their common start time to drop
+    waiting rows.
+    """
+    work = new_work_dir(spark, "rides_fares_enrichment")
+    _delivered(joins.enrich_rides_with_fares(read_stream_table(spark, base_dir, "taxi_rides"),
+                                             read_stream_table(spark, base_dir, "taxi_fares")), work)
+    return spark.read.parquet(os.path.join(work, "out"))
 
 
-def long_ride_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rides without an END event within two hours of their start."""
-    return joins.long_rides(_rides(spark, base_dir), "2 hours")
+def long_ride_alerts(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rides without an END event within two hours of their start, over the rides stream.
+
+    An alert is delivered once, when event time has passed the two hours.
+    """
+    work = new_work_dir(spark, "long_ride_alerts")
+    time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+    rides = TableStream(spark, base_dir, "taxi_rides", time, os.path.join(work, "end"), files_per_batch)
+    rides.run(lambda: _delivered(joins.long_rides_on_stream(rides.read(), "2 hours", rides.delay), work),
+              {"start_time": {"ride_id": -1, "is_start": True}, "end_time": {"ride_id": -2, "is_start": False}})
+    return spark.read.parquet(os.path.join(work, "out"))
 
 
 def ride_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +132,7 @@ def ride_count_per_driver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tips_by_pickup_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides and exact tip totals per pickup grid cell over the enriched pairs."""
-    pairs = geo_ops.start_cells(rides_fares_enrichment(spark, base_dir))
+    pairs = geo_ops.start_cells(joins.enrich_rides_with_fares(_rides(spark, base_dir), _fares(spark, base_dir)))
     return (pairs.groupBy("cell")
             .agg(F.count_distinct("ride_id").alias("rides"),
                  from_exact(F.sum(F.coalesce(exact("tip"), F.lit(0).cast(EXACT_INT)))).alias("tips")))

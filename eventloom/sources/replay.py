@@ -13,13 +13,66 @@ after the last slice, to let event-time operators close their last windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventloom.sources.tables import SCHEMAS, read_stream_table, read_table
+
 # Event time of the end-of-input marker: far beyond any real event.
 END_OF_INPUT = "2200-01-01 00:00:00"
 
 
+def disorder_seconds(table: DataFrame, time: Column) -> int:
+    """How far event time may have run ahead of a row when a stream of the table's files reads it.
+
+    A micro-batch takes whole files, oldest first; files of equal age come in any
+    order.  As a watermark delay this keeps every row, and state no longer than needed.
+    """
+    files = table.select(time.alias("t"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_modification_time").alias("age"))
+    ages = files.groupBy("age").agg(F.min("t").alias("low"), F.max("t").alias("high"),
+                                    F.count_distinct("file").alias("files"))
+    earlier = F.max("high").over(Window.orderBy("age").rowsBetween(Window.unboundedPreceding, -1))
+    ages = ages.withColumn("ahead", F.greatest(earlier, F.when(F.col("files") > 1, F.col("high"))))
+    most = ages.agg(F.max(F.unix_seconds("ahead") - F.unix_seconds("low"))).first()[0]
+    return max(0, most or 0) + 1
+
+
+class TableStream:
+    """A stored table as an event-time stream that ends.
+
+    Its files are read where they lie and in any order, ``files_per_batch`` in a
+    micro-batch (default: all).  ``time`` is the event time that ``delay``, a
+    watermark delay that keeps every row, is measured on.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, name: str, time: Column, folder: str,
+                 files_per_batch: int | None = None):
+        self.spark, self.base_dir, self.name, self.schema = spark, base_dir, name, SCHEMAS[name]
+        self.end, self.files_per_batch = folder, files_per_batch
+        self.delay = f"{disorder_seconds(read_table(spark, base_dir, name), time)} seconds"
+        spark.createDataFrame([], self.schema).write.parquet(folder)
+
+    def read(self) -> DataFrame:
+        rows = read_stream_table(self.spark, self.base_dir, self.name, self.files_per_batch)
+        return rows.unionByName(read_slices(self.spark, self.end, self.schema))
+
+    def run(self, start: Callable[[], object], ends: dict[str, dict]) -> None:
+        """Run the query that ``start`` starts over all rows, and past the end of input.
+
+        ``ends`` has the values of an end-of-input row for each event-time column.
+        It comes with the rows if they are one micro-batch, else in a second run
+        that resumes from the first one's checkpoint.
+        """
+        if self.files_per_batch:
+            start()
+        for column, values in ends.items():
+            stage_end_marker(self.spark, self.end, self.schema, column, values)
+        start()
+
+
 def slice_bounds(df: DataFrame, order_col: Column | str, rows_per_slice: int) -> tuple[int, int, int]:
     """Slice width, start and number of slices (two at least) of about ``rows_per_slice`` rows."""
     order = F.col(order_col) if isinstance(order_col, str) else order_col
