@@ -90,9 +90,19 @@ def from_exact(total) -> Column:
     return col_of(total).cast("double") * F.lit(2.0 ** -SCALE_BITS)
 
 
+def beyond_exact(c) -> Column:
+    """True for values that the scaled integers cannot hold: infinite, very large, or with bits below 2^-70."""
+    size = F.abs(nan_as_null(c))
+    return (size >= 2.0 ** 50) | ((size > 0) & (size < 2.0 ** -18))
+
+
 def exact_sum(c) -> Column:
-    """Exact sum of non-null values, rounded once to double (null if none)."""
-    return from_exact(F.sum(exact(c)))
+    """Exact sum of non-null values, rounded once to double (null if none).
+
+    A group with a value ``beyond_exact`` gets the plain sum of doubles.
+    """
+    held = exact(F.when(~beyond_exact(c), col_of(c)))
+    return F.when(F.max(beyond_exact(c)), F.sum(nan_as_null(c))).otherwise(from_exact(F.sum(held)))
 
 
 def exact_mean(total, count) -> Column:
@@ -121,5 +131,9 @@ def exact_mean(total, count) -> Column:
 
 
 def exact_avg(c) -> Column:
-    """Exact mean of non-null values, rounded once to double (null if none)."""
-    return exact_mean(F.sum(exact(c)), F.count(exact(c)))
+    """Exact mean of non-null values, rounded once to double (null if none).
+
+    A group with a value ``beyond_exact`` gets the plain mean of doubles.
+    """
+    held = exact(F.when(~beyond_exact(c), col_of(c)))
+    return F.when(F.max(beyond_exact(c)), F.avg(nan_as_null(c))).otherwise(exact_mean(F.sum(held), F.count(held)))

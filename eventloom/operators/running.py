@@ -59,7 +59,8 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _running_token_counts(tokens: DataFrame, chunk_lines: int) -> DataFrame:
+def running_token_counts(tokens: DataFrame, chunk_lines: int) -> DataFrame:
+    """Per token ``(line_id, position, word)``, the running count of its word."""
     chunk = F.floor(F.col("line_id") / F.lit(chunk_lines))
     out = keyed.running_aggregates(tokens, "word", ["line_id", "position"], chunk, {"count": ("count", None)})
     return out.select("line_id", "position", "word", "count")
@@ -70,11 +71,11 @@ def running_space_word_count(lines: DataFrame, chunk_lines: int = 1 << 16) -> Da
     tokens = (lines.select("line_id", F.filter(space_tokens("line"), lambda t: t != "").alias("t"))
               .select("line_id", F.posexplode("t").alias("pos", "word"))
               .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
-    return _running_token_counts(tokens, chunk_lines)
+    return running_token_counts(tokens, chunk_lines)
 
 
 def running_word_count(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     """Lower-cased ``\\W+`` tokens with the running count of each word."""
     tokens = (lines.select("line_id", F.posexplode(word_tokens("line")).alias("pos", "word"))
               .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
-    return _running_token_counts(tokens, chunk_lines)
+    return running_token_counts(tokens, chunk_lines)

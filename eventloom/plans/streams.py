@@ -24,7 +24,7 @@ from eventloom.sinks import files, jdbc, keyed_store, topics
 from eventloom.sources import replay
 from eventloom.sources.replay import TableStream
 from eventloom.sources.tables import SCHEMAS, read_table
-from eventloom.streaming import stateful
+from eventloom.streaming import carried
 from eventloom.streaming.runner import run_available
 
 ROWS_PER_SLICE = 1_000_000
@@ -150,18 +150,17 @@ def sensor_topic_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "sensor_topic_jump_alerts")
     lines = read_table(spark, base_dir, "sensor_lines")
     rp = Replay(spark, lines, os.path.join(work, "topic"), "msg_offset", SCHEMAS["sensor_lines"])
-    alerts_out, quarantine_out = os.path.join(work, "alerts"), os.path.join(work, "quarantine")
+    alerts = carried.jump_alerts(os.path.join(work, "alerts"), 10.0)
 
     def start():
         parsed = parsing.parse_lines(rp.stream())
-        alerts = stateful.jump_alerts(parsing.valid_readings(parsed), 10.0)
-        run_available(alerts.writeStream.format("parquet").option("path", alerts_out)
-                      .option("checkpointLocation", os.path.join(work, "ckpt_alerts")).outputMode("append"))
+        run_available(parsing.valid_readings(parsed).writeStream.foreachBatch(alerts)
+                      .option("checkpointLocation", os.path.join(work, "ckpt_alerts")))
         run_available(parsing.quarantined_lines(parsed).writeStream.format("parquet")
-                      .option("path", quarantine_out)
+                      .option("path", os.path.join(work, "quarantine"))
                       .option("checkpointLocation", os.path.join(work, "ckpt_quarantine")))
     rp.run_by_slice(start)
-    return spark.read.parquet(alerts_out).select("msg_offset", "id", "previous", "current")
+    return alerts.read(spark).select("msg_offset", "id", "previous", "current")
 
 
 # --- words on streams ------------------------------------------------------------
@@ -175,37 +174,36 @@ def streaming_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count per exact word, one output per non-empty space-separated token."""
     work = new_work_dir(spark, "streaming_word_count")
     rp = _text_replay(spark, base_dir, work)
-    out = os.path.join(work, "out")
+    counts = carried.running_counts(os.path.join(work, "counts"))
 
     def start():
         tokens = (rp.stream().select("line_id", F.filter(space_tokens("line"), lambda t: t != "").alias("t"))
                   .select("line_id", F.posexplode("t").alias("pos", "word"))
                   .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
-        run_available(stateful.running_counts(tokens).writeStream.format("parquet").option("path", out)
-                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+        run_available(tokens.writeStream.foreachBatch(counts)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
     rp.run_by_slice(start)
-    return spark.read.parquet(out).select("line_id", "position", "word", "count")
+    return counts.read(spark).select("line_id", "position", "word", "count")
 
 
 def running_word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count per lower-cased word, each update also written as a '(word,count)' text line."""
     work = new_work_dir(spark, "running_word_count_text")
     rp = _text_replay(spark, base_dir, work)
-    rows_out, text_out = os.path.join(work, "rows"), os.path.join(work, "text")
+    counts, text_out = carried.running_counts(os.path.join(work, "counts")), os.path.join(work, "text")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(rows_out, f"batch_id={batch_id}"))
-        files.write_text(batch.select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"),
+        files.write_text(counts(batch, batch_id).select(F.concat(F.lit("("), "word", F.lit(","), F.col("count").cast("string"),
                                                F.lit(")")).alias("value")),
                          os.path.join(text_out, f"batch_id={batch_id}"), mode="overwrite")
 
     def start():
         tokens = (rp.stream().select("line_id", F.posexplode(word_tokens("line")).alias("pos", "word"))
                   .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "word"))
-        run_available(stateful.running_counts(tokens).writeStream.foreachBatch(write)
+        run_available(tokens.writeStream.foreachBatch(write)
                       .option("checkpointLocation", os.path.join(work, "checkpoint")))
     rp.run_by_slice(start)
-    return spark.read.parquet(rows_out).select("line_id", "position", "word", "count")
+    return counts.read(spark).select("line_id", "position", "word", "count")
 
 
 # --- taxi jobs on streams --------------------------------------------------------

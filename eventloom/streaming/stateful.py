@@ -26,57 +26,6 @@ def _gather(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def running_counts(tokens: DataFrame, key: str = "word",
-                   order: tuple[str, ...] = ("line_id", "position"), buckets: int = 64) -> DataFrame:
-    """Per token row, the number of rows of its key so far.
-
-    State is kept per hash bucket of keys (a key -> count map), so that one
-    Python call folds many keys of a micro-batch at once with vectorised
-    pandas; a hot key stays in one bucket and is folded in one pass.
-    """
-    order = list(order)
-    dtypes = dict(tokens.dtypes)
-
-    def fold(bucket, pdfs, state):
-        pdf = _gather(pdfs, order)
-        totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        before = pdf[key].map(totals).fillna(0).astype("int64").to_numpy()
-        counts = before + pdf.groupby(key, sort=False).cumcount().to_numpy(dtype="int64") + 1
-        last = pd.Series(counts, index=pdf[key]).groupby(level=0).max()
-        totals.update(last.to_dict())
-        state.update((list(totals.keys()), [int(v) for v in totals.values()]))
-        yield pd.DataFrame({**{c: pdf[c] for c in order}, key: pdf[key], "count": counts})
-
-    schema = ", ".join([f"{c} {dtypes[c]}" for c in order] + [f"{key} string", "count bigint"])
-    bucketed = tokens.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    return bucketed.groupBy("_bucket").applyInPandasWithState(
-        fold, schema, "keys array<string>, counts array<bigint>", "append", GroupStateTimeout.NoTimeout)
-
-
-def jump_alerts(readings: DataFrame, threshold: float = 10.0, key: str = "id",
-                order: str = "msg_offset", from_zero: bool = False) -> DataFrame:
-    """Alerts when a key's temperature moves more than ``threshold`` from its
-    previous usable reading; the first reading of a key only sets the state,
-    or, with ``from_zero``, is compared with 0.0.  Null and NaN readings are skipped."""
-    def fold(k, pdfs, state):
-        pdf = _gather(pdfs, [order])
-        pdf = pdf[pdf["temperature"].notna()].reset_index(drop=True)
-        if pdf.empty:
-            return
-        temps = pdf["temperature"].to_numpy(dtype="float64")
-        prev = np.empty(len(temps))
-        prev[0] = state.get[0] if state.exists else (0.0 if from_zero else np.nan)
-        prev[1:] = temps[:-1]
-        state.update((float(temps[-1]),))
-        hit = ~np.isnan(prev) & (np.abs(temps - prev) > threshold)
-        yield pd.DataFrame({order: pdf[order][hit], key: pdf[key][hit],
-                            "previous": prev[hit], "current": temps[hit]})
-
-    return readings.groupBy(key).applyInPandasWithState(
-        fold, f"{order} bigint, {key} string, previous double, current double", "last double", "append",
-        GroupStateTimeout.NoTimeout)
-
-
 def running_min(readings: DataFrame, hold_first: bool = True) -> DataFrame:
     """Rolling minimum temperature per id, one row per reading in seq order.
 

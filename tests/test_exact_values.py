@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import exact_avg, register_exact_sql
+from eventloom.functions.numbers import exact_avg, exact_sum, register_exact_sql
 from eventloom.functions.text import space_tokens
 
 
@@ -22,6 +22,14 @@ def test_means_round_the_true_quotient_once(spark):
     assert {r.g: r.m for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("values, total, mean", [
+    ([1e-7, 1e-7], 2e-7, 1e-7), ([1e18, 1.0], 1e18, 5e17), ([float("inf"), 1.0], float("inf"), float("inf")),
+    ([1e300, None, 1e300], 2e300, 1e300), ([float("nan"), 2.5], 2.5, 2.5), ([None], None, None), ([0.0, -0.5], -0.5, -0.25)])
+def test_sums_of_any_size(spark, values, total, mean):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert tuple(df.agg(exact_sum("v"), exact_avg("v")).first()) == (total, mean)
+
+
 @pytest.mark.parametrize("line, tokens", [
     ("foo  \r", ["foo", "", "\r"]), ("a b  ", ["a", "b"]), ("  ", []), ("", [""]), (" a\u2028", ["", "a\u2028"]),
     ("x \u2028", ["x", "\u2028"]), ("a\tb c", ["a\tb", "c"])])

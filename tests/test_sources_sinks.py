@@ -3,10 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.sinks import files, keyed_store, topics
+from eventloom.sinks import files, jdbc, keyed_store, topics
 from eventloom.sources import files as file_sources
 from eventloom.sources.collections import from_rows, number_sequence
 
@@ -68,6 +69,20 @@ def test_hash_sink_is_idempotent_and_last_arrival_wins(spark):
     assert sorted(map(tuple, sink.read(spark).collect())) == [("a", "3.0"), ("b", "4.0")]
 
 
+def test_jdbc_upsert_skips_retries_and_commits_as_a_whole(spark):
+    sink = jdbc.JdbcUpsert(f"jdbc:derby:{scratch(spark)}/db;create=true", "sensor_temp", "id", "temp", "seq")
+    sink.create(spark)
+    sink.create(spark)  # the tables exist already
+    b0 = spark.createDataFrame([(1, "a", 1.0), (2, "a", 2.0), (3, "b", 5.0)], "seq long, id string, temp double")
+    b1 = spark.createDataFrame([(4, "a", 3.0), (5, "c", None)], "seq long, id string, temp double")
+    for batch, batch_id in ((b0, 0), (b1, 1), (b1, 1), (b0, 0)):
+        sink(batch, batch_id)
+    assert sorted(map(tuple, sink.read(spark).collect())) == [("a", 3.0), ("b", 5.0)]
+    with pytest.raises(Exception, match="(?i)missing"):
+        sink._execute(spark, ["DELETE FROM sensor_temp", "INSERT INTO missing VALUES (2)"])
+    assert sink.read(spark).count() == 2
+
+
 def test_ingest_writes_typed_rows_and_quarantine(spark):
     from eventloom.plans.ingest import ingest_sensor_lines, read_quarantine
     lines = spark.createDataFrame([(0, "sensor_1,1,2.5"), (1, "id,timestamp,temperature"), (2, "")],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.operators import alerts, running, windows
 from eventloom.plans.streams import Replay
 from eventloom.sources.tables import SCHEMAS, read_table
-from eventloom.streaming import stateful
+from eventloom.streaming import carried, stateful
 from eventloom.streaming.runner import run_available
 
 
@@ -44,10 +44,6 @@ def odd_readings(spark, data_root):
 CASES = {
     "running_min": (lambda s: stateful.running_min(s, True), running.running_min),
     "running_min_latest": (lambda s: stateful.running_min(s, False), running.running_min_latest),
-    "jump_alert": (lambda s: stateful.jump_alerts(s, 10.0, order="seq"),
-                   lambda d: alerts.jump_alerts(d, 10.0)),
-    "jump_alert_from_zero": (lambda s: stateful.jump_alerts(s, 10.0, order="seq", from_zero=True),
-                             lambda d: alerts.jump_alerts(d, 10.0, from_zero=True)),
     "retract_changelog": (stateful.changelog, running.retract_changelog),
     "count_window": (lambda s: stateful.count_windows(s, 2), lambda d: windows.count_windows(d, 2)),
     "sliding_count_window": (lambda s: stateful.sliding_count_windows(s, 5, 2),
@@ -63,6 +59,40 @@ def test_stream_equals_batch(spark, odd_readings, name):
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
 
 
+def run_carried(spark, df, order, schema, sink, build=lambda s: s):
+    """Replay ``df`` in slices through a carried-state sink, repeating the last micro-batch as a retry would."""
+    work = tempfile.mkdtemp(prefix="carried-", dir=spark.conf.get("spark.checkpoint.dir"))
+    held, last = sink(os.path.join(work, "state")), []
+
+    def write(batch, batch_id):
+        held(batch, batch_id)
+        last[:] = [batch_id]
+        held(batch, batch_id)
+    rp = Replay(spark, df, os.path.join(work, "src"), order, schema, rows_per_slice=2000)
+    rp.run_by_slice(lambda: run_available(build(rp.stream()).writeStream.foreachBatch(write)
+                                          .option("checkpointLocation", os.path.join(work, "ckpt"))))
+    assert last[0] >= 2
+    return held.read(spark)
+
+
+@pytest.mark.parametrize("from_zero", [False, True])
+def test_jump_alerts_across_micro_batches(spark, odd_readings, from_zero):
+    streamed = run_carried(spark, odd_readings, "seq", SCHEMAS["sensor_readings"],
+                           lambda folder: carried.jump_alerts(folder, 10.0, "seq", from_zero))
+    batch = alerts.jump_alerts(odd_readings, 10.0, from_zero)
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
+def test_word_counts_across_micro_batches(spark):
+    tokens = spark.range(6000).select(F.col("id").alias("line_id"), F.lit(1).alias("position"),
+                                      F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 7).cast("string")).alias("word"))
+    streamed = run_carried(spark, tokens, "line_id", tokens.schema,
+                           lambda folder: carried.running_counts(folder, chunk_lines=500))
+    batch = running.running_token_counts(tokens, 1 << 16)
+    assert streamed.count() == 6000
+    assert rows(streamed, batch.columns) == rows(batch, batch.columns)
+
+
 def run_event_time_stream(spark, readings, build, name):
     """Replay with a stop and restart, then one far-future reading so every timer passes."""
     work = tempfile.mkdtemp(prefix=f"stream-{name}-", dir=spark.conf.get("spark.checkpoint.dir"))
