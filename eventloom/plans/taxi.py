@@ -140,12 +140,8 @@ def tips_by_pickup_cell(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def long_rides_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-ride alerts per pickup grid cell."""
-    rides = _rides(spark, base_dir)
-    alerts = joins.long_rides(rides, "2 hours").select("ride_id")
-    starts = (rides.where(F.col("is_start")).select("ride_id", "start_lon", "start_lat")
-              .dropDuplicates(["ride_id"]))
-    placed = geo_ops.start_cells(starts.join(alerts, "ride_id", "left_semi"))
-    return placed.groupBy("cell").agg(F.count(F.lit(1)).alias("alerts"))
+    alerts = joins.long_rides(_rides(spark, base_dir), "2 hours", keep=("start_lon", "start_lat"))
+    return geo_ops.start_cells(alerts).groupBy("cell").agg(F.count(F.lit(1)).alias("alerts"))
 
 
 def rides_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
