@@ -1,15 +1,16 @@
 """Scores of documents under a log-bilinear language model trained on the corpus.
 
-Frequent words are classes of their own, and all other words share one class.
-The model predicts a token's class from the last two frequent words before it: a
-linear map of their vectors is matched with each class's vector.  Within the
-shared class a word's probability follows its count, so every word, seen or not,
-has a probability, and they sum to one.
+Every word that occurs at least ``MIN_COUNT`` times in the training texts has its
+own vectors, so the vocabulary grows with the corpus; only rarer words share one.
+The model predicts a token from the two before it: a linear map of their vectors
+is matched first with the vector of each class of words, then with the vector of
+each word of the class.  Classes hold words of like frequency.  Both steps are
+normalised in full.  Among the rare words a word's probability follows its count,
+so every word, seen or not, has a probability, and they sum to one.
 
 Training is by noise-contrastive estimation, in numpy and in parallel: in every
-round each task trains a copy of the model on its own documents, and the copies
-are averaged.  Scoring normalises over all classes, once per distinct context in
-a batch, with one matrix product.
+round each task trains a copy of the model on its own documents, and the vectors
+are averaged by how often a task has met their words.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from xxhash import xxh3_64_intdigest
 
 from eventloom.llm.common import read_corpus, stored, text_slices, word_hashes, work_dir
 
-CLASSES, HEAD, SIZE, NOISE, ROUNDS, BATCH = 512, 1 << 16, 24, 64, 3, 4096
+MIN_COUNT, SIZE, NOISE, ROUNDS, BATCH, RATE = 20, 24, 64, 3, 1 << 14, 0.05
+
+#: Rows of the model that are averaged together, and scores held at once.
+PIECE, CELLS = 1 << 14, 1 << 20
 
 #: The end of a text; no word is empty.
 END = xxh3_64_intdigest(b"")
@@ -50,107 +54,169 @@ def token_statistics(docs: DataFrame) -> DataFrame:
 
 
 class Vocabulary(NamedTuple):
-    """Counts of the most frequent tokens, and which of them are classes; class 0 holds all others."""
+    """Words with vectors, numbered from 1 by falling count; number 0 stands for all rarer ones."""
 
     hashes: np.ndarray
+    numbers: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    shares: np.ndarray
+    groups: np.ndarray
     tokens: int
     distinct: int
-    shared_tokens: int
-    shared_distinct: int
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count (0 if not among the most frequent) and the class of each token."""
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """The number of each token."""
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        known = self.hashes[at] == tokens
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], 0)
+        return np.where(self.hashes[at] == tokens, self.numbers[at], 0)
+
 
+def vocabulary(counts: DataFrame, least: int = MIN_COUNT) -> Vocabulary:
+    """All tokens that occur ``least`` times or more.
 
-def vocabulary(counts: DataFrame, classes: int = CLASSES, head: int = HEAD) -> Vocabulary:
-    """The ``head`` most frequent tokens; of them ``classes - 1`` get a class each."""
+    A class ends where the square roots of its words' shares add up to one: this
+    keeps the sum of classes and of words in a token's class small.
+    """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "hash").limit(head).collect()
-    hashes = np.array([r[0] for r in top] or [0], np.int64).view(np.uint64)
-    numbers = np.array([r[1] for r in top] or [0], np.int64)
-    ids = np.arange(1, len(hashes) + 1)
-    ids[ids >= classes] = 0
-    own = int(numbers[ids > 0].sum())
-    shares = np.zeros(classes)
-    shares[ids[ids > 0]] = numbers[ids > 0]
-    shares[0] = total[0] - own
+    own = counts.where(F.col("n") >= least).toArrow()
+    hashes, numbers = own["hash"].to_numpy().view(np.uint64), own["n"].to_numpy()
+    order = np.lexsort((hashes, -numbers))
+    hashes, numbers = hashes[order], numbers[order]
+    roots = np.floor(np.cumsum(np.sqrt(numbers / max(1, total[0])))).astype(np.int32)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], numbers[order], ids[order], (shares + 1) / (shares + 1).sum(), total[0], total[1],
-                      total[0] - own, max(0, total[1] - int((ids > 0).sum())))
+    return Vocabulary(np.append(hashes[order], np.uint64(0)) if not len(order) else hashes[order],
+                      (order + 1).astype(np.int32) if len(order) else np.zeros(1, np.int32),
+                      np.append(total[0] - numbers.sum(), numbers).astype(np.int64),
+                      np.append(0, roots - roots[:1] + 1).astype(np.int32), total[0], total[1])
 
 
-def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each token the classes of the last two frequent words before it in its text (0: none)."""
-    place = np.arange(len(classes))
-    text = np.repeat(starts, np.diff(np.append(starts, len(classes))))
-    last = np.maximum.accumulate(np.where(classes > 0, place, -1))
-    first = np.append(-1, last[:-1])
-    second = np.where(first > 0, np.append(-1, last[:-1])[np.maximum(first, 0)], -1)
-    return np.stack([np.where(at >= text, classes[np.maximum(at, 0)], 0) for at in (first, second)])
+def contexts(words: np.ndarray, starts: np.ndarray, before: int) -> np.ndarray:
+    """For each token the last and the second last word before it in its text (``before``: none)."""
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+    return np.stack([np.where(place >= k, np.roll(words, k), before) for k in (1, 2)])
 
 
 class Model:
-    """Vectors of context words and classes, a map per context place, and a bias per class."""
-
-    def __init__(self, shares: np.ndarray, size: int = SIZE, seed: int = 5):
-        rng, n = np.random.default_rng(seed), len(shares)
-        self.shares = shares
-        self.words = rng.normal(0, 0.3, (n, size)).astype(np.float32)
-        self.maps = np.stack([np.eye(size, dtype=np.float32)] * 2)
-        self.classes = np.zeros((n, size), np.float32)
-        self.bias = np.log(shares).astype(np.float32)
-
-    def values(self) -> list[np.ndarray]:
-        return [self.words, self.maps, self.classes, self.bias]
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([v.reshape(-1) for v in self.values()])
-
-    def load(self, flat: np.ndarray) -> None:
-        at = 0
-        for value in self.values():
-            value[...] = flat[at: at + value.size].reshape(value.shape)
-            at += value.size
-
-    def predicted(self, context: np.ndarray) -> np.ndarray:
-        return self.words[context[0]] @ self.maps[0] + self.words[context[1]] @ self.maps[1]
-
-    def log_probabilities(self, context: np.ndarray) -> np.ndarray:
-        """Natural logs of the probabilities of all classes, per context."""
-        scores = self.predicted(context) @ self.classes.T + self.bias
+    """Vectors of words as context and as target, of classes, and a map per context place, in one table.
+
+    Targets and classes are matched by their deviation from the shares in the
+    corpus; their last value is a bias.
+    """
+
+    def __init__(self, words: Vocabulary, size: int = SIZE, table: np.ndarray | None = None):
+        n, groups = len(words.counts), int(words.groups[-1]) + 1
+        if table is None:
+            table = np.zeros((n + 1 + groups + 2 * size, 2 * size + 1), np.float32)
+            table[:n + 1, :size] = np.random.default_rng(5).normal(0, 0.3, (n + 1, size))
+            table[n + 1 + groups:, :size] = np.tile(np.eye(size), (2, 1))
+        self.table = table.astype(np.float32)
+        self.context, self.targets = self.table[:n + 1, :size], self.table[:n, size:]
+        self.classes, self.maps = self.table[n + 1: n + 1 + groups, size:], self.table[n + 1 + groups:, :size]
+        self.before, self.groups = n, words.groups
+        self.edges = np.searchsorted(words.groups, np.arange(groups + 1))
+        held = np.add.reduceat(words.counts, self.edges[:-1])
+        self.class_logs = np.log((held + 1) / (held + 1).sum()).astype(np.float32)
+        self.word_logs = np.log(np.maximum(words.counts, 1) / np.maximum(held, 1)[words.groups]).astype(np.float32)
+
+    def predicted(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of the context words side by side, and the vector expected next with a one for the bias."""
+        given = np.concatenate([self.context[place] for place in context], axis=1)
+        vector = np.ones((len(given), self.maps.shape[1] + 1), np.float32)
+        np.matmul(given, self.maps, out=vector[:, :-1])
+        return given, vector
+
+    def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural log of each target's probability after its context: that of its class, then of the word in it."""
+        logs, order = np.empty(len(target)), np.argsort(target, kind="stable")
+        for start in range(0, len(order), 1 << 16):
+            at = order[start: start + (1 << 16)]
+            word, vector = target[at], self.predicted(context[:, at])[1]
+            group = self.groups[word]
+            found = _picked(vector, self.classes, self.class_logs, group)
+            for g, a, b in _runs(group):
+                first, end = self.edges[g: g + 2]
+                if end - first > 1:
+                    found[a:b] += _picked(vector[a:b], self.targets[first:end], self.word_logs[first:end],
+                                          word[a:b] - first)
+            logs[at] = found
+        return logs
+
+    def train(self, context: np.ndarray, target: np.ndarray, pool: np.ndarray, rng, squares: np.ndarray):
+        """One step of noise-contrastive estimation: tell the targets from words drawn by frequency.
+
+        ``target`` and ``pool`` are sorted.  Noise comes from ``pool``, for the
+        second step from its words of the target's class.
+        """
+        given, vector = self.predicted(context)
+        group, size, level = self.groups[target], self.maps.shape[1], np.float32(np.log(NOISE))
+        back, n = np.zeros_like(vector), self.before + 1
+        rows, steps = [], []
+
+        def contrast(values, logs, a, b, draw, first):
+            # Few candidates all count, by their share; of many some are drawn, anew for every few tokens.
+            every = len(values) <= NOISE
+            for at in range(a, b, 2048 if every else 512):
+                part = slice(at, min(b, at + (2048 if every else 512)))
+                noise = np.arange(len(values)) if every else draw()
+                drawn = values[noise]
+                down = vector[part] @ drawn.T
+                np.subtract(level, down, out=down)
+                np.exp(down, out=down)
+                down += 1
+                np.divide(-NOISE * np.exp(logs) if every else np.float32(-1), down, out=down)
+                back[part] += down @ drawn
+                rows.append(noise + first)
+                steps.append(down.T @ vector[part])
+
+        def attract(values, own, first):
+            kept = values[own]
+            up = 1 / (1 + np.exp(np.einsum("ij,ij->i", vector, kept) - level))[:, None]
+            np.add(back, up * kept, out=back)
+            rows.append(own + first)
+            steps.append(up * vector)
+
+        attract(self.classes, group, n)
+        contrast(self.classes, self.class_logs, 0, len(target),
+                 lambda: self.groups[pool[rng.integers(len(pool), size=NOISE)]], n)
+        attract(self.targets, target, 0)
+        places = np.searchsorted(pool, self.edges)
+        for g, a, b in _runs(group):
+            first, end = self.edges[g: g + 2]
+            contrast(self.targets[first:end], self.word_logs[first:end], a, b,
+                     lambda: pool[rng.integers(places[g], places[g + 1], size=NOISE)] - first, first)
+        back = back[:, :-1]
+        maps = given.T @ back
+        words = (back @ self.maps.T).reshape(-1, size)
+        _move(self.table[:, size:], squares[1], np.concatenate(rows), np.concatenate(steps))
+        _move(self.table[:, :size], squares[0], context.T.reshape(-1), words)
+        _move(self.table[:, :size], squares[0], np.arange(len(self.table) - len(maps), len(self.table)), maps)
+
+
+def _runs(sorted_values: np.ndarray):
+    """``(value, start, end)`` of each run of equal values."""
+    edges = np.flatnonzero(np.diff(sorted_values, prepend=-1, append=-1))
+    return zip(sorted_values[edges[:-1]].tolist(), edges[:-1].tolist(), edges[1:].tolist())
+
+
+def _picked(vectors: np.ndarray, values: np.ndarray, logs: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Natural log of the probability of ``own`` among all ``values``, per vector."""
+    found, rows = np.empty(len(own), np.float32), max(1, CELLS // len(values))
+    for start in range(0, len(own), rows):
+        part = slice(start, start + rows)
+        scores = vectors[part] @ values.T
+        scores += logs
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def train(self, context: np.ndarray, target: np.ndarray, rng, squares: list[np.ndarray], rate: float = 0.05):
-        """One step of noise-contrastive estimation: tell the targets from classes drawn by frequency."""
-        noise = np.searchsorted(np.cumsum(self.shares), rng.random(NOISE)).clip(0, len(self.shares) - 1)
-        level = np.log(NOISE * self.shares).astype(np.float32)
-        vector = self.predicted(context)
-        real = (vector * self.classes[target]).sum(axis=1) + self.bias[target] - level[target]
-        false = vector @ self.classes[noise].T + self.bias[noise] - level[noise]
-        up, down = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-false))
-        back = up[:, None] * self.classes[target] + down @ self.classes[noise]
-        n = len(self.shares)
-        classes = _summed(target, up[:, None] * vector, n)
-        np.add.at(classes, noise, down.T @ vector)
-        bias = np.bincount(target, up, n)
-        np.add.at(bias, noise, down.sum(axis=0))
-        words = sum(_summed(context[k], back @ self.maps[k].T, n) for k in (0, 1))
-        maps = np.stack([self.words[context[k]].T @ back for k in (0, 1)])
-        for value, step, square in zip(self.values(), (words, maps, classes, bias), squares):
-            step = (step / len(target)).astype(np.float32)
-            square += step * step
-            value += rate * step / np.sqrt(square + 1e-8)
-
-
-def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    return np.stack([np.bincount(rows, column, n) for column in values.T], axis=1)
+        found[part] = scores[np.arange(len(scores)), own[part]]
+        found[part] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+    return found
+
+
+def _move(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add up the steps of each row and take them, shorter the more a row has moved."""
+    order = np.argsort(rows.astype(np.int32))
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    step, rows = np.add.reduceat(steps.take(order, axis=0), starts, axis=0), rows[starts]
+    squares[rows] += np.einsum("ij,ij->i", step, step) / step.shape[1]
+    values[rows] += RATE * step / np.sqrt(squares[rows])[:, None]
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,56 +226,75 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.cumsum(sizes) - sizes
 
 
+def fit(model: Model, known: Vocabulary, texts: list[bytes], rng, squares: np.ndarray) -> np.ndarray:
+    """Train ``model`` on some texts; returns how often each row of its table was met."""
+    tokens, starts = _joined(texts)
+    target = known.find(tokens)
+    context, pool = contexts(target, starts, model.before), np.sort(target)
+    order = rng.permutation(len(target))
+    # Few texts are learned in small steps: a handful of large ones would overshoot.
+    size = min(BATCH, max(256, len(order) // 16))
+    for at in range(0, len(order), size):
+        part = order[at: at + size]
+        part = part[np.argsort(target[part], kind="stable")]
+        model.train(context[:, part], target[part], pool, rng, squares)
+    met = np.full(len(model.table), len(target))
+    met[:model.before + 1] = np.bincount(target, minlength=model.before + 1)
+    met[model.before] = len(texts)
+    return met
+
+
 def trained_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS, size: int = SIZE) -> Model:
     """A model trained on all ``docs``, each in one of the ``rounds``."""
-    spark, pieces, model = docs.sparkSession, 32, Model(words.shares, size)
+    spark, model = docs.sparkSession, Model(words, size)
+    pieces = -(-len(model.table) // PIECE)
     for k in range(rounds):
-        start = spark.sparkContext.broadcast((words, model.flat()))
+        start = spark.sparkContext.broadcast((words, model.table.astype(np.float16)))
 
-        def fit(batches):
-            known, flat = start.value
-            own, seen, rng = Model(known.shares, size), 0, np.random.default_rng(k)
-            own.load(flat)
-            squares = [np.full_like(v, 1e-4) for v in own.values()]
+        def learn(batches):
+            known, table = start.value
+            own, met, rng = Model(known, size, table), 0, np.random.default_rng(k)
+            squares = np.ones((2, len(table)), np.float32)
             for batch in batches:
                 for _, texts in text_slices(batch, "text"):
-                    tokens, starts = _joined(texts)
-                    target = known.find(tokens)[1]
-                    context = contexts(target, starts)
-                    order = rng.permutation(len(target))
-                    for at in range(0, len(order), BATCH):
-                        part = order[at: at + BATCH]
-                        own.train(context[:, part], target[part], rng, squares)
-                    seen += len(target)
-            if seen:
-                parts = np.array_split(own.flat(), pieces)
-                yield pa.RecordBatch.from_pydict({"piece": list(range(pieces)), "seen": [seen] * pieces,
-                                                  "part": [p.tobytes() for p in parts]})
+                    met = met + fit(own, known, texts, rng, squares)
+            rows = np.flatnonzero(met)
+            for piece in np.unique(rows // PIECE).tolist():
+                part = rows[rows // PIECE == piece]
+                yield pa.RecordBatch.from_pydict({
+                    "piece": [piece], "rows": [(part % PIECE).astype(np.int16).tobytes()],
+                    "met": [met[part].astype(np.int32).tobytes()],
+                    "part": [own.table[part].astype(np.float16).tobytes()]})
 
         def average(batches):
-            sums: dict[int, list] = {}
+            sums: dict[int, tuple] = {}
             for batch in batches:
                 for row in batch.to_pylist():
-                    held = sums.setdefault(row["piece"], [0, 0.0])
-                    held[0] += row["seen"]
-                    held[1] = held[1] + row["seen"] * np.frombuffer(row["part"], np.float32).astype(np.float64)
+                    at, met = np.frombuffer(row["rows"], np.int16), np.frombuffer(row["met"], np.int32)
+                    seen, value = sums.setdefault(row["piece"], (np.zeros(PIECE), np.zeros((PIECE, 2 * size + 1))))
+                    seen[at] += met
+                    value[at] += met[:, None] * np.frombuffer(row["part"], np.float16).reshape(len(at), -1)
             for piece, (seen, value) in sums.items():
-                yield pa.RecordBatch.from_pydict({"piece": [piece], "seen": [seen],
-                                                  "part": [(value / seen).astype(np.float32).tobytes()]})
+                at = np.flatnonzero(seen)
+                yield pa.RecordBatch.from_pydict({
+                    "piece": [piece], "rows": [at.astype(np.int16).tobytes()], "met": [b""],
+                    "part": [(value[at] / seen[at, None]).astype(np.float16).tobytes()]})
 
         own = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).select("text")
-        kind = "piece long, seen long, part binary"
-        parts = sorted(own.mapInArrow(fit, kind).repartition(pieces, "piece").mapInArrow(average, kind).collect())
-        if parts:
-            model.load(np.concatenate([np.frombuffer(p[2], np.float32) for p in parts]))
+        kind = "piece long, rows binary, met binary, part binary"
+        for piece, rows, _, part in own.mapInArrow(learn, kind).repartition(pieces, "piece").mapInArrow(
+                average, kind).collect():
+            at = np.frombuffer(rows, np.int16).astype(np.int64) + piece * PIECE
+            model.table[at] = np.frombuffer(part, np.float16).reshape(len(at), -1)
     return model
 
 
-def scored(docs: DataFrame, train: DataFrame, classes: int = CLASSES, head: int = HEAD) -> DataFrame:
+def scored(docs: DataFrame, train: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     """Log10 probabilities of all ``docs`` (``doc_id``, ``text``) under a model learned from ``train``.
 
     Tokens are runs of characters other than ASCII white space, A-Z in lower
-    case, and the end of the text.  Returns ``(doc_id, n_tokens, n_known,
+    case, and the end of the text.  Those that occur ``least`` times or more in
+    ``train`` have their own vectors.  Returns ``(doc_id, n_tokens, n_known,
     train_tokens, base_score, score)`` per input row: the tokens, those that
     occur in ``train``, its size, the score by token counts alone (with one added
     to each) and the model's.  A null text is empty and consists of its end;
@@ -218,37 +303,28 @@ def scored(docs: DataFrame, train: DataFrame, classes: int = CLASSES, head: int
     """
     folder = work_dir(docs.sparkSession, "language_model")
     counts = stored(token_statistics(train), folder, "counts")
-    words = vocabulary(counts, classes, head)
+    words = vocabulary(counts, least)
     model = trained_model(train, words)
-    held = docs.sparkSession.sparkContext.broadcast((words, model.flat(), model.words.shape[1]))
-    shared = np.log10(words.shared_tokens + words.shared_distinct + 1)
+    held = docs.sparkSession.sparkContext.broadcast((words, model.table.astype(np.float16)))
+    rare_total = np.log10(int(words.counts[0]) + words.distinct - len(words.counts) + 2)
     total = np.log10(words.tokens + words.distinct + 1)
 
     def score(batches):
-        known, flat, size = held.value
-        own = Model(known.shares, size)
-        own.load(flat)
-        n = len(known.shares)
+        known, table = held.value
+        own = Model(known, (table.shape[1] - 1) // 2, table)
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 tokens, starts = _joined(texts)
-                count, group = known.find(tokens)
-                context = contexts(group, starts)
-                distinct, place = np.unique(context[0] * n + context[1], return_inverse=True)
-                model_log = np.empty(len(tokens))
-                order = np.argsort(place, kind="stable")
-                edges = np.searchsorted(place[order], np.arange(0, len(distinct) + 8192, 8192))
-                for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                    table = own.log_probabilities(np.stack(np.divmod(distinct[k * 8192: (k + 1) * 8192], n)))
-                    at = order[a:b]
-                    model_log[at] = table[place[at] - k * 8192, group[at]] / np.log(10)
-                base_log = np.log10(count + 1.0)
-                model_log += np.where(group == 0, base_log - shared, 0)
+                word = known.find(tokens)
+                model_log = own.log_probabilities(contexts(word, starts, own.before), word) / np.log(10)
+                # The rare words' own part of the score follows from their counts, which are joined below.
+                model_log -= np.where(word == 0, rare_total, 0)
+                base_log = np.where(word == 0, 0, np.log10(known.counts + 1.0)[word])
                 sizes = np.diff(np.append(starts, len(tokens)))
-                rare = np.flatnonzero(count == 0)
+                rare = np.flatnonzero(word == 0)
                 ends = np.searchsorted(rare, np.append(starts, len(tokens)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
+                    [part.column(0), pa.array(sizes), pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)),
                      pa.array(np.add.reduceat(base_log, starts) - sizes * total),
                      pa.array(np.add.reduceat(model_log, starts)),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens[rare].view(np.int64)))],
@@ -258,7 +334,7 @@ def scored(docs: DataFrame, train: DataFrame, classes: int = CLASSES, head: int
     rows = docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), folder, "rows")
-    # Counts of tokens outside the most frequent ones come by a join; unseen tokens add log 1.
+    # Counts of rare tokens come by a join; unseen tokens add log 1.
     rare = rows.select("row", F.explode("rare").alias("hash")).join(counts, "hash").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     logs = F.coalesce("logs", F.lit(0.0))

@@ -95,7 +95,7 @@ def test_language_model_scores(spark):
     texts = [" ".join(f"{'ab'[i % 2]}{k}" for k in rng.zipf(1.5, 300).clip(1, 400)) for i in range(240)] + [None, ""]
     docs = corpus(spark, texts)
     train = docs.where(~language_model.held_out(docs.doc_id))
-    found = language_model.scored(docs, train, classes=32, head=64).collect()
+    found = language_model.scored(docs, train).collect()
     words = [(t or "").encode().lower().split() + [b""] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
     counts = Counter(w for tokens, h in zip(words, held) if not h for w in tokens)
@@ -109,10 +109,28 @@ def test_language_model_scores(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.05 * sum(r.n_tokens for r in unseen)
 
 
-def test_class_probabilities_sum_to_one():
-    model = language_model.Model(np.full(10, 0.1))
-    logs = model.log_probabilities(np.array([[0, 3, 9], [1, 1, 0]]))
-    assert np.exp(logs).sum(axis=1) == pytest.approx([1, 1, 1])
+def word_counts(spark, counts):
+    return spark.createDataFrame([(k * 7919, n) for k, n in enumerate(counts, 1)], "hash long, n long")
+
+
+def test_probabilities_of_all_words_sum_to_one(spark):
+    words = language_model.vocabulary(word_counts(spark, [900, 400, 90, *[25] * 700, 3, 1]))
+    model = language_model.Model(words)
+    model.table += np.random.default_rng(2).normal(0, 0.3, model.table.shape)
+    every = np.arange(len(words.counts))
+    assert len(model.classes) < len(every) == 704
+    for context in ([0, 3], [700, model.before], [model.before, model.before]):
+        logs = model.log_probabilities(np.repeat(np.array(context)[:, None], len(every), axis=1), every)
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_word_above_the_minimum_count_is_learned_in_its_context(spark):
+    # Invented pairs: 1,500 words, none of them frequent, and each is always followed by the same other word.
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"a{k} b{k}" for k in rng.integers(1500, size=400)) for _ in range(400)]
+    found = language_model.scored(corpus(spark, texts), corpus(spark, texts)).collect()
+    gain = sum(r.score - r.base_score for r in found) / sum(r.n_tokens for r in found)
+    assert gain > 0.5
 
 
 def test_empty_tables(spark, tokenizers_dir):
