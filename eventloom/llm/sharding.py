@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.common import read_corpus
+from eventloom.llm.common import read_corpus, work_dir
 
 SHARDS, BUCKET_BYTES = 16, 32 << 20
 
@@ -77,9 +77,9 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, bucke
 
 
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard and slot of every stored document; the shards have equal row counts."""
+    """Write all stored documents as shards of equal row counts; shard and slot of each, read from the shards."""
     docs = read_corpus(spark, base_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    return shuffled_shards(docs).select(
+    return shuffled_shards(docs, folder=work_dir(spark, "sharding") + "/shards").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

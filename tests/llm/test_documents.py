@@ -202,6 +202,13 @@ def test_shards_hold_every_row_once_in_random_order(spark, docs, tmp_path):
     assert order != sorted(order)
 
 
+def test_sharded_documents_come_from_written_shards(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.sharded_documents(spark, str(tmp_path))
+    assert found.count() == docs.count()
+    assert {int(re.search(r"/shard=(\d+)/", f)[1]) for f in found.inputFiles()} == set(range(sharding.SHARDS))
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_groups(empty).isEmpty()
