@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,11 +29,16 @@ LENGTH, BATCH, REMEMBERED = 2048, 256, 1_200_000
 
 #: No token reaches from any other character across a following space or line end.  Texts whose
 #: words stand apart by single ones are cut there; other white space is left to the tokenizer.
-#: A full stop or comma after a word is a token of its own.
-WORDS = re.compile(r" ?[^\W_]+(?=[.,]?(?:[ \n]|\Z))|[.,](?=[ \n]|\Z)| ?[^ \n]+|\n")
+#: Within a word no token reaches across the border between letters or digits and ASCII marks,
+#: unless an apostrophe stands there.
+PIECES = re.compile(r" ?[^\W_]++(?=[!-&(-/:-@\[-`{-~ \n]|\Z)| ?[!-&(-/:-@\[-`{-~]++(?=[^\W_]|[ \n]|\Z)| ?[^ \n]+|\n")
 PAIRS = ("  ", " \n", "\n ", "\n\n")
 OTHER_BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
+#: Byte-level vocabularies write visible Latin-1 characters as they are and number the other bytes from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+SYMBOLS = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
+
 
 def stands_apart(text: str) -> bool:
     """Whether all white space is a single space or line end between words."""
@@ -40,47 +46,62 @@ def stands_apart(text: str) -> bool:
 
 
 class Encoder:
-    """Ids of whole texts by a byte-level BPE tokenizer, word by word with a memory of words."""
+    """Ids of whole texts by a byte-level BPE tokenizer, with a memory of the pieces of words."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.seen: dict[str, bytes] = {}
-
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.seen: dict[str, bytes] = {}
 
     def _texts(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
-    def _new_words(self, words: list[str]) -> None:
-        """Encode words together, a line each, and remember the ids of each line."""
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces."""
+        self.seen["\n"] = np.array(self.line_end[:1], self.kind).tobytes()
+        kind, others = self.kind().dtype.char, []
+        for piece in pieces:
+            # Letters alone are one word to the tokenizer's model, which needs no search for words then.
+            if (piece[1:] if piece[0] == " " else piece).isalpha():
+                symbols = piece.encode().decode("latin-1").translate(SYMBOLS)
+                self.seen[piece] = array(kind, [token.id for token in self.model.tokenize(symbols)]).tobytes()
+            elif piece != "\n":
+                others.append(piece)
         size = np.dtype(self.kind).itemsize
-        for start in range(0, len(words), 10_000):
-            part = words[start: start + 10_000]
+        for start in range(0, len(others), 10_000):
+            # The rest is encoded together, a line each.
+            part = others[start: start + 10_000]
             data, at = self._texts(["\n".join(part)])[0], 0
             ids = np.frombuffer(data, self.kind)
             ends = (np.append(np.flatnonzero(ids == self.line_end[0]), len(ids)) * size).tolist()
-            for word, end in zip(part, ends, strict=True):
-                self.seen[word] = data[at:end]
+            for piece, end in zip(part, ends, strict=True):
+                self.seen[piece] = data[at:end]
                 at = end + size
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        cut = len(self.line_end) == 1
-        words = [WORDS.findall(t) if cut and stands_apart(t) else None for t in texts]
-        new = set()
-        for part in words:
-            new.update(part or ())
-        self._new_words(list(new - self.seen.keys() - {"\n"}))
-        self.seen["\n"] = np.array(self.line_end[:1], self.kind).tobytes()
-        whole = iter(self._texts([t for t, part in zip(texts, words) if part is None]))
-        return [np.frombuffer(next(whole) if part is None else b"".join(map(self.seen.__getitem__, part)), self.kind)
-                for part in words]
+        simple = [len(self.line_end) == 1 and stands_apart(t) and not any(a in t for a in self.added) for t in texts]
+        known, gaps = [], []
+        for pieces in (PIECES.findall(t) for t, s in zip(texts, simple) if s):
+            ids = list(map(self.seen.get, pieces))
+            known.append(ids)
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append((ids, at, pieces[at]))
+        self._learn({piece for _, _, piece in gaps})
+        for ids, at, piece in gaps:
+            ids[at] = self.seen[piece]
+        joined, whole = map(b"".join, known), iter(self._texts([t for t, s in zip(texts, simple) if not s]))
+        return [np.frombuffer(next(joined if s else whole), self.kind) for s in simple]
 
 
 @lru_cache(maxsize=1)
@@ -200,7 +221,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                     [index.column("doc_id").combine_chunks(), pa.array(starts + first), pa.array(sizes),
                      pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.select("path", "first").repartition("path").mapInArrow(
+    parts = (files.agg(F.max("part")).first()[0] or 0) + 1
+    return placed.repartitionById(parts, F.col("part").cast("int")).select("path", "first").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
