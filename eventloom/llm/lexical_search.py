@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.common import read_corpus, stored, text_slices, work_dir
 
 #: A block is closed when it holds so many different (term, document) pairs.
-PAIRS = 1 << 21
+PAIRS = 1 << 20
 #: Ranges of documents opened together; terms of items that are searched together.
 OPENED, TERMS_AT_ONCE = 256, 200_000
 #: Impacts are below 2^20.  Inner cells hold them in one byte, rounded up.
