@@ -14,8 +14,11 @@ fixed size; on a corpus too large for it more windows are grouped exactly.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from eventloom.llm.common import mix, read_corpus, text_slices, window_hashes, w
 
 WIDTH, PART = 20, 8
 SKETCH_BITS, ROWS = 29, 4
+#: Tasks whose cells are merged in one go.
+MERGED_TOGETHER = 128
 SECOND = 0xC2B2AE3D27D4EB4F
 
 
@@ -66,17 +71,24 @@ def _cells(parts: np.ndarray, bits: int) -> np.ndarray:
     return np.stack(cells)
 
 
+def _rows(batches):
+    for batch in batches:
+        for k in range(len(batch)):
+            yield tuple(column[k].as_py() for column in batch.columns)
+
+
 def repeat_sketch(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS) -> np.ndarray:
     """Which counters of the merged sketch reached two, as packed bits (2^bits / 8 bytes).
 
-    Tasks send the cells that they touched, in slices of the cell range, and each
-    slice is merged on its own.  Cells are sorted, so two bytes of each are sent
-    with the number of cells in every block of 2^16.
+    Tasks send the cells that they touched, in slices of the cell range.  Cells are
+    sorted, so two bytes of each are sent with the number of cells in every block of
+    2^16.  A slice is merged over groups of tasks first, then over the groups.
     """
     slice_bits = max(16, bits - 6)
     slices, blocks = 1 << max(0, bits - slice_bits), 1 << (slice_bits - 16)
 
     def touched(batches):
+        group = TaskContext.get().partitionId() // MERGED_TOGETHER
         for batch in batches:
             found = [part_hashes(t.split(), width)[2] for _, texts in text_slices(batch, "text") for t in texts]
             if not found:
@@ -86,26 +98,40 @@ def repeat_sketch(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS)
             low, counts = cells.astype(np.uint16), np.diff(at).astype(np.uint32).reshape(slices, blocks)
             edges = at[::blocks].tolist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(slices), pa.int32()), pa.array([c.tobytes() for c in counts]),
-                 pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])])], names=["slice", "counts", "cells"])
-
-    def merge(batches):
-        counters = {}
-        for batch in batches:
-            for k, counts, cells in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                once, twice = counters.setdefault(k, np.zeros((2, 1 << slice_bits), bool))
+                [pa.array(range(slices), pa.int32()), pa.array([group] * slices, pa.int32()),
+                 pa.array([c.tobytes() for c in counts]),
+                 pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])])],
+                names=["slice", "group", "counts", "cells"])
+
+    def merge_cells(batches):
+        for (k, _), rows in groupby(_rows(batches), lambda row: row[:2]):
+            once, twice = np.zeros((2, 1 << slice_bits), bool)
+            for _, _, counts, cells in rows:
                 high = np.repeat(np.arange(blocks) << 16, np.frombuffer(counts, np.uint32))
                 cells = high + np.frombuffer(cells, np.uint16)
                 twice[cells[once[cells]]] = True
                 twice[cells[1:][cells[1:] == cells[:-1]]] = True
                 once[cells] = True
-        for k, (_, twice) in counters.items():
             yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()),
-                                              "bits": [np.packbits(twice, bitorder="little").tobytes()]})
-
-    sent = docs.select("text").mapInArrow(touched, "slice int, counts binary, cells binary")
+                                              "once": [np.packbits(once, bitorder="little").tobytes()],
+                                              "twice": [np.packbits(twice, bitorder="little").tobytes()]})
+
+    def merge_groups(batches):
+        for k, rows in groupby(_rows(batches), lambda row: row[0]):
+            once, twice = np.zeros((2, (1 << slice_bits) // 8), np.uint8)
+            for _, *bits_of_group in rows:
+                more_once, more_twice = (np.frombuffer(b, np.uint8) for b in bits_of_group)
+                twice |= more_twice | once & more_once
+                once |= more_once
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "bits": [twice.tobytes()]})
+
+    sent = docs.select("text").mapInArrow(touched, "slice int, group int, counts binary, cells binary")
+    # Sorted, so that a task holds one slice at a time.
+    sent = sent.repartition("slice", "group").sortWithinPartitions("slice", "group")
+    grouped = sent.mapInArrow(merge_cells, "slice int, once binary, twice binary")
+    grouped = grouped.repartition("slice").sortWithinPartitions("slice")
     out = np.zeros((slices, (1 << slice_bits) // 8), np.uint8)
-    for k, merged in sent.repartition(slices, "slice").mapInArrow(merge, "slice int, bits binary").toLocalIterator():
+    for k, merged in grouped.mapInArrow(merge_groups, "slice int, bits binary").toLocalIterator():
         out[k] = np.frombuffer(merged, np.uint8)
     return out.reshape(-1)
 
@@ -134,15 +160,6 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), "text")
     sketch = spark.sparkContext.broadcast(repeat_sketch(docs, width, bits))
 
-    def unsure(repeats: bool):
-        def pick(batches):
-            for batch in batches:
-                for part, texts in text_slices(batch, "text"):
-                    found = [bool(len(repeated_windows(part_hashes(t.split(), width)[1], sketch.value, bits)))
-                             for t in texts]
-                    yield part.filter(pa.array([f == repeats for f in found], pa.bool_()))
-        return docs.mapInArrow(pick, "doc_id long, text string")
-
     def windows(batches):
         for batch in batches:
             for part, texts in text_slices(batch, "text", 1 << 20):
@@ -165,9 +182,12 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS
                 for text, firsts in zip(texts, part.column(2)):
                     words = text.split()
                     sizes.append(len(words))
-                    _, lowest, _ = part_hashes(words, width)
+                    starts = repeated_windows(part_hashes(words, width)[1], sketch.value, bits)
+                    if not len(starts):
+                        removed.append(0)
+                        kept.append(b" ".join(words))
+                        continue
                     again = np.zeros(len(words) + 1, np.int64)
-                    starts = repeated_windows(lowest, sketch.value, bits)
                     if firsts.is_valid:
                         starts = np.setdiff1d(starts, firsts.values.to_numpy(), assume_unique=False)
                     again[starts] += 1
@@ -182,13 +202,9 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, bits: int = SKETCH_BITS
     found = docs.mapInArrow(windows, "hash long, hash_2 int, doc_id long, start int")
     firsts = found.groupBy("hash", "hash_2").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     firsts = firsts.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.start").alias("firsts"))
-    judged = unsure(True).join(firsts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "firsts")
+    judged = docs.join(firsts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "firsts")
     judged = judged.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
-    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    clean = unsure(False).select("doc_id", F.size(words).cast("long").alias("n_words"),
-                                 F.lit(0).cast("long").alias("n_removed"), F.array_join(words, " ").alias("text"))
-    out = clean.unionByName(judged)
-    return out.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
+    return judged.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
