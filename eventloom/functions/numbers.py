@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 # scaled by 2^70 (exact, a power of two), cut into three 32-bit limbs that are
 # each exactly representable, and recombined as a decimal(38,0) integer.  The
 # integer sum is independent of the order in which partitions are merged and
-# is converted to double once.  Values are exact down to 2^-70 (about 8e-22);
-# Magnitudes up to about 10^16 are supported, and 10^12 values of magnitude
-# below 10^4 sum within decimal(38,0).  Means divide the exact integer sum and
-# round once (``exact_mean``).
+# is converted to double once.  This holds for values from 2^-18 (4e-6) to 2^24
+# (17 million), of which 2^32 add up within decimal(38,0).  Values outside,
+# infinite ones among them, are added up as doubles beside the exact sum, so
+# that one of them costs the others nothing.  Means divide the exact integer sum
+# and round once (``exact_mean``).
 SCALE_BITS = 70
+SMALLEST, LARGEST = 2.0 ** -18, 2.0 ** 24
 EXACT_INT = "decimal(38,0)"
 
 
@@ -35,17 +37,26 @@ def usable(c) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def _ordinary(c) -> Column:
+    """True for values that the scaled integers hold in full (false for NaN)."""
+    size = F.abs(col_of(c))
+    return (size < LARGEST) & ((size >= SMALLEST) | (size == 0))
+
+
 def exact(c) -> Column:
-    """The value times 2^70 as an exact decimal(38,0) integer; NaN and null give null."""
-    v = nan_as_null(c).cast("double")
+    """The value times 2^70 as an exact decimal(38,0) integer; null if it is not ordinary."""
+    v = F.when(_ordinary(c), col_of(c).cast("double"))
     scaled = F.abs(v) * F.lit(float(2 ** SCALE_BITS))
-    hi = F.floor(scaled / F.lit(float(2 ** 64)))
-    rest = scaled - hi * F.lit(float(2 ** 64))
-    mid = F.floor(rest / F.lit(float(2 ** 32)))
-    low = F.floor(rest - mid * F.lit(float(2 ** 32)))
-    limbs = (hi.cast("decimal(20,0)") * F.lit(Decimal(2 ** 64))
-             + mid.cast("decimal(10,0)") * F.lit(Decimal(2 ** 32)) + low.cast("decimal(10,0)")).cast(EXACT_INT)
-    return F.when(v < 0, -limbs).otherwise(limbs)
+    high, low = F.lit(float(2 ** 64)), F.lit(float(2 ** 32))
+    limbs = (F.floor(scaled / high).cast("decimal(20,0)") * F.lit(Decimal(2 ** 64))
+             + F.floor(scaled % high / low).cast("decimal(10,0)") * F.lit(Decimal(2 ** 32))
+             + F.floor(scaled % low).cast("decimal(10,0)"))
+    return (limbs * F.when(col_of(c) < 0, -1).otherwise(1).cast("decimal(1,0)")).cast(EXACT_INT)
+
+
+def beyond_exact(c) -> Column:
+    """The value if it is infinite, very large or very small, else null; these are added up as doubles."""
+    return F.when(~_ordinary(c) & ~F.isnan(col_of(c)), col_of(c).cast("double"))
 
 
 # The same two conversions as SQL functions, for queries written in SQL.
@@ -57,7 +68,7 @@ EXACT_SQL_FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION exact_mid(x DOUBLE) RETURNS DOUBLE "
     "RETURN floor(exact_rest(x) / power(2, 32))",
     "CREATE OR REPLACE TEMPORARY FUNCTION exact_scaled(x DOUBLE) RETURNS DECIMAL(38,0) RETURN "
-    "CASE WHEN isnan(x) THEN NULL ELSE CAST((CASE WHEN x < 0 THEN -1 ELSE 1 END) * ("
+    "CASE WHEN isnan(x) OR abs(x) >= power(2, 24) OR (abs(x) < power(2, -18) AND x <> 0) THEN NULL ELSE CAST((CASE WHEN x < 0 THEN -1 ELSE 1 END) * ("
     "CAST(exact_hi(x) AS DECIMAL(20,0)) * 18446744073709551616BD "
     "+ CAST(exact_mid(x) AS DECIMAL(10,0)) * 4294967296BD "
     "+ CAST(floor(exact_rest(x) - exact_mid(x) * power(2, 32)) AS DECIMAL(10,0))) AS DECIMAL(38,0)) END",
@@ -76,11 +87,15 @@ EXACT_SQL_FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION exact_mean(d DECIMAL(38,0), n BIGINT) RETURNS DOUBLE RETURN "
     "CASE WHEN n > 0 THEN signum(CAST(d AS DOUBLE)) * CAST(exact_quotient(exact_over(d, n), exact_under(d, n)) "
     "AS DOUBLE) * power(2, -(exact_k(d, n) + 70)) END",
+    "CREATE OR REPLACE TEMPORARY FUNCTION beyond_exact(x DOUBLE) RETURNS DOUBLE RETURN "
+    "CASE WHEN isnan(x) OR exact_scaled(x) IS NOT NULL THEN NULL ELSE x END",
+    "CREATE OR REPLACE TEMPORARY FUNCTION mean_of(d DECIMAL(38,0), rest DOUBLE, n BIGINT) RETURNS DOUBLE RETURN "
+    "CASE WHEN n > 0 THEN coalesce(exact_mean(d, n) + rest / n, exact_mean(d, n), rest / n) END",
 ]
 
 
 def register_exact_sql(spark) -> None:
-    """Register ``exact_scaled(x)``, ``from_exact(total)`` and ``exact_mean(total, n)`` for SQL text."""
+    """Register ``exact_scaled(x)``, ``beyond_exact(x)``, ``mean_of(total, rest, n)`` and their parts for SQL text."""
     for statement in EXACT_SQL_FUNCTIONS:
         spark.sql(statement)
 
@@ -90,19 +105,13 @@ def from_exact(total) -> Column:
     return col_of(total).cast("double") * F.lit(2.0 ** -SCALE_BITS)
 
 
-def beyond_exact(c) -> Column:
-    """True for values that the scaled integers cannot hold: infinite, very large, or with bits below 2^-70."""
-    size = F.abs(nan_as_null(c))
-    return (size >= 2.0 ** 50) | ((size > 0) & (size < 2.0 ** -18))
+def _together(exact_part: Column, rest: Column) -> Column:
+    return F.when(rest.isNull(), exact_part).when(exact_part.isNull(), rest).otherwise(exact_part + rest)
 
 
 def exact_sum(c) -> Column:
-    """Exact sum of non-null values, rounded once to double (null if none).
-
-    A group with a value ``beyond_exact`` gets the plain sum of doubles.
-    """
-    held = exact(F.when(~beyond_exact(c), col_of(c)))
-    return F.when(F.max(beyond_exact(c)), F.sum(nan_as_null(c))).otherwise(from_exact(F.sum(held)))
+    """Sum of non-null values (null if none): exact and rounded once, but for those ``beyond_exact``."""
+    return _together(from_exact(F.sum(exact(c))), F.sum(beyond_exact(c)))
 
 
 def exact_mean(total, count) -> Column:
@@ -130,10 +139,11 @@ def exact_mean(total, count) -> Column:
     return F.when(count > 0, value)
 
 
-def exact_avg(c) -> Column:
-    """Exact mean of non-null values, rounded once to double (null if none).
+def mean_of(total, rest, count) -> Column:
+    """Mean of ``count`` values from the sum of their ``exact`` and of their ``beyond_exact`` parts."""
+    return _together(exact_mean(total, count), F.when(col_of(count) > 0, col_of(rest) / col_of(count)))
 
-    A group with a value ``beyond_exact`` gets the plain mean of doubles.
-    """
-    held = exact(F.when(~beyond_exact(c), col_of(c)))
-    return F.when(F.max(beyond_exact(c)), F.avg(nan_as_null(c))).otherwise(exact_mean(F.sum(held), F.count(held)))
+
+def exact_avg(c) -> Column:
+    """Mean of non-null values (null if none): exact and rounded once, but for those ``beyond_exact``."""
+    return mean_of(F.sum(exact(c)), F.sum(beyond_exact(c)), F.count(nan_as_null(c)))

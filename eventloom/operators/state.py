@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import exact, exact_mean, nan_as_null, usable
+from eventloom.functions.numbers import beyond_exact, exact, mean_of, nan_as_null, usable
 from eventloom.operators import keyed
 
 
@@ -58,7 +58,8 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
     # A non-nullable chunk key keeps both uses of `d` identical, so its shuffle is reused.
     d = readings.select("id", "seq", "timestamp", "temperature", F.coalesce("timestamp", F.lit(0)).alias("_second"))
     d = (d.withColumn("_chunk", F.struct(keyed.time_chunk(d, "id", "_second", "seq", chunk_rows)))
-         .withColumn("_x", exact("temperature")).drop("_second"))
+         .withColumn("_x", F.struct(exact("temperature").alias("total"), beyond_exact("temperature").alias("rest")))
+         .drop("_second"))
     w = Window.partitionBy("id", "_chunk").orderBy(*order)
     d = d.withColumn("_pos", F.row_number().over(w)).withColumn(
         "_n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
@@ -80,13 +81,15 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
         idx = m - (F.lit(i) - F.col("_pos")) - 1
         from_carry = F.when(idx >= 0, F.get(F.col("_carry"), idx).getField("_x"))
         values.append(F.when(F.col("_pos") > i, F.col(f"_l{i}")).otherwise(from_carry))
-    zero = F.lit(0).cast("decimal(38,0)")
-    present = F.when(values[0].isNotNull(), 1).otherwise(0)
-    total = F.coalesce(values[0], zero)
-    for v in values[1:]:
-        total = total + F.coalesce(v, zero)
-        present = present + F.when(v.isNotNull(), 1).otherwise(0)
+    def added(part: str, kind: str) -> Column:
+        total = F.lit(0).cast(kind)
+        for v in values:
+            total = total + F.coalesce(v.getField(part), F.lit(0).cast(kind))
+        return total.cast(kind)
+
+    present = sum((F.when(F.coalesce(v.getField("total").isNotNull() | v.getField("rest").isNotNull(), F.lit(False)), 1)
+                   .otherwise(0) for v in values), F.lit(0))
     cnt = F.least(F.col("_pos") + m, F.lit(preceding + 1)).cast("bigint")
-    framed = rows.select("id", "seq", "timestamp", cnt.alias("cnt"),
-                         total.cast("decimal(38,0)").alias("_total"), present.alias("_present"))
-    return framed.select("id", "seq", "timestamp", "cnt", exact_mean("_total", "_present").alias("avg_temp"))
+    framed = rows.select("id", "seq", "timestamp", cnt.alias("cnt"), added("total", "decimal(38,0)").alias("_total"),
+                         added("rest", "double").alias("_rest"), present.alias("_present"))
+    return framed.select("id", "seq", "timestamp", "cnt", mean_of("_total", "_rest", "_present").alias("avg_temp"))

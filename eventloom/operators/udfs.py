@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions.hashing import scaled_hash
-from eventloom.functions.numbers import exact, exact_mean
+from eventloom.functions.numbers import exact_avg, register_exact_sql
 
 
 # --- scalar function: scaled 32-bit string hash -----------------------------
@@ -117,31 +117,24 @@ def split_pieces_sql(spark: SparkSession, readings: DataFrame, view: str = "read
 
 # --- aggregate function: average with a (sum, count) accumulator -----------
 
-def average_by_key(readings: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
-    """Average per key from an explicit (sum, count) accumulator.
+def register_average(spark: SparkSession, name: str) -> None:
+    """Offer the average to SQL in two functions, so that Spark combines its accumulators itself.
 
-    Partial sums and counts are combined map-side and merged after the
-    shuffle; the sum is exact (decimal), so the merge order does not matter.
+    ``<name>_state(x)`` is the accumulator of one value.  Accumulators merge by adding up
+    their fields, in any order and as often as needed, and ``<name>(total, rest, n)``
+    gives the average of what was added up.
     """
-    v = exact(value)
-    acc = readings.groupBy(key).agg(F.sum(v).alias("acc_sum"), F.count(v).alias("acc_count"))
-    return acc.select(key, exact_mean("acc_sum", "acc_count").alias("avg_temp"))
-
+    register_exact_sql(spark)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_state(x DOUBLE) "
+              "RETURNS STRUCT<total: DECIMAL(38,0), rest: DOUBLE, n: BIGINT> RETURN named_struct("
+              "'total', exact_scaled(x), 'rest', beyond_exact(x), 'n', if(x IS NULL OR isnan(x), 0L, 1L))")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(total DECIMAL(38,0), rest DOUBLE, n BIGINT) "
+              "RETURNS DOUBLE RETURN mean_of(total, rest, n)")
 
-def mean_udaf():
-    """The average as a grouped-aggregate pandas UDF (loads each group; batch only)."""
-    @F.pandas_udf(T.DoubleType())
-    def mean_temperature(v: pd.Series) -> float:
-        from fractions import Fraction
-        vals = [Fraction(x) for x in v.dropna() if x == x]
-        if not vals:
-            return None
-        return float(sum(vals) / len(vals))
-    return mean_temperature
 
-
-def register_mean_function(spark: SparkSession, name: str = "avg_temp") -> None:
-    spark.udf.register(name, mean_udaf())
+def average_by_key(readings: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
+    """Average per key; partial sums and counts are combined before the shuffle."""
+    return readings.groupBy(key).agg(exact_avg(value).alias("avg_temp"))
 
 
 # --- table-aggregate function: many rows in, many rows out per group --------

@@ -206,13 +206,11 @@ def udf_scalar_hash(spark, base_dir, factor: int = 23):
 
 
 def udaf_avg(spark, base_dir):
-    """Average temperature per sensor from a (sum, count) accumulator.
-
-    The function is also offered to SQL as ``avg_temp`` (pandas form); the job
-    runs the accumulator form, whose partial sums combine before the shuffle.
-    """
-    udfs.register_mean_function(spark, "avg_temp")
-    return udfs.average_by_key(_readings(spark, base_dir))
+    """Average temperature per sensor, by a user aggregate function that keeps a sum and a count."""
+    udfs.register_average(spark, "avg_temp")
+    _readings(spark, base_dir).createOrReplaceTempView("readings")
+    return spark.sql("SELECT id, avg_temp(sum(s.total), sum(s.rest), sum(s.n)) AS avg_temp "
+                     "FROM (SELECT id, avg_temp_state(temperature) AS s FROM readings) GROUP BY id")
 
 
 def udtf_lateral_split(spark, base_dir):

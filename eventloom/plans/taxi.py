@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import EXACT_INT, exact, exact_avg, from_exact
+from eventloom.functions.numbers import exact_avg, exact_sum
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.session import new_work_dir
@@ -135,7 +135,7 @@ def tips_by_pickup_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = geo_ops.start_cells(joins.enrich_rides_with_fares(_rides(spark, base_dir), _fares(spark, base_dir)))
     return (pairs.groupBy("cell")
             .agg(F.count_distinct("ride_id").alias("rides"),
-                 from_exact(F.sum(F.coalesce(exact("tip"), F.lit(0).cast(EXACT_INT)))).alias("tips")))
+                 F.coalesce(exact_sum("tip"), F.lit(0.0)).alias("tips")))
 
 
 def long_rides_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,6 +164,6 @@ def payment_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.tumbling_aggregate(
         fares, ["payment"], "start_time", "1 hour",
         [F.count(F.lit(1)).alias("fares"),
-         from_exact(F.sum(F.coalesce(exact("tip"), F.lit(0).cast(EXACT_INT)))).alias("tips"),
+         F.coalesce(exact_sum("tip"), F.lit(0.0)).alias("tips"),
          exact_avg("tip").alias("mean_tip")]
     ).select("window_start", "window_end", "payment", "fares", "tips", "mean_tip")

@@ -105,13 +105,16 @@ def test_side_output_selection(spark):
     assert sorted(r.seq for r in routing.select_route(routed, "low").collect()) == [2, 3]
 
 
-def test_pandas_mean_equals_accumulator_form(spark):
+def test_average_merges_accumulators_of_slices(spark):
     from eventloom.operators import udfs
-    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", None), ("b", float("nan")), ("c", 35.8)],
-                               "id string, temperature double")
-    udfs.register_mean_function(spark, "avg_temp_t")
+    df = spark.createDataFrame([("a", 1, 0.1), ("a", 2, 0.2), ("a", 2, None), ("b", 1, float("nan")), ("c", 1, 35.8),
+                                ("d", 1, float("inf")), ("d", 2, 1.0), ("e", 1, 1e30), ("e", 2, 0.5), ("e", 3, -1e30)],
+                               "id string, day int, temperature double")
+    udfs.register_average(spark, "mean_t")
     df.createOrReplaceTempView("mean_src")
-    py = {r.id: r.m for r in spark.sql("SELECT id, avg_temp_t(temperature) AS m FROM mean_src GROUP BY id").collect()}
-    native = {r.id: r.avg_temp for r in udfs.average_by_key(df).collect()}
-    assert py == native
-    assert native["b"] is None
+    days = "SELECT id, sum(s.total) total, sum(s.rest) rest, sum(s.n) n FROM " \
+           "(SELECT id, day, mean_t_state(temperature) s FROM mean_src) GROUP BY id, day"
+    found = {r.id: r.m for r in spark.sql(
+        f"SELECT id, mean_t(sum(total), sum(rest), sum(n)) AS m FROM ({days}) GROUP BY id").collect()}
+    assert found == {r.id: r.avg_temp for r in udfs.average_by_key(df).collect()}
+    assert found == {"a": (0.1 + 0.2) / 2, "b": None, "c": 35.8, "d": float("inf"), "e": 0.5 / 3}
