@@ -73,32 +73,55 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
             .select((F.col("x") + geo.NUMBER_OF_GRID_X * F.col("y")).cast("int").alias("cell"), "n"))
 
 
-def rides_near_points(rides: DataFrame, points: DataFrame, radius_km: float = 1.0) -> DataFrame:
+def rides_near_points(rides: DataFrame, points: DataFrame, radius_km: float = 1.0,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of ride events and named points closer than ``radius_km``.
 
-    START events are placed at their start, END events at their end.
+    START events are placed at their start, END events at their end.  ``keep`` names
+    further ride columns to return.
     """
-    # The distance is at least DEG_LEN * |dlat|, so a pair can only qualify when
-    # the latitudes differ by less than radius / DEG_LEN degrees.  Rides and
-    # points are matched on latitude bands of that width (each point is copied
-    # to its band and both neighbours), an equi-join instead of all pairs.
-    band = radius_km / geo.DEG_LEN * 1.01
+    # Rides and points are matched on cells, an equi-join instead of all pairs.  The
+    # distance is at least DEG_LEN * |dlat|, which gives the height of a latitude band, and
+    # at least DEG_LEN * |dlon * cos(latitude)|, which gives the width of the cells in a
+    # band from its smallest cosine.  Each point is copied to its cell and those around.
+    height = radius_km / geo.DEG_LEN * 1.01
 
     def band_of(lat):
         lat = F.col(lat).cast("float").cast("double")
-        return F.when(~F.isnan(lat), F.floor(lat / F.lit(band)))
+        return F.when(~F.isnan(lat), F.floor(lat / F.lit(height)))
+
+    def cell_of(lon):
+        low, high = F.cos(F.col("band") * F.lit(height)), F.cos((F.col("band") + 1) * F.lit(height))
+        narrowest = F.least(F.abs(low), F.abs(high))
+        lon = F.col(lon).cast("float").cast("double")
+        # Where the cosine changes its sign, longitude puts no bound on the distance.
+        return F.when((low * high > 0) & (narrowest > 1e-6), F.floor(lon * narrowest / F.lit(height))).otherwise(F.lit(0))
 
     pos = rides.select(
-        "ride_id", "is_start",
+        "ride_id", "is_start", *keep,
         F.when(F.col("is_start"), F.col("start_lon")).otherwise(F.col("end_lon")).alias("r_lon"),
         F.when(F.col("is_start"), F.col("start_lat")).otherwise(F.col("end_lat")).alias("r_lat"))
-    pos = pos.withColumn("band", band_of("r_lat"))
+    pos = pos.where(~F.isnan("r_lon")).withColumn("band", band_of("r_lat")).withColumn("cell", cell_of("r_lon"))
+    near = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     pts = (points.select("point_id", F.col("lon").alias("p_lon"), F.col("lat").alias("p_lat"))
-           .withColumn("band", F.explode(F.array(*[band_of("p_lat") + i for i in (-1, 0, 1)]))))
+           .where(~F.isnan("p_lon")).withColumn("band", F.explode(F.transform(near, lambda i: band_of("p_lat") + i)))
+           .withColumn("cell", F.explode(F.transform(near, lambda i: cell_of("p_lon") + i))))
     d = geo.euclidean_distance("p_lon", "p_lat", "r_lon", "r_lat")
-    return (pos.join(pts, "band").withColumn("distance", d)
+    return (pos.join(pts, ["band", "cell"]).withColumn("distance", d)
             .where(~F.isnan("distance") & (F.col("distance") < F.lit(radius_km)))
-            .select("ride_id", "is_start", "point_id", "distance"))
+            .select("ride_id", "is_start", "point_id", "distance", *keep))
+
+
+def place_demand(rides: DataFrame, points: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Distinct rides that start (``pickups``) and end (``dropoffs``) near each named point, per hour."""
+    at = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+    pairs = rides_near_points(rides.withColumn("event_time", at), points, radius_km, ("event_time",))
+    once = pairs.groupBy("point_id", F.window("event_time", "1 hour"), "ride_id").agg(
+        F.max(F.col("is_start").cast("long")).alias("started"), F.max((~F.col("is_start")).cast("long")).alias("ended"))
+    demand = once.groupBy("point_id", "window").agg(F.sum("started").alias("pickups"), F.sum("ended").alias("dropoffs"))
+    return demand.join(points.select("point_id", "name"), "point_id").select(
+        "point_id", "name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "pickups", "dropoffs")
 
 
 def ride_heading_histogram(rides: DataFrame) -> DataFrame:

@@ -112,10 +112,66 @@ def window_firings(classified: DataFrame, delay_seconds: int = 3) -> DataFrame:
                     .select("id", "w_start", "w_end", F.col("seq").alias("fired_by"),
                             F.least("ot_min", "_lmin").alias("min_temperature"),
                             F.col("timestamp").alias("last_timestamp")))
-    return (on_time_firings.unionByName(late_firings)
-            .select("id", F.timestamp_seconds("w_start").alias("window_start"),
-                    F.timestamp_seconds("w_end").alias("window_end"), "fired_by", "min_temperature",
-                    "last_timestamp"))
+    return window_times(on_time_firings.unionByName(late_firings))
+
+
+WINDOW_STATE = ("id string, w_start bigint, w_end bigint, low double, last struct<seq: bigint, timestamp: bigint>, "
+                "on_time boolean, fired boolean")
+
+
+def next_firings(readings: DataFrame, held: DataFrame, size_seconds: int = 15, delay_seconds: int = 3,
+                 lateness_seconds: int = 60) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``allowed_lateness_firings`` for the next readings in seq order: firings, new state, expired readings.
+
+    ``held`` is the state after the readings before (``WINDOW_STATE``): every window that can
+    still change, and one row without a window whose ``last`` carries the newest seq and
+    the largest timestamp.  The watermark moves after every reading, so the firings do
+    not depend on how the readings are cut.
+    """
+    spark = readings.sparkSession
+    clock = held.where("w_start is null").select("last.seq", "id", "last.timestamp", F.lit(None).cast("double").alias("temperature"),
+                                                 F.lit(True).alias("_clock"))
+    rows = readings.select("seq", "id", "timestamp", "temperature", F.lit(False).alias("_clock")).unionByName(clock)
+    now = rows.agg(F.max("seq").alias("seq"), F.max("timestamp").alias("timestamp")).first()
+    tagged = classify_lateness(rows, size_seconds, delay_seconds, lateness_seconds).where(~F.col("_clock"))
+    tagged = tagged.withColumn("_t", nan_as_null("temperature"))
+    window, last = ["id", "w_start", "w_end"], F.struct("seq", "timestamp").alias("last")
+    on_time = tagged.where("lateness = 'on_time'").select(*window, F.col("_t").alias("low"), last, F.lit(True).alias("on_time"),
+                                                          F.lit(False).alias("fired"))
+    open_ = held.where("w_start is not null").unionByName(on_time).groupBy(*window).agg(
+        F.min("low").alias("low"), F.max("last").alias("last"), F.max("on_time").alias("on_time"), F.max("fired").alias("fired"))
+    records = (tagged.where(F.col("max_before").isNull() | (F.col("timestamp") > F.col("max_before")))
+               .select("seq", (F.col("timestamp") - delay_seconds).alias("wm")))
+    passes = first_to_reach(open_.where("not fired").select("w_end").distinct(), records)
+    open_ = open_.join(passes, "w_end", "left")
+    firings = open_.where("not fired and fired_by is not null").select(
+        *window, "fired_by", F.col("low").alias("min_temperature"), F.col("last.timestamp").alias("last_timestamp"))
+    late = tagged.where("lateness = 'late'").select(*window, "seq", "timestamp", "_t")
+    so_far = Window.partitionBy("id", "w_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    again = late.withColumn("_low", F.min("_t").over(so_far)).join(open_.select("id", "w_start", "low"), ["id", "w_start"], "left")
+    firings = firings.unionByName(again.select(*window, F.col("seq").alias("fired_by"), F.least("low", "_low").alias("min_temperature"),
+                                               F.col("timestamp").alias("last_timestamp")))
+    after = open_.select(*window, "low", "last", "on_time", (F.col("fired") | F.col("fired_by").isNotNull()).alias("fired"))
+    after = after.unionByName(late.select(*window, F.col("_t").alias("low"), last, F.lit(False).alias("on_time"),
+                                          F.lit(True).alias("fired")))
+    after = after.groupBy(*window).agg(F.min("low").alias("low"), F.max(F.when(F.col("on_time"), F.col("last"))).alias("last"),
+                                       F.max("on_time").alias("on_time"), F.max("fired").alias("fired"))
+    if now.seq is not None:
+        after = after.where(F.col("w_end") + lateness_seconds > now.timestamp - delay_seconds).unionByName(
+            spark.createDataFrame([(None, None, None, None, (now.seq, now.timestamp), False, False)], WINDOW_STATE))
+    return window_times(firings), after, dropped_rows(tagged)
+
+
+def last_firings(held: DataFrame) -> DataFrame:
+    """The firings of windows that only the end of input closes, from the state of ``next_firings``."""
+    return window_times(held.where("w_start is not null and on_time and not fired").select(
+        "id", "w_start", "w_end", F.lit(0).cast("long").alias("fired_by"), F.col("low").alias("min_temperature"),
+        F.col("last.timestamp").alias("last_timestamp")))
+
+
+def window_times(firings: DataFrame) -> DataFrame:
+    return firings.select("id", F.timestamp_seconds("w_start").alias("window_start"),
+                          F.timestamp_seconds("w_end").alias("window_end"), "fired_by", "min_temperature", "last_timestamp")
 
 
 def late_side_output(readings: DataFrame, size_seconds: int = 15, delay_seconds: int = 3,

@@ -16,45 +16,18 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import nan_as_null
 from eventloom.functions.text import double_text, reading_record, space_tokens, word_tokens
-from eventloom.operators import parsing, windows
-from eventloom.operators.joins import FARE_FIELDS, RIDE_FIELDS
+from eventloom.operators import alerts, lateness, parsing, windows
 from eventloom.plans import taxi
 from eventloom.session import new_work_dir
 from eventloom.sinks import files, jdbc, keyed_store, topics
-from eventloom.sources import replay
-from eventloom.sources.replay import TableStream
+from eventloom.sources.replay import Replay
 from eventloom.sources.tables import SCHEMAS, read_table
 from eventloom.streaming import carried
 from eventloom.streaming.runner import run_available
 
-ROWS_PER_SLICE = 1_000_000
-
-
-class Replay:
-    """A table staged as ordered slices into a landing folder, with a run of the stream after each."""
-
-    def __init__(self, spark: SparkSession, df: DataFrame, folder: str, order, schema,
-                 rows_per_slice: int | None = None):
-        self.spark, self.df, self.folder, self.schema = spark, df, folder, schema
-        self.order = F.col(order) if isinstance(order, str) else order
-        self.width, self.origin, self.slices = replay.slice_bounds(df, self.order, rows_per_slice or ROWS_PER_SLICE)
-
-    def stage(self, first: int, last: int) -> None:
-        replay.stage_slices(self.df, self.folder, self.order, self.width, self.origin, first, last)
-
-    def stream(self) -> DataFrame:
-        return replay.read_slices(self.spark, self.folder, self.schema)
-
-    def run_by_slice(self, start_query):
-        """Stage a slice and run over it, again and again."""
-        for k in range(self.slices):
-            self.stage(k, k)
-            start_query()
-
-
-def _readings_replay(spark, base_dir, work) -> Replay:
+def _readings_replay(spark, base_dir, work, rows_per_slice: int | None = None) -> Replay:
     readings = read_table(spark, base_dir, "sensor_readings")
-    return Replay(spark, readings, os.path.join(work, "source"), "seq", SCHEMAS["sensor_readings"])
+    return Replay(spark, readings, os.path.join(work, "source"), "seq", SCHEMAS["sensor_readings"], rows_per_slice)
 
 
 # --- ingestion -----------------------------------------------------------------
@@ -150,17 +123,62 @@ def sensor_topic_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "sensor_topic_jump_alerts")
     lines = read_table(spark, base_dir, "sensor_lines")
     rp = Replay(spark, lines, os.path.join(work, "topic"), "msg_offset", SCHEMAS["sensor_lines"])
-    alerts = carried.jump_alerts(os.path.join(work, "alerts"), 10.0)
+    jumps = carried.jump_alerts(os.path.join(work, "alerts"), 10.0)
 
     def start():
         parsed = parsing.parse_lines(rp.stream())
-        run_available(parsing.valid_readings(parsed).writeStream.foreachBatch(alerts)
+        run_available(parsing.valid_readings(parsed).writeStream.foreachBatch(jumps)
                       .option("checkpointLocation", os.path.join(work, "ckpt_alerts")))
         run_available(parsing.quarantined_lines(parsed).writeStream.format("parquet")
                       .option("path", os.path.join(work, "quarantine"))
                       .option("checkpointLocation", os.path.join(work, "ckpt_quarantine")))
     rp.run_by_slice(start)
-    return alerts.read(spark).select("msg_offset", "id", "previous", "current")
+    return jumps.read(spark).select("msg_offset", "id", "previous", "current")
+
+
+def sensor_alert_feed(spark: SparkSession, base_dir: str, rows_per_slice: int | None = None) -> DataFrame:
+    """One table of alerts from the topic lines: temperature jumps, and rises that hold for 10 seconds.
+
+    Invalid lines are quarantined beside the alerts.
+    """
+    work = new_work_dir(spark, "sensor_alert_feed")
+    lines = read_table(spark, base_dir, "sensor_lines")
+    rp = Replay(spark, lines, os.path.join(work, "topic"), "msg_offset", SCHEMAS["sensor_lines"], rows_per_slice)
+    feed = carried.alert_feed(os.path.join(work, "alerts"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsing.parse_lines(batch)
+        feed(parsed.where("p.reason is null").select("msg_offset", "p.id", "arrival_ts", "p.temperature"), batch_id)
+        parsing.quarantined_lines(parsed).write.mode("overwrite").parquet(
+            os.path.join(work, "quarantine", f"batch_id={batch_id}"))
+
+    rp.run_by_slice(lambda: run_available(rp.stream().writeStream.foreachBatch(deliver)
+                                          .option("checkpointLocation", os.path.join(work, "checkpoint"))))
+    return feed.read(spark).unionByName(alerts.ended_timers(feed.state(spark)))
+
+
+def top2_changelog(spark: SparkSession, base_dir: str, rows_per_slice: int | None = None) -> DataFrame:
+    """Each sensor's two highest temperatures as withdrawn and inserted results, on a stream."""
+    work = new_work_dir(spark, "top2_changelog")
+    return _carried_job(spark, base_dir, work, carried.top2_changelog(os.path.join(work, "changes")), rows_per_slice).read(spark)
+
+
+def stream_allowed_lateness(spark: SparkSession, base_dir: str, rows_per_slice: int | None = None) -> DataFrame:
+    """15 s minimum windows that fire as the watermark passes and again for late readings, on a stream.
+
+    Readings that come too late for their window go to the job's side output.
+    """
+    work = new_work_dir(spark, "stream_allowed_lateness")
+    firings = _carried_job(spark, base_dir, work, carried.window_firings(os.path.join(work, "firings")), rows_per_slice)
+    return firings.read(spark).unionByName(lateness.last_firings(firings.state(spark)))
+
+
+def _carried_job(spark, base_dir, work, sink: carried.CarriedState, rows_per_slice: int | None) -> carried.CarriedState:
+    """Run the readings stream through a sink that carries state, with a stop and restart between slices."""
+    rp = _readings_replay(spark, base_dir, work, rows_per_slice)
+    rp.run_by_slice(lambda: run_available(rp.stream().writeStream.foreachBatch(sink)
+                                          .option("checkpointLocation", os.path.join(work, "checkpoint"))))
+    return sink
 
 
 # --- words on streams ------------------------------------------------------------
@@ -217,25 +235,8 @@ def stream_hourly_top_driver(spark: SparkSession, base_dir: str, files_per_batch
 
 
 def stream_rides_fares_enrichment(spark: SparkSession, base_dir: str, files_per_batch: int = 16) -> DataFrame:
-    """Streaming join of START rides with fares on ride_id; state is dropped as event time passes.
-
-    A ride and its fare have the same start time.
-    """
-    work = new_work_dir(spark, "stream_rides_fares_enrichment")
-    rides, fares = (TableStream(spark, base_dir, name, F.col("start_time"), os.path.join(work, name), files_per_batch)
-                    for name in ("taxi_rides", "taxi_fares"))
-    out = os.path.join(work, "out")
-
-    def start():
-        r = (rides.read().where(F.col("is_start")).withWatermark("start_time", rides.delay).dropDuplicates()
-             .select("ride_id", *RIDE_FIELDS))
-        f = (fares.read().withWatermark("start_time", fares.delay).dropDuplicates()
-             .select("ride_id", "start_time", *FARE_FIELDS))
-        run_available(r.join(f, ["ride_id", "start_time"]).select("ride_id", *RIDE_FIELDS, *FARE_FIELDS)
-                      .writeStream.format("parquet").option("path", out)
-                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
-    start()
-    return spark.read.parquet(out)
+    """START rides paired with their fares over both streams in several micro-batches."""
+    return taxi.rides_fares_enrichment(spark, base_dir, files_per_batch)
 
 
 def stream_long_ride_alerts(spark: SparkSession, base_dir: str, files_per_batch: int = 16) -> DataFrame:

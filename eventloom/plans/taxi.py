@@ -12,7 +12,7 @@ from eventloom.functions.numbers import exact_avg, exact_sum
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.session import new_work_dir
-from eventloom.sources.replay import TableStream
+from eventloom.sources.replay import TableStream, spread_seconds
 from eventloom.sources.tables import SCHEMAS, read_stream_table, read_table
 from eventloom.streaming.runner import run_available
 
@@ -58,19 +58,54 @@ def _fares(spark, base_dir):
     return read_table(spark, base_dir, "taxi_fares")
 
 
-def rides_fares_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+def _paired_streams(spark: SparkSession, base_dir: str, work: str, files_per_batch: int | None):
+    """The rides and fares streams, and a function that pairs them (see ``joins.enrich_on_streams``)."""
+    rides, fares = (TableStream(spark, base_dir, name, F.col("start_time"), os.path.join(work, name), files_per_batch)
+                    for name in ("taxi_rides", "taxi_fares"))
+    starts = _rides(spark, base_dir).where(F.col("is_start"))
+    apart = spread_seconds(starts, _fares(spark, base_dir), "ride_id", "start_time")
+    return rides, fares, lambda events: joins.enrich_on_streams(events, fares.read(), rides.delay, fares.delay, apart)
+
+
+def rides_fares_enrichment(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Each distinct START row paired with each distinct fare of its ride, over both streams.
 
-    Pairs are found however far apart a ride and its fare are; the job
-    ``stream_rides_fares_enrichment`` relies on their common start time to drop
-    waiting rows.
+    How far a fare may lie from its ride is measured on the tables first, so rows wait
+    in the state only as long as a partner can come.
     """
     work = new_work_dir(spark, "rides_fares_enrichment")
-    _delivered(joins.enrich_rides_with_fares(read_stream_table(spark, base_dir, "taxi_rides"),
-                                             read_stream_table(spark, base_dir, "taxi_fares")), work)
+    rides, _, paired = _paired_streams(spark, base_dir, work, files_per_batch)
+    _delivered(paired(rides.read()), work)
+    return spark.read.parquet(os.path.join(work, "out"))
+
+
+def driver_hour_earnings(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rides, tips and fares per driver and hour, from the cleansed rides stream joined with the fares stream.
+
+    Each driver's hour is delivered once, after event time has passed it.
+    """
+    work = new_work_dir(spark, "driver_hour_earnings")
+    rides, fares, paired = _paired_streams(spark, base_dir, work, files_per_batch)
+
+    def start():
+        _delivered(joins.driver_hours(paired(geo_ops.cleanse_rides(rides.read()))), work)
+    if files_per_batch:
+        start()
+    inside = {"start_lon": -73.9, "start_lat": 40.7, "end_lon": -73.9, "end_lat": 40.7}
+    rides.stage_end("start_time", {"ride_id": -1, "is_start": True, **inside})
+    fares.stage_end("start_time", {"ride_id": -2})
+    start()
     return spark.read.parquet(os.path.join(work, "out"))
 
 
+def trip_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A trip record for every ride: complete ones in the trips table, the others in the review table."""
+    path = os.path.join(new_work_dir(spark, "trip_ledger"), "ledger")
+    trips = joins.trip_ledger(_rides(spark, base_dir), _fares(spark, base_dir))
+    trips.withColumn("table", F.when(F.col("complete"), "trips").otherwise("review")).write.partitionBy("table").parquet(path)
+    return spark.read.schema(trips.schema).parquet(path).select(trips.columns)
+
+
 def long_ride_alerts(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Rides without an END event within two hours of their start, over the rides stream.
 
@@ -119,6 +154,11 @@ def rides_near_point(spark: SparkSession, base_dir: str, radius_km: float = 1.0)
                                      radius_km)
 
 
+def place_demand(spark: SparkSession, base_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Per named place and hour, how many rides start and how many end within ``radius_km``."""
+    return geo_ops.place_demand(_rides(spark, base_dir), read_table(spark, base_dir, "geo_points"), radius_km)
+
+
 def ride_heading_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides per integer direction angle."""
     return geo_ops.ride_heading_histogram(_rides(spark, base_dir))

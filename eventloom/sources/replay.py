@@ -1,11 +1,8 @@
 """Replay a stored table as a stream, in arrival order and in slices.
 
-The table is cut into consecutive slices of an order column (arrival
-sequence, message offset or event time), each of about a given number of rows.
-A slice is appended to a landing folder by as many tasks as read it, and the
-stream then runs over what is new there: every micro-batch is one slice,
-whatever its number of files.  The stream's checkpoint records which files were
-consumed, so each run resumes after the slice before.
+The table is cut into consecutive slices of an order column (arrival sequence,
+message offset or event time).  A slice is one micro-batch, whatever its number of
+files, and a stop and restart lies between any two.
 
 An end-of-input marker (one row far in the event-time future) can be staged
 after the last slice, to let event-time operators close their last windows.
@@ -13,6 +10,7 @@ after the last slice, to let event-time operators close their last windows.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,10 +18,19 @@ from pyspark.sql import functions as F
 
 from eventloom.sources.tables import SCHEMAS, read_stream_table, read_table
 
+ROWS_PER_SLICE = 1_000_000
+
 # Event time of the end-of-input marker: far beyond any real event.
 END_OF_INPUT = "2200-01-01 00:00:00"
 
 
+def spread_seconds(left: DataFrame, right: DataFrame, key: str, time: str) -> int:
+    """How far the times of rows with the same key lie apart, within and across two tables."""
+    rows = left.select(key, time).unionByName(right.select(key, time))
+    spans = rows.groupBy(key).agg((F.unix_micros(F.max(time)) - F.unix_micros(F.min(time))).alias("span"))
+    return (spans.agg(F.max("span")).first()[0] or 0) // 1_000_000 + 1
+
+
 def disorder_seconds(table: DataFrame, time: Column) -> int:
     """How far event time may have run ahead of a row when a stream of the table's files reads it.
 
@@ -59,6 +66,10 @@ class TableStream:
         rows = read_stream_table(self.spark, self.base_dir, self.name, self.files_per_batch)
         return rows.unionByName(read_slices(self.spark, self.end, self.schema))
 
+    def stage_end(self, column: str, values: dict) -> None:
+        """Add an end-of-input row with these values and ``column`` far in the future."""
+        stage_end_marker(self.spark, self.end, self.schema, column, values)
+
     def run(self, start: Callable[[], object], ends: dict[str, dict]) -> None:
         """Run the query that ``start`` starts over all rows, and past the end of input.
 
@@ -69,30 +80,44 @@ class TableStream:
         if self.files_per_batch:
             start()
         for column, values in ends.items():
-            stage_end_marker(self.spark, self.end, self.schema, column, values)
+            self.stage_end(column, values)
         start()
 
 
-def slice_bounds(df: DataFrame, order_col: Column | str, rows_per_slice: int) -> tuple[int, int, int]:
-    """Slice width, start and number of slices (two at least) of about ``rows_per_slice`` rows."""
-    order = F.col(order_col) if isinstance(order_col, str) else order_col
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                 F.count(order).alias("n")).first()
-    lo, hi = int(row["lo"] or 0), int(row["hi"] or 0)
-    slices = max(2, -(-row["n"] // rows_per_slice))
-    width = max(1, -(-(hi - lo + 1) // slices))
-    return width, lo, slices
+class Replay:
+    """A table as a stream in arrival order, cut into slices of about ``rows_per_slice`` rows (two at least).
 
-
-def stage_slices(df: DataFrame, folder: str, order: Column, width: int, origin: int,
-                 first: int, last: int) -> None:
-    """Append slices ``first..last`` (inclusive) of ``df`` to ``folder``, in order.
-
-    Slice ``k`` holds the rows with ``origin + k * width <= order < origin + (k + 1) * width``.
+    One pass over the table writes all slices, each to a folder of its own.  Every run of
+    the stream reads the next slice, in one micro-batch, and resumes from the checkpoint of
+    the run before.  Rows without an order value are left out.
     """
-    for k in range(first, last + 1):
-        lo, hi = origin + k * width, origin + (k + 1) * width
-        df.where((order >= F.lit(lo)) & (order < F.lit(hi))).write.mode("append").parquet(folder)
+
+    def __init__(self, spark: SparkSession, df: DataFrame, folder: str, order: Column | str, schema,
+                 rows_per_slice: int | None = None):
+        self.spark, self.df, self.folder, self.schema, self.slice = spark, df, folder, schema, 0
+        self.order = F.col(order) if isinstance(order, str) else order
+        self.rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+
+    def _write_slices(self) -> list[int]:
+        seen = self.df.agg(F.min(self.order), F.max(self.order), F.count(self.order)).first()
+        lowest, highest, rows = (int(v or 0) for v in seen)
+        width = max(1, -(-(highest - lowest + 1) // max(2, -(-rows // self.rows_per_slice))))
+        number = F.floor((self.order - F.lit(lowest)) / F.lit(width))
+        self.df.where(self.order.isNotNull()).withColumn("_slice", number).write.partitionBy("_slice").parquet(self.folder)
+        if not rows:
+            self.df.limit(0).write.parquet(os.path.join(self.folder, "_slice=0"))
+            return [0]
+        return [k for (k,) in self.spark.read.parquet(self.folder).select("_slice").distinct().orderBy("_slice").collect()]
+
+    def stream(self) -> DataFrame:
+        """The current slice."""
+        # A pattern, since a resumed query may also look at files of the slice before.
+        return read_slices(self.spark, os.path.join(self.folder, f"_slice={{{self.slice}}}"), self.schema)
+
+    def run_by_slice(self, start_query: Callable[[], object]) -> None:
+        """Run the query that ``start_query`` starts over one slice after the other."""
+        for self.slice in self._write_slices():
+            start_query()
 
 
 def stage_end_marker(spark: SparkSession, folder: str, schema, time_col: str, fill: dict | None = None) -> None:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators import alerts, running, windows
-from eventloom.plans.streams import Replay
+from eventloom.sources.replay import Replay
 from eventloom.sources.tables import SCHEMAS, read_table
 from eventloom.streaming import carried, stateful
 from eventloom.streaming.runner import run_available
@@ -96,19 +96,13 @@ def test_word_counts_across_micro_batches(spark):
 def run_event_time_stream(spark, readings, build, name):
     """Replay with a stop and restart, then one far-future reading so every timer passes."""
     work = tempfile.mkdtemp(prefix=f"stream-{name}-", dir=spark.conf.get("spark.checkpoint.dir"))
-    rp = Replay(spark, readings, os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"], rows_per_slice=2000)
-    out = os.path.join(work, "out")
-
-    def start():
-        run_available(build(rp.stream()).writeStream.format("parquet").option("path", out)
-                      .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append"))
-    rp.stage(0, 0)
-    start()
-    rp.stage(1, rp.slices - 1)
     # end of input: one reading far in the future (made up for the test) lets the watermark pass every row
-    end = spark.createDataFrame([(10**12, "~end", 7258118400, None)], SCHEMAS["sensor_readings"])
-    end.coalesce(1).write.mode("append").parquet(rp.folder)
-    start()
+    end = spark.createDataFrame([(6001, "~end", 7258118400, None)], SCHEMAS["sensor_readings"])
+    rp = Replay(spark, readings.unionByName(end), os.path.join(work, "src"), "seq", SCHEMAS["sensor_readings"],
+                rows_per_slice=2000)
+    out = os.path.join(work, "out")
+    rp.run_by_slice(lambda: run_available(build(rp.stream()).writeStream.format("parquet").option("path", out)
+                                          .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append")))
     return spark.read.parquet(out).where(F.col("id") != "~end")
 
 
