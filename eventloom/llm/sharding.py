@@ -36,12 +36,13 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, bucke
     mark = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in names])
     data = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), mark.alias("mark"),
                        size.alias("bytes"))
-    # Hashes are dealt to 2^16 cells; consecutive cells make up a bucket.
-    cells = data.groupBy(F.shiftrightunsigned("mark", 48).alias("cell")).agg(
-        F.count("*").alias("n"), F.sum("bytes").alias("bytes")).orderBy("cell").toPandas()
-    total, rows = int(cells["bytes"].sum()), int(cells["n"].sum())
-    buckets = max(1, min(1 << 16, -(-total // bucket_bytes)))
-    bucket_of = cells["cell"].to_numpy() * buckets >> 16
+    # Hashes are dealt to cells, some to each bucket; consecutive cells make up a bucket.
+    buckets = max(1, -(-(data.agg(F.sum("bytes")).first()[0] or 0) // bucket_bytes))
+    bits = min(31, (4 * buckets).bit_length())
+    cell = F.shiftrightunsigned("mark", 64 - bits)
+    cells = data.groupBy(cell.alias("cell")).agg(F.count("*").alias("n")).orderBy("cell").toPandas()
+    rows = int(cells["n"].sum())
+    bucket_of = cells["cell"].to_numpy() * buckets >> bits
     sizes = np.bincount(bucket_of, weights=cells["n"].to_numpy(), minlength=buckets).astype(np.int64)
     starts = (np.cumsum(sizes) - sizes).tolist()
 
@@ -66,8 +67,8 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, bucke
                         [batch.column(0), pa.array(shard[part].astype(np.int32)), pa.array(slot[part])],
                         names=["row", "shard", "slot"])
 
-    bucket = F.shiftright(F.shiftrightunsigned("mark", 48) * buckets, 16).cast("int")
-    dealt = data.select("row", "mark", bucket.alias("bucket")).repartition(buckets, "bucket")
+    bucket = F.shiftright(cell * buckets, bits).cast("int")
+    dealt = data.select("row", "mark", bucket.alias("bucket")).repartitionById(buckets, "bucket")
     kind = data.schema["row"].dataType.simpleString()
     placed = dealt.mapInArrow(shuffle, f"row {kind}, shard int, slot long").select("row.*", "shard", "slot")
     if folder is None:
