@@ -9,8 +9,11 @@ hits are merged, so the memory of a task stays bounded.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +90,20 @@ SPANS, ITEMS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 FOUND = "_n_words long, _spans array<struct<start:int,end:int>>, _items array<string>"
 
 
-def _scan(docs: DataFrame, items: list, width: int, keep_text: bool) -> DataFrame:
+@lru_cache(maxsize=1)
+def worker_windows(held: Broadcast, width: int) -> WindowSet:
+    """One window set per Python worker, so that later tasks find it built."""
+    return WindowSet(held.value, width)
+
+
+def _scan(docs: DataFrame, held: Broadcast, width: int, keep_text: bool) -> DataFrame:
     """Add ``_n_words``, ``_spans`` and ``_items``, joined with those of an earlier scan."""
-    held = docs.sparkSession.sparkContext.broadcast(items)
     fields = [f for f in docs.schema.fields if f.name not in ("_n_words", "_spans", "_items")
               and (keep_text or f.name != "text")]
     names, again = [f.name for f in fields], "_spans" in docs.columns
 
     def scan(batches):
-        known = WindowSet(held.value, width)
+        known = worker_windows(held, width)
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 before = part.select(["_spans", "_items"]).to_pylist() if again else [None] * len(texts)
@@ -119,13 +127,15 @@ def _scan(docs: DataFrame, items: list, width: int, keep_text: bool) -> DataFram
 
 def with_hits(docs: DataFrame, benchmark: DataFrame, width: int, block_words: int, keep_text: bool) -> DataFrame:
     """``docs`` with ``_n_words``, ``_spans``, ``_items``, ``_n_hit`` and ``_contaminated``."""
-    blocks, folder = list(benchmark_blocks(benchmark, block_words)), None
-    for k, items in enumerate(blocks):
-        last = k == len(blocks) - 1
-        docs = _scan(docs, items, width, keep_text or not last)
-        if not last:
-            folder = folder or work_dir(docs.sparkSession, "decontamination")
-            docs = stored(docs, folder, f"block-{k}")
+    blocks, folder, k = benchmark_blocks(benchmark, block_words), None, 0
+    items, following = next(blocks), next(blocks, None)
+    while following is not None:
+        # The driver holds a block and the next one, never the whole benchmark.
+        folder, held = folder or work_dir(docs.sparkSession, "decontamination"), docs.sparkSession.sparkContext.broadcast(items)
+        docs, k = stored(_scan(docs, held, width, True), folder, f"block-{k}"), k + 1
+        held.unpersist()
+        items, following = following, next(blocks, None)
+    docs = _scan(docs, docs.sparkSession.sparkContext.broadcast(items), width, keep_text)
     n_hit = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return docs.withColumn("_n_hit", n_hit).withColumn(
         "_contaminated", (F.col("_n_hit") > 0) & (20 * F.col("_n_hit") >= F.col("_n_words")))
@@ -171,11 +181,14 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, bl
 
     With ``cut_spans`` all rows stay and the hit spans are cut from their texts.
     """
-    found = with_hits(docs, benchmark, width, block_words, keep_text=True)
-    if not cut_spans:
-        return found.where(~F.col("_contaminated")).select(docs.columns)
-    cut = F.udf(without_spans, "string")
-    return found.withColumn("text", cut("text", "_spans")).select(docs.columns)
+    # Columns go by their place, so that none can clash with those of the scan.
+    names = ["text" if name == "text" else f"c{k}" for k, name in enumerate(docs.columns)]
+    found = with_hits(docs.toDF(*names), benchmark, width, block_words, keep_text=True)
+    if cut_spans:
+        found = found.withColumn("text", F.udf(without_spans, "string")("text", "_spans"))
+    else:
+        found = found.where(~F.col("_contaminated"))
+    return found.select(names).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -294,16 +294,21 @@ def linked_pairs(documents: list, percent: int) -> pa.RecordBatch:
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, index: Index = Index()) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
 
-    Columns are unchanged.  Of rows that repeat a doc_id one stays; rows without
-    doc_id all stay.
+    Columns are unchanged.  Rows without doc_id all stay.  If doc_ids repeat, rows go by
+    doc_id and text together: each different text is a document, one row of it stays,
+    and any document of a group may be the one that stays.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), width, percent, index)
+    ids = docs.groupBy("doc_id").count()
+    unique = ids.where("doc_id is not null and count > 1").isEmpty()
+    mark = F.col("doc_id") if unique else F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(docs.select(mark.alias("doc_id"), "text").distinct() if not unique
+                                   else docs.select("doc_id", "text"), width, percent, index)
     groups = stored(groups, work_dir(docs.sparkSession, "near_duplicate_groups"), "groups")
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    if groups.where("kept").groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    kept = docs.join(dropped, mark == F.col("_dropped"), "left_anti").select(docs.columns)
+    if unique:
         return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,6 +90,19 @@ def test_repeated_ids_tie_their_texts_together(spark):
     assert {r.component_id for r in found} == {1}
 
 
+def test_rows_that_share_an_id_keep_each_text(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(50)) for c in "ab")
+    left = near_duplicates.without_near_duplicates(corpus(spark, [one, one, two, two, two], [1, 5, 5, 7, 7])).collect()
+    assert sorted(r.text for r in left) == [one, two]
+
+
+def test_decontamination_leaves_columns_named_like_its_own(spark):
+    rows = spark.createDataFrame([(1, "a b c", 5, "x", 7), (2, "d e f", 6, "y", 8)],
+                                 "doc_id long, text string, _spans int, _items string, _n_words int")
+    left = decontamination.decontaminated(rows, spark.createDataFrame([(1, "b")], "item_id long, text string"))
+    assert [r.asDict() for r in left.collect()] == [rows.where("doc_id = 2").first().asDict()]
+
+
 def test_quality_statistics_equal_a_plain_count(docs):
     found = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
     for i, text in enumerate(odd_texts()):
