@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, base_dir)`` and returns the documents that go on
-to the next one; the last returns them with their shard and slot.
+to the next one; the last writes them as shards and returns them with their shard and slot.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return shuffled_shards(docs)
+    return shuffled_shards(docs, folder=work_dir(spark, "training_shards") + "/shards")
 
 
 STAGES = [
