@@ -75,30 +75,6 @@ def sensor_topic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("msg_offset", "id", "timestamp", "temperature"))
 
 
-def landing_lines(spark: SparkSession, landing: str, doc_name_pattern: str = "([^/]+)$") -> DataFrame:
-    """Unbounded line stream over text files dropped into ``landing``.
-
-    Each file is read whole and split on line feeds, so every line keeps its
-    exact text (blanks, tabs, carriage returns) and its 1-based line number;
-    ``doc_name`` is the first group of ``doc_name_pattern`` in the file path.
-    """
-    files_ = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True).load(landing)
-              .select(F.regexp_extract(F.col("_metadata.file_path"), doc_name_pattern, 1).alias("doc_name"),
-                      "value"))
-    lines = F.split(F.col("value"), "\n", -1)
-    body = F.when(F.col("value").endswith("\n"), F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
-    return (files_.select("doc_name", F.posexplode(body).alias("pos", "line"))
-            .select("doc_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-
-
-def ingest_landing(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                   doc_name_pattern: str = "([^/]+)$") -> None:
-    """Append every line of the files now in ``landing`` to ``table``; files are read once each."""
-    run_available(landing_lines(spark, landing, doc_name_pattern).writeStream.format("parquet")
-                  .option("path", table).option("checkpointLocation", checkpoint).outputMode("append"))
-
-
 # --- sensor state on streams ---------------------------------------------------
 
 def checkpoint_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,9 +344,21 @@ def topic_lines_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_select_filter_csv(spark: SparkSession, base_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
-    """Topic-to-topic: valid CSV readings of one sensor re-published as 'id,temperature'."""
+    """Topic-to-topic: a SQL query over a declared table of readings feeds a declared table of 'id,temperature'.
+
+    The lines are replayed as a stream; invalid ones are skipped.
+    """
     work = new_work_dir(spark, "topic_select_filter_csv")
-    valid = parsing.valid_readings(parsing.parse_lines(read_table(spark, base_dir, "sensor_lines")))
-    chosen = valid.where(F.col("id") == sensor_id)
-    topics.write_topic_folder(topics.csv_messages(chosen), os.path.join(work, "topic"))
-    return topics.read_topic_folder(spark, os.path.join(work, "topic"))
+    lines = read_table(spark, base_dir, "sensor_lines")
+    rp = Replay(spark, lines, os.path.join(work, "input"), "msg_offset", SCHEMAS["sensor_lines"])
+    readings = topics.TopicTable("sensor_input", "id STRING, timestamp BIGINT, temperature DOUBLE")
+    chosen = topics.TopicTable("sensor_output", "id STRING, temperature DOUBLE")
+    out = os.path.join(work, "topic")
+
+    def start():
+        readings.register(parsing.valid_lines(rp.stream()))
+        rows = spark.sql("SELECT msg_offset, id, temperature FROM sensor_input WHERE id = :id", {"id": sensor_id})
+        run_available(chosen.messages(rows).writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")).outputMode("append"))
+    rp.run_by_slice(start)
+    return topics.read_topic_folder(spark, out)

@@ -118,3 +118,13 @@ def test_average_merges_accumulators_of_slices(spark):
         f"SELECT id, mean_t(sum(total), sum(rest), sum(n)) AS m FROM ({days}) GROUP BY id").collect()}
     assert found == {r.id: r.avg_temp for r in udfs.average_by_key(df).collect()}
     assert found == {"a": (0.1 + 0.2) / 2, "b": None, "c": 35.8, "d": float("inf"), "e": 0.5 / 3}
+
+
+def test_topic_table_declares_its_columns(spark):
+    table = topics.TopicTable("declared_topic", "id STRING, n BIGINT, t DOUBLE")
+    table.register(spark.createDataFrame([(0, "a, 1,2.50,more"), (1, "b,x,")], "msg_offset long, value string"))
+    rows = spark.sql("SELECT * FROM declared_topic")
+    assert sorted(map(tuple, rows.collect())) == [(0, "a", 1, 2.5), (1, "b", None, None)]
+    assert sorted(map(tuple, table.messages(rows).collect())) == [(0, "a,1,2.5"), (1, "b,,")]
+    with pytest.raises(ValueError, match="declared_topic.*: n$"):
+        table.messages(rows.drop("n"))
