@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import exact_avg, exact_sum
+from eventloom.operators import fleet
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.session import new_work_dir
@@ -184,6 +185,16 @@ def long_rides_by_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo_ops.start_cells(alerts).groupBy("cell").agg(F.count(F.lit(1)).alias("alerts"))
 
 
+def driver_stints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches in which a driver drove on without a break of 30 minutes; over two hours is a fatigue risk."""
+    return fleet.driver_stints(_rides(spark, base_dir))
+
+
+def fleet_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, the most rides under way at once, when that was first, and the mean, to size the fleet."""
+    return fleet.fleet_occupancy(_rides(spark, base_dir))
+
+
 def rides_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct rides started in each hour of start time."""
     starts = _rides(spark, base_dir).where(F.col("is_start")).select("ride_id", "start_time")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventloom.operators import lateness, routing, running, windows
+from eventloom.operators import lateness, routing, running, windows, word_index
 from eventloom.sources.collections import number_sequence
 from eventloom.session import new_work_dir
 from eventloom.sources.tables import read_table
@@ -62,3 +62,11 @@ def running_space_word_count(spark, base_dir):
 def running_word_count(spark, base_dir):
     """Running count of each lower-cased ``\\W+`` word, one row per token."""
     return running.running_word_count(read_table(spark, base_dir, "text_lines"))
+
+
+def word_search_index(spark, base_dir):
+    """A stored index telling for each word which files and lines hold it and how much it says about each file."""
+    path = os.path.join(new_work_dir(spark, "word_search_index"), "index")
+    index = word_index.word_index(read_table(spark, base_dir, "text_lines"))
+    word_index.write_word_index(index, path)
+    return spark.read.parquet(path).select(index.columns)
