@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import nan_as_null
 from eventloom.functions.text import double_text, reading_record, space_tokens, word_tokens
-from eventloom.operators import alerts, lateness, parsing, windows
+from eventloom.operators import alerts, lateness, parsing, rollup, windows
 from eventloom.plans import taxi
 from eventloom.session import new_work_dir
 from eventloom.sinks import files, jdbc, keyed_store, topics
@@ -323,6 +323,20 @@ def sensor_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.read(spark).select("id", "count", "doc")
 
 
+def sensor_hour_rollup(spark: SparkSession, base_dir: str, rows_per_slice: int | None = None) -> DataFrame:
+    """Hourly summaries per sensor that late readings still update, rolled up per sensor, per hour and over all."""
+    work = new_work_dir(spark, "sensor_hour_rollup")
+    rp = _readings_replay(spark, base_dir, work, rows_per_slice)
+    rollup.register_mean(spark)
+    summaries = carried.hour_summaries(os.path.join(work, "summaries"))
+
+    def start():
+        run_available(rp.stream().writeStream.foreachBatch(summaries)
+                      .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    rp.run_by_slice(start)
+    return rollup.roll_up(summaries.state(spark))
+
+
 # --- batch sinks -----------------------------------------------------------------
 
 def csv_table_output(spark: SparkSession, base_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
