@@ -162,7 +162,8 @@ def top2_partial(pdf: pd.DataFrame) -> pd.DataFrame:
     t = pdf["temperature"]
     t = t[t.notna() & (t == t)]
     best = t.nlargest(2)
-    return pd.DataFrame({"id": [pdf["id"].iloc[0]] * len(best), "temperature": best.to_numpy()})
+    # Without a usable value the frame is empty, and an untyped id column would pass for numbers.
+    return pd.DataFrame({"id": [pdf["id"].iloc[0]] * len(best), "temperature": best.to_numpy()}).astype({"id": object})
 
 
 def top2_final(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -69,4 +69,4 @@ def word_search_index(spark, base_dir):
     path = os.path.join(new_work_dir(spark, "word_search_index"), "index")
     index = word_index.word_index(read_table(spark, base_dir, "text_lines"))
     word_index.write_word_index(index, path)
-    return spark.read.parquet(path).select(index.columns)
+    return spark.read.schema(index.schema).parquet(path).select(index.columns)

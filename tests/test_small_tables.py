@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.operators import lateness, routing, windows
-from eventloom.plans import taxi
+from eventloom.operators import geo, lateness, routing, udfs, windows
+from eventloom.plans import taxi, words
 from eventloom.sources.tables import SCHEMAS
 
 PICKUP, OUTSIDE = (-74.0, 40.7495), (-75.0, 40.0)
@@ -89,3 +89,26 @@ def test_connected_and_united_inputs(spark):
     row = spark.createDataFrame([(5, "a", 9, 1.5)], "seq long, id string, timestamp long, temperature double")
     united = routing.union_readings(row, row.withColumnRenamed("seq", "msg_offset"))
     assert found(united, "source", "origin", "id") == [("lines", 5, "a"), ("readings", 5, "a")]
+
+
+def test_headings_of_rides_in_each_direction(spark):
+    x, y = PICKUP
+    ends = {"still": (x, y), "west": (x - 0.1, y), "east": (x + 0.1, y), "north": (x, y + 0.1), "south": (x, y - 0.1)}
+    rides = spark.createDataFrame([(k, True, x, y, *end) for k, end in enumerate(ends.values())],
+                                  "ride_id long, is_start boolean, start_lon float, start_lat float, end_lon float, end_lat float")
+    # The cosine of the latitude, taken as radians, is negative here, which mirrors east and west.
+    assert [tuple(r) for r in geo.ride_heading_histogram(rides).orderBy("angle").collect()] == [(89, 1), (179, 2), (269, 1), (359, 1)]
+
+
+def test_table_aggregate_ranks_two_values_over_slices(spark):
+    wide = 1 << 21  # rows this far apart are aggregated in different slices
+    rows = [("a", 1, 3.0), ("a", 2, float("nan")), ("a", wide, 5.0), ("a", 2 * wide, 4.0), ("b", 1, 1.0), ("b", 2, 1.0), ("c", 1, None)]
+    readings = spark.createDataFrame(rows, "id string, seq long, temperature double")
+    assert found(udfs.top2_table_aggregate(readings), "id", "rank", "temperature") == [
+        ("a", 1, 5.0), ("a", 2, 4.0), ("b", 1, 1.0), ("b", 2, 1.0)]
+
+
+def test_an_empty_table_gives_an_empty_word_index(spark):
+    folder = tempfile.mkdtemp(prefix="empty-", dir=spark.conf.get("spark.checkpoint.dir"))
+    stored(spark, folder, "text_lines", [])
+    assert words.word_search_index(spark, folder).count() == 0
