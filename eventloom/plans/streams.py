@@ -23,6 +23,7 @@ from eventloom.sinks import files, jdbc, keyed_store, topics
 from eventloom.sources.replay import Replay
 from eventloom.sources.tables import SCHEMAS, read_table
 from eventloom.streaming import carried
+from eventloom.streaming.first_deliveries import FirstDeliveries
 from eventloom.streaming.runner import run_available
 
 def _readings_replay(spark, base_dir, work, rows_per_slice: int | None = None) -> Replay:
@@ -46,6 +47,12 @@ def event_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "id", "timestamp", "temperature", "event_time")
 
 
+def deduplicated_readings(spark: SparkSession, base_dir: str, rows_per_slice: int | None = None) -> DataFrame:
+    """Each sensor reading once, as first delivered; repeats go to a log beside the clean table."""
+    work = new_work_dir(spark, "deduplicated_readings")
+    return _carried_job(spark, base_dir, work, FirstDeliveries(os.path.join(work, "readings")), rows_per_slice).read(spark)
+
+
 def ingest_topic_batch(out_dir: str):
     """``foreachBatch`` body: parse lines, write valid readings and quarantined lines of the batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -149,7 +156,7 @@ def stream_allowed_lateness(spark: SparkSession, base_dir: str, rows_per_slice:
     return firings.read(spark).unionByName(lateness.last_firings(firings.state(spark)))
 
 
-def _carried_job(spark, base_dir, work, sink: carried.CarriedState, rows_per_slice: int | None) -> carried.CarriedState:
+def _carried_job(spark, base_dir, work, sink, rows_per_slice: int | None):
     """Run the readings stream through a sink that carries state, with a stop and restart between slices."""
     rp = _readings_replay(spark, base_dir, work, rows_per_slice)
     rp.run_by_slice(lambda: run_available(rp.stream().writeStream.foreachBatch(sink)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import exact_avg, exact_sum
-from eventloom.operators import fleet
+from eventloom.operators import arrivals, fleet
 from eventloom.operators import geo as geo_ops
 from eventloom.operators import joins, ordering, windows
 from eventloom.session import new_work_dir
-from eventloom.sources.replay import TableStream, spread_seconds
+from eventloom.sources.replay import TableStream, disorder_seconds, spread_seconds
 from eventloom.sources.tables import SCHEMAS, read_stream_table, read_table
+from eventloom.streaming.carried import CarriedState
 from eventloom.streaming.runner import run_available
 
 
@@ -120,6 +121,21 @@ def long_ride_alerts(spark: SparkSession, base_dir: str, files_per_batch: int |
     return spark.read.parquet(os.path.join(work, "out"))
 
 
+def arrival_estimates(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """At each pickup, how long the ride will take by the pace of rides that ended earlier at its destination.
+
+    Each estimate is delivered once, when event time has passed the pickup.
+    """
+    work = new_work_dir(spark, "arrival_estimates")
+    time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+    delay = disorder_seconds(_rides(spark, base_dir), time)
+    estimates = CarriedState(os.path.join(work, "estimates"), arrivals.STATE,
+                             lambda rides, held: arrivals.next_estimates(rides, held, delay))
+    run_available(read_stream_table(spark, base_dir, "taxi_rides", files_per_batch).writeStream.foreachBatch(estimates)
+                  .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    return estimates.read(spark).unionByName(arrivals.last_estimates(estimates.state(spark)))
+
+
 def ride_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ride events that start and end inside the service area, filtered as a stream.
 
