@@ -118,15 +118,45 @@ def style_rules() -> list[Rule]:
     ]
 
 
+def by_rejections_per_cost(costs: list[float], patterns: list[tuple[tuple[bool, ...], int]]) -> list[int]:
+    """Places of rules in the order in which to run them.
+
+    ``patterns`` counts sampled documents by which rules reject them.  The next
+    rule is always the one that rejects most per cost of what the rules before it
+    leave; cheap ones come first where nothing more is rejected.
+    """
+    order, left = [], list(range(len(costs)))
+    while left:
+        def gain(k):
+            return sum(n for rejected, n in patterns if rejected[k]) / costs[k], -costs[k]
+        best = max(left, key=gain)
+        order.append(best)
+        left.remove(best)
+        patterns = [(rejected, n) for rejected, n in patterns if not rejected[best]]
+    return order
+
+
 def ordered_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 1000) -> list[Rule]:
-    """The rules by descending rejections per second, measured on at most ``sample_rows`` documents."""
+    """The rules by descending rejections per second, measured on at most ``sample_rows`` documents.
+
+    A rule's cost is the time that its test adds to a job that only reads the sample.
+    """
     sample = stored(with_words(docs.select("text").limit(sample_rows)), work_dir(docs.sparkSession, "rules"), "sample")
-    scores = []
-    for rule in rules:
-        started = time.perf_counter()
-        rejected = sample.where(~F.coalesce(rule.passes, F.lit(False))).count()
-        scores.append(rejected / (time.perf_counter() - started))
-    return [rule for _, rule in sorted(zip(scores, rules), key=lambda x: -x[0])]
+    rejects = [~F.coalesce(rule.passes, F.lit(False)) for rule in rules]
+
+    def seconds(test: Column) -> float:
+        times = []
+        for _ in range(2):
+            started = time.perf_counter()
+            sample.where(test).count()
+            times.append(time.perf_counter() - started)
+        return min(times)
+
+    reading = seconds(F.length("text") + F.size("_words") < 0)
+    costs = [max(seconds(test) - reading, 1e-3) for test in rejects]
+    counted = sample.groupBy(F.array(*rejects).alias("rejected")).count().collect()
+    order = by_rejections_per_cost(costs, [(tuple(r["rejected"]), r["count"]) for r in counted])
+    return [rules[k] for k in order]
 
 
 def verdict(rules: list[Rule]) -> Column:

@@ -9,9 +9,9 @@ leaves no partial files behind.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,14 +103,18 @@ def _fields(source) -> dict[str, str]:
 
 
 def parse_archive(content: bytes):
-    """The records of a gzipped archive, as ``(WARC fields, HTTP fields, payload)``."""
-    source = io.BytesIO(zlib.decompress(content, 31))
-    while source.read(5) == b"WARC/":
-        warc = _fields(source)
-        start, length = source.tell(), int(warc["content-length"])
-        http = _fields(source)
-        yield warc, http, source.read(start + length - source.tell())
-        source.read(len(END))
+    """The records of a gzipped archive, as ``(WARC fields, HTTP fields, payload)``.
+
+    The archive is decompressed as it is read, so only one record is held at a
+    time.  It may be compressed as a whole or record by record.
+    """
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as source:
+        while source.read(5) == b"WARC/":
+            warc = _fields(source)
+            start, length = source.tell(), int(warc["content-length"])
+            http = _fields(source)
+            yield warc, http, source.read(start + length - source.tell())
+            source.read(len(END))
 
 
 def _page_id(record_id: str | None) -> int | None:

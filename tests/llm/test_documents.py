@@ -103,6 +103,14 @@ def test_decontamination_leaves_columns_named_like_its_own(spark):
     assert [r.asDict() for r in left.collect()] == [rows.where("doc_id = 2").first().asDict()]
 
 
+def test_rules_run_by_what_they_reject_of_the_rest():
+    # The second rule rejects most, but nothing that the cheap first one leaves.
+    patterns = [((True, True, False), 60), ((False, False, True), 5), ((False, False, False), 100), ((True, False, False), 1)]
+    assert quality_rules.by_rejections_per_cost([1.0, 1.0, 4.0], patterns) == [0, 2, 1]
+    assert quality_rules.by_rejections_per_cost([2.0, 1.0, 3.0], [((False, False, False), 9)]) == [1, 0, 2]
+    assert quality_rules.by_rejections_per_cost([2.0, 1.0], []) == [1, 0]
+
+
 def test_quality_statistics_equal_a_plain_count(docs):
     found = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
     for i, text in enumerate(odd_texts()):

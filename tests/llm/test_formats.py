@@ -1,5 +1,6 @@
 """Archives, token counts, token files and language-model scores: round trips and library results."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -24,6 +25,17 @@ def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]
 
 
+def test_archives_compressed_record_by_record():
+    def record(payload):
+        http = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload) + payload
+        return b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n" % len(http) + http + b"\r\n\r\n"
+
+    payloads = [b"one", b"", b"\r\n\r\nWARC/1.1\r\n" * 9000]
+    for content in (b"".join(gzip.compress(record(p)) for p in payloads), gzip.compress(b"".join(map(record, payloads)))):
+        assert [payload for _, _, payload in web_archive.parse_archive(content)] == payloads
+    assert list(web_archive.parse_archive(gzip.compress(b""))) == []
+
+
 def test_archives_give_the_pages_back(spark):
     long, other = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 80, "<b>x</b>" * 200
     pages = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", "short"), (4, "http://d", "short"),
