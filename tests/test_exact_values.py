@@ -1,13 +1,14 @@
 """Exact means and tokenizers on values that plain forms get wrong."""
 
 import random
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventloom.functions.numbers import exact_avg, exact_sum, register_exact_sql
-from eventloom.functions.text import space_tokens
+from eventloom.functions.text import double_text, space_tokens
 
 
 def test_means_round_the_true_quotient_once(spark):
@@ -35,3 +36,15 @@ def test_sums_of_any_size(spark, values, total, mean):
     ("x \u2028", ["x", "\u2028"]), ("a\tb c", ["a\tb", "c"])])
 def test_space_tokens(spark, line, tokens):
     assert spark.createDataFrame([(line,)], "line string").select(space_tokens(F.col("line"))).first()[0] == tokens
+
+
+def test_doubles_as_their_shortest_plain_text(spark):
+    rng = random.Random(7)
+    values = [2e23, -2e23, 2.0 ** -44, 1.1, 0.1 + 0.2, 1e7, 12345678.5, 1e-4, 0.0, -0.0, 1e22, 2.2250738585072014e-308, 2.0000000000000004]
+    values += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-12, 25) for _ in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", double_text("v").alias("t")).collect()
+    for v, text in rows:
+        plain = format(Decimal(repr(v)), "f")
+        shortest = plain if "." in plain else plain + ".0"
+        assert "E" not in text and float(text) == v and len(text) <= len(shortest), (v, text)
+    assert [r.t for r in rows[:2]] == ["200000000000000000000000.0", "-200000000000000000000000.0"]
