@@ -69,6 +69,14 @@ def test_hash_sink_is_idempotent_and_last_arrival_wins(spark):
     assert sorted(map(tuple, sink.read(spark).collect())) == [("a", "3.0"), ("b", "4.0")]
 
 
+def test_embedded_database_in_a_folder_given_as_a_file_address(spark):
+    folder = scratch(spark).removeprefix("file:")
+    sink = jdbc.JdbcUpsert(jdbc.embedded_url(f"file://{folder}/db"), "sensor_temp", "id", "temp", "seq")
+    sink.create(spark)
+    sink(spark.createDataFrame([(1, "a", 2.0), (2, "a", 1.0)], "seq long, id string, temp double"), 0)
+    assert [tuple(r) for r in sink.read(spark).collect()] == [("a", 1.0)]
+
+
 def test_jdbc_upsert_skips_retries_and_commits_as_a_whole(spark):
     sink = jdbc.JdbcUpsert(f"jdbc:derby:{scratch(spark)}/db;create=true", "sensor_temp", "id", "temp", "seq")
     sink.create(spark)
