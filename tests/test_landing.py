@@ -1,8 +1,9 @@
-"""Landed text files read by splits keep their line numbers."""
+"""Landed text files keep their line numbers, and topic lines are parsed once."""
 
 import os
 import tempfile
 
+from eventloom.plans.streams import ingest_topic_batch
 from eventloom.sources.landing import ingest_landing
 
 
@@ -25,3 +26,12 @@ def test_a_file_of_many_splits_numbers_all_its_lines(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     found = sorted((r.doc_name, r.line_no, r.line) for r in spark.read.parquet(table).collect())
     assert found == sorted((name, k, line) for name, lines in files.items() for k, line in enumerate(lines, 1))
+
+
+def test_topic_lines_are_stored_once_and_read_from_there(spark, tmp_path):
+    lines = spark.createDataFrame([(1, None, " a,5,1.5 "), (2, None, "b,5"), (3, None, "\tc\r, 6 ,\n2")],
+                                  "msg_offset long, arrival_ts timestamp, value string")
+    valid = ingest_topic_batch(str(tmp_path))(lines, 0)
+    assert valid.inputFiles() and all(str(tmp_path) in f for f in valid.inputFiles())
+    assert sorted(map(tuple, valid.select("msg_offset", "id", "timestamp", "temperature").collect())) == [
+        (1, "a", 5, 1.5), (3, "c", 6, 2.0)]
