@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import beyond_exact, exact, mean_of, nan_as_null, usable
+from eventloom.functions.numbers import beyond_exact, exact, nan_as_null, usable, with_mean
 from eventloom.operators import keyed
 
 
@@ -92,4 +92,4 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2,
     cnt = F.least(F.col("_pos") + m, F.lit(preceding + 1)).cast("bigint")
     framed = rows.select("id", "seq", "timestamp", cnt.alias("cnt"), added("total", "decimal(38,0)").alias("_total"),
                          added("rest", "double").alias("_rest"), present.alias("_present"))
-    return framed.select("id", "seq", "timestamp", "cnt", mean_of("_total", "_rest", "_present").alias("avg_temp"))
+    return with_mean(framed, "avg_temp", "_total", "_rest", "_present").select("id", "seq", "timestamp", "cnt", "avg_temp")

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.functions.numbers import exact_avg, exact_sum, register_exact_sql
+from eventloom.functions.numbers import beyond_exact, exact, exact_avg, exact_sum, register_exact_sql, with_mean
 from eventloom.functions.text import double_text, space_tokens
 
 
@@ -48,3 +48,11 @@ def test_doubles_as_their_shortest_plain_text(spark):
         shortest = plain if "." in plain else plain + ".0"
         assert "E" not in text and float(text) == v and len(text) <= len(shortest), (v, text)
     assert [r.t for r in rows[:2]] == ["200000000000000000000000.0", "-200000000000000000000000.0"]
+
+
+def test_mean_by_columns_equals_the_rounded_fraction(spark):
+    sums = [(0.1, 3), (35.4, 3), (-7.25, 2), (0.0, 1), (1e-5, 3), (None, 0)]
+    rows = spark.createDataFrame(sums, "x double, n long").withColumns(
+        {"total": exact("x"), "rest": beyond_exact("x")})
+    found = {r.x: r.mean for r in with_mean(rows, "mean", "total", "rest", "n").collect()}
+    assert found == {x: None if x is None else float(Fraction(x) / n) for x, n in sums}
