@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_query
 from eventloom.operators import arrivals
 from eventloom.plans import sql_text, streams, taxi
+from eventloom.sources import replay
 from eventloom.sources.tables import SENSOR_READINGS, TAXI_RIDES, read_table
 from eventloom.streaming.first_deliveries import FirstDeliveries
 from test_taxi_records import at, ride
@@ -56,3 +57,13 @@ def test_first_deliveries_and_their_repeats(spark):
 
 def test_first_deliveries_in_many_slices(spark, sf_odd):
     assert_same_rows(streams.deduplicated_readings(spark, sf_odd, 7_000), duck_query(sf_odd, sql_text("deduplicated_readings")))
+
+
+def test_a_larger_table_has_larger_slices_not_more(spark, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_SLICE", 10)
+    readings = spark.createDataFrame([(n, "a", n, 1.0) for n in range(1000)], SENSOR_READINGS)
+    slices = []
+    folder = os.path.join(tempfile.mkdtemp(prefix="slices-", dir=spark.conf.get("spark.checkpoint.dir", None)), "source")
+    job = replay.Replay(spark, readings, folder, "seq", SENSOR_READINGS)
+    job.run_by_slice(lambda: slices.append(job.slice))
+    assert slices == list(range(replay.MOST_SLICES)) and spark.read.parquet(folder).count() == 1000
