@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # deliveries only where its own event times lie, and junk times open no new folders.
 FOLDERS = 1024
 
+# So many different event times of a micro-batch are sent to every task, to leave
+# out earlier deliveries of other times before they are shuffled.
+SENT_TIMES = 1 << 20
+
 
 class FirstDeliveries:
     """``foreachBatch`` sink for sensor readings that arrive in ``seq`` order.
@@ -25,22 +29,27 @@ class FirstDeliveries:
     def __init__(self, folder: str):
         self.clean, self.repeats = os.path.join(folder, "clean"), os.path.join(folder, "repeats")
 
-    def _seen(self, spark: SparkSession, before: int, folders: list[int]) -> DataFrame:
+    def _seen(self, spark: SparkSession, before: int, folders: list[int], times: DataFrame | None) -> DataFrame:
         schema = "seq bigint, id string, timestamp bigint, temperature double, batch_id bigint, folder int"
         if before == 0:
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(schema).option("basePath", self.clean).parquet(self.clean)
-        return rows.where((F.col("batch_id") < before) & F.col("folder").isin(folders))
+        rows = rows.where((F.col("batch_id") < before) & F.col("folder").isin(folders))
+        return rows if times is None else rows.join(F.broadcast(times), "timestamp", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hour = F.floor(F.col("timestamp") / 3600)
         rows = batch.select("seq", "id", "timestamp", "temperature", F.pmod(hour, F.lit(FOLDERS)).cast("int").alias("folder"))
-        folders = [k for (k,) in rows.select("folder").distinct().collect()]
-        first = rows.groupBy("folder", *_reading(rows)).agg(F.min(F.struct("seq", "id", "timestamp", "temperature")).alias("r"))
-        new = _matched(first.select("r.*", "folder"), self._seen(spark, batch_id, folders), "left_anti")
+        counts = rows.groupBy("folder").agg(F.count_distinct("timestamp")).collect()
+        folders = [folder for folder, _ in counts]
+        times = rows.select("timestamp").distinct() if sum(n for _, n in counts) <= SENT_TIMES else None
+        # The join finds the groups where the aggregate left them.
+        first = rows.groupBy(*_reading(rows)).agg(F.min(F.struct("seq", "temperature", "folder")).alias("r"))
+        new = _unseen(first, self._seen(spark, batch_id, folders, times)).select(
+            "r.seq", F.col("_id").alias("id"), F.col("_time").alias("timestamp"), "r.temperature", "r.folder")
         new.write.mode("overwrite").partitionBy("folder").parquet(os.path.join(self.clean, f"batch_id={batch_id}"))
-        again = _matched(rows, self._seen(spark, batch_id + 1, folders).withColumnRenamed("seq", "first_seq"), "inner")
+        again = _matched(rows, self._seen(spark, batch_id + 1, folders, times).withColumnRenamed("seq", "first_seq"))
         again.where("seq != first_seq").select("seq", "first_seq").write.mode("overwrite").parquet(
             os.path.join(self.repeats, f"batch_id={batch_id}"))
 
@@ -62,8 +71,14 @@ def _reading(df: DataFrame) -> list:
     return [df["id"].alias("_id"), df["timestamp"].alias("_time"), value.alias("_value"), temperature.isNull().alias("_none")]
 
 
-def _matched(rows: DataFrame, seen: DataFrame, how: str) -> DataFrame:
-    """``rows`` joined with the rows of ``seen`` that hold the same reading."""
-    names = ["_id", "_time", "_value", "_none"]
-    seen = seen.select(*_reading(seen), *[c for c in seen.columns if c == "first_seq"])
-    return rows.select("*", *_reading(rows)).join(seen, names, how).drop(*names)
+KEY = ["_id", "_time", "_value", "_none"]
+
+
+def _unseen(readings: DataFrame, seen: DataFrame) -> DataFrame:
+    """The readings, given by their ``KEY``, that no row of ``seen`` holds."""
+    return readings.join(seen.select(*_reading(seen)), KEY, "left_anti")
+
+
+def _matched(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``(seq, first_seq)`` of the rows and the row of ``seen`` that holds the same reading."""
+    return rows.select("seq", *_reading(rows)).join(seen.select("first_seq", *_reading(seen)), KEY)

@@ -59,6 +59,15 @@ def test_first_deliveries_in_many_slices(spark, sf_odd):
     assert_same_rows(streams.deduplicated_readings(spark, sf_odd, 7_000), duck_query(sf_odd, sql_text("deduplicated_readings")))
 
 
+def test_only_deliveries_of_the_same_times_are_compared(spark):
+    sink = FirstDeliveries(tempfile.mkdtemp(prefix="first-", dir=spark.conf.get("spark.checkpoint.dir", None)))
+    sink(spark.createDataFrame([(n, "a", n, 1.0) for n in range(100)], SENSOR_READINGS), 0)
+    times = spark.createDataFrame([(7,), (500,)], "timestamp long")
+    assert [r.seq for r in sink._seen(spark, 1, [0], times).collect()] == [7]
+    sink(spark.createDataFrame([(100, "a", 7, 1.0), (101, "a", 500, 1.0)], SENSOR_READINGS), 1)
+    assert sink.read(spark).count() == 101 and [tuple(r) for r in sink.read_repeats(spark).collect()] == [(100, 7)]
+
+
 def test_a_larger_table_has_larger_slices_not_more(spark, monkeypatch):
     monkeypatch.setattr(replay, "ROWS_PER_SLICE", 10)
     readings = spark.createDataFrame([(n, "a", n, 1.0) for n in range(1000)], SENSOR_READINGS)
