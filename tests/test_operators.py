@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from eventloom.functions.hashing import jvm_string_hash, scaled_hash
 from eventloom.functions.text import double_text, space_tokens, word_tokens
-from eventloom.operators import (alerts, joins, lateness, parsing, running, state, udfs, windows)
+from eventloom.operators import (alerts, joins, keyed, lateness, parsing, running, state, udfs, windows)
 from eventloom.sources.tables import SENSOR_READINGS, TAXI_FARES, TAXI_RIDES
 
 BASE = 1547718000  # epoch offset of the recorded sensor run
@@ -313,3 +313,11 @@ def test_exact_sum_is_the_correctly_rounded_binary_sum(spark):
     assert got[62] == (None, None)
     assert got[60][0] == math.fsum([0.1, 0.2, -0.3]) != 0.0
     assert got[61][0] == 1.0
+
+
+def test_chunks_are_spread_by_their_rows(spark):
+    df = spark.range(1000).selectExpr("'a' AS id", "id DIV 10 AS _chunk")
+    spread = keyed.spread_chunks(df, "id", rows=50)
+    tasks = spread.groupBy(F.spark_partition_id().alias("task"), "_chunk").count()
+    assert spread.rdd.getNumPartitions() == 20 and tasks.count() == 100
+    assert keyed.spread_chunks(df, "id") is df
