@@ -28,7 +28,7 @@ from eventloom.llm.common import read_corpus, stored, text_slices, word_hashes,
 MIN_COUNT, SIZE, NOISE, ROUNDS, BATCH, RATE = 20, 24, 64, 3, 1 << 14, 0.05
 
 #: Rows of the model that are averaged together, and scores held at once.
-PIECE, CELLS = 1 << 14, 1 << 20
+PIECE, CELLS = 1 << 14, 1 << 17
 
 #: The end of a text; no word is empty.
 END = xxh3_64_intdigest(b"")
@@ -65,7 +65,16 @@ class Vocabulary(NamedTuple):
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """The number of each token."""
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
+        # Hashes are spread evenly, so the first bits of one lead to its place or just before it.
+        bits = max(1, len(self.hashes).bit_length())
+        first = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        at = np.minimum(first, len(self.hashes) - 1)[tokens >> np.uint64(64 - bits)]
+        later = np.flatnonzero(self.hashes[at] < tokens)
+        while len(later):
+            at[later] += 1
+            later = later[at[later] < len(self.hashes) - 1]
+            later = later[self.hashes[at[later]] < tokens[later]]
+        at = np.minimum(at, len(self.hashes) - 1)
         return np.where(self.hashes[at] == tokens, self.numbers[at], 0)
 
 
@@ -150,21 +159,25 @@ class Model:
         back, n = np.zeros_like(vector), self.before + 1
         rows, steps = [], []
 
+        def repelled(vectors, noise, weights):
+            """Steps of the vectors, and of the noise drawn for them; also for stacks of both."""
+            down = vectors @ noise.swapaxes(-1, -2)
+            np.subtract(level, down, out=down)
+            np.exp(down, out=down)
+            down += 1
+            np.divide(weights, down, out=down)
+            return down @ noise, down.swapaxes(-1, -2) @ vectors
+
         def contrast(values, logs, a, b, draw, first):
             # Few candidates all count, by their share; of many some are drawn, anew for every few tokens.
             every = len(values) <= NOISE
             for at in range(a, b, 2048 if every else 512):
                 part = slice(at, min(b, at + (2048 if every else 512)))
                 noise = np.arange(len(values)) if every else draw()
-                drawn = values[noise]
-                down = vector[part] @ drawn.T
-                np.subtract(level, down, out=down)
-                np.exp(down, out=down)
-                down += 1
-                np.divide(-NOISE * np.exp(logs) if every else np.float32(-1), down, out=down)
-                back[part] += down @ drawn
+                moved, step = repelled(vector[part], values[noise], -NOISE * np.exp(logs) if every else np.float32(-1))
+                back[part] += moved
                 rows.append(noise + first)
-                steps.append(down.T @ vector[part])
+                steps.append(step)
 
         def attract(values, own, first):
             kept = values[own]
@@ -177,11 +190,23 @@ class Model:
         contrast(self.classes, self.class_logs, 0, len(target),
                  lambda: self.groups[pool[rng.integers(len(pool), size=NOISE)]], n)
         attract(self.targets, target, 0)
-        places = np.searchsorted(pool, self.edges)
+        large = []
         for g, a, b in _runs(group):
             first, end = self.edges[g: g + 2]
-            contrast(self.targets[first:end], self.word_logs[first:end], a, b,
-                     lambda: pool[rng.integers(places[g], places[g + 1], size=NOISE)] - first, first)
+            if end - first <= NOISE:
+                contrast(self.targets[first:end], self.word_logs[first:end], a, b, None, first)
+            else:
+                large += [(g, at, min(b, at + 512)) for at in range(a, b, 512)]
+        if large:
+            # Most classes have few tokens in a step, so those with like numbers of tokens are taken together.
+            g, a, b = np.array(large).T
+            places = np.searchsorted(pool, self.edges)
+            noise = pool[rng.integers(places[g][:, None], places[g + 1][:, None], size=(len(g), NOISE))]
+            for runs, at, inside in _stacks(a, b - a):
+                moved, step = repelled(vector[at] * inside[:, :, None], self.targets[noise[runs]], np.float32(-1))
+                back[at[inside]] += moved[inside]
+                rows.append(noise[runs].reshape(-1))
+                steps.append(step.reshape(-1, size + 1))
         back = back[:, :-1]
         maps = given.T @ back
         words = (back @ self.maps.T).reshape(-1, size)
@@ -196,16 +221,37 @@ def _runs(sorted_values: np.ndarray):
     return zip(sorted_values[edges[:-1]].tolist(), edges[:-1].tolist(), edges[1:].tolist())
 
 
+def _stacks(starts: np.ndarray, sizes: np.ndarray):
+    """Runs of rows in stacks of equal width: ``(runs, rows, inside)``, where rows not ``inside`` only fill up."""
+    # Widths grow by half an octave, so little is filled up.
+    widths = np.ceil(2 ** (np.ceil(2 * np.log2(sizes)) / 2)).astype(np.int64)
+    for width in np.unique(widths):
+        runs = np.flatnonzero(widths == width)
+        place = np.arange(width)
+        inside = place < sizes[runs, None]
+        yield runs, np.where(inside, starts[runs, None] + place, starts[runs, None]), inside
+
+
 def _picked(vectors: np.ndarray, values: np.ndarray, logs: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Natural log of the probability of ``own`` among all ``values``, per vector."""
-    found, rows = np.empty(len(own), np.float32), max(1, CELLS // len(values))
+    found, rows = np.empty(len(own), np.float32), max(1, min(len(own), CELLS // len(values)))
+    # The vectors end in a one, so the logs can be added to the biases.
+    values = np.concatenate([values[:, :-1], values[:, -1:] + logs[:, None]], axis=1)
+    held, ones = np.empty((rows, len(values)), np.float32), np.ones(len(values), np.float32)
     for start in range(0, len(own), rows):
         part = slice(start, start + rows)
-        scores = vectors[part] @ values.T
-        scores += logs
-        scores -= scores.max(axis=1, keepdims=True)
+        scores = np.matmul(vectors[part], values.T, out=held[:len(own) - start])
         found[part] = scores[np.arange(len(scores)), own[part]]
-        found[part] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+        with np.errstate(over="ignore"):
+            sums = np.exp(scores, out=scores) @ ones
+        if not (sums.min() > 1e-30 and sums.max() < 1e30):
+            # Floats hold no such powers: take each row relative to its largest score.
+            np.matmul(vectors[part], values.T, out=scores)
+            most = scores.max(axis=1)
+            scores -= most[:, None]
+            found[part] -= most
+            sums = np.exp(scores, out=scores) @ ones
+        found[part] -= np.log(sums)
     return found
 
 
@@ -214,7 +260,11 @@ def _move(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, steps: np.n
     order = np.argsort(rows.astype(np.int32))
     rows = rows[order]
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    step, rows = np.add.reduceat(steps.take(order, axis=0), starts, axis=0), rows[starts]
+    step = np.empty((len(starts), steps.shape[1]), np.float32)
+    for runs, at, inside in _stacks(starts, np.diff(np.append(starts, len(rows)))):
+        part = steps.take(order[at], axis=0)
+        step[runs] = part[:, 0] if part.shape[1] == 1 else (inside.astype(np.float32)[:, None] @ part)[:, 0]
+    rows = rows[starts]
     squares[rows] += np.einsum("ij,ij->i", step, step) / step.shape[1]
     values[rows] += RATE * step / np.sqrt(squares[rows])[:, None]
 

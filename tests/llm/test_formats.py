@@ -136,6 +136,33 @@ def test_probabilities_of_all_words_sum_to_one(spark):
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_are_found_by_their_hashes():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 700):
+        hashes = np.unique(np.append(rng.integers(1 << 64, size=n, dtype=np.uint64), np.uint64(5)))
+        words = language_model.Vocabulary(hashes, np.arange(1, len(hashes) + 1), *[None] * 4)
+        others = np.array([0, 4, 6, (1 << 64) - 1], np.uint64)
+        assert words.find(np.append(hashes, others)).tolist() == [*range(1, len(hashes) + 1), 0, 0, 0, 0]
+
+
+def test_steps_of_a_row_are_added_up():
+    rng = np.random.default_rng(6)
+    rows, steps = rng.zipf(1.3, 3000).clip(1, 500), rng.normal(size=(3000, 5)).astype(np.float32)
+    values, squares, sums = np.zeros((501, 5), np.float32), np.ones(501, np.float32), np.zeros((501, 5))
+    language_model._move(values, squares, rows, steps)
+    np.add.at(sums, rows, steps)
+    norms = 1 + (sums ** 2).mean(axis=1)
+    assert np.allclose(squares, norms, rtol=1e-3)
+    assert np.allclose(values, language_model.RATE * sums / np.sqrt(norms)[:, None], atol=1e-4)
+
+
+def test_probabilities_of_extreme_scores():
+    vectors = np.array([[200, 1], [-200, 1], [0, 1]], np.float32)
+    values, logs = np.array([[1, 0], [-1, 0], [0.5, 0]], np.float32), np.log(np.array([0.5, 0.25, 0.25], np.float32))
+    found = language_model._picked(vectors, values, logs, np.array([2, 1, 0]))
+    assert found == pytest.approx([-100 + np.log(0.5), 0, np.log(0.5)], abs=1e-3)
+
+
 def test_every_word_above_the_minimum_count_is_learned_in_its_context(spark):
     # Invented pairs: 1,500 words, none of them frequent, and each is always followed by the same other word.
     rng = np.random.default_rng(4)
