@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.streaming.kept import kept_results
+
 # Event hours share this many folders, so a micro-batch looks for earlier
 # deliveries only where its own event times lie, and junk times open no new folders.
 FOLDERS = 1024
@@ -15,6 +18,10 @@ FOLDERS = 1024
 # out earlier deliveries of other times before they are shuffled.
 SENT_TIMES = 1 << 20
 
+# So many readings that a micro-batch delivers again are sent to every task, to log
+# their repeats without shuffling all rows.
+SENT_READINGS = 1 << 18
+
 
 class FirstDeliveries:
     """``foreachBatch`` sink for sensor readings that arrive in ``seq`` order.
@@ -38,20 +45,32 @@ class FirstDeliveries:
         return rows if times is None else rows.join(F.broadcast(times), "timestamp", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hour = F.floor(F.col("timestamp") / 3600)
-        rows = batch.select("seq", "id", "timestamp", "temperature", F.pmod(hour, F.lit(FOLDERS)).cast("int").alias("folder"))
-        counts = rows.groupBy("folder").agg(F.count_distinct("timestamp")).collect()
-        folders = [folder for folder, _ in counts]
-        times = rows.select("timestamp").distinct() if sum(n for _, n in counts) <= SENT_TIMES else None
-        # The join finds the groups where the aggregate left them.
-        first = rows.groupBy(*_reading(rows)).agg(F.min(F.struct("seq", "temperature", "folder")).alias("r"))
-        new = _unseen(first, self._seen(spark, batch_id, folders, times)).select(
-            "r.seq", F.col("_id").alias("id"), F.col("_time").alias("timestamp"), "r.temperature", "r.folder")
-        new.write.mode("overwrite").partitionBy("folder").parquet(os.path.join(self.clean, f"batch_id={batch_id}"))
-        again = _matched(rows, self._seen(spark, batch_id + 1, folders, times).withColumnRenamed("seq", "first_seq"))
-        again.where("seq != first_seq").select("seq", "first_seq").write.mode("overwrite").parquet(
-            os.path.join(self.repeats, f"batch_id={batch_id}"))
+        rows = batch.select("seq", "id", "timestamp", "temperature")
+        with kept_results() as keep:
+            found = keep(self._found(rows, batch_id, keep))
+            found.where("seen_seq is null").select(
+                "seq", F.col("_id").alias("id"), F.col("_time").alias("timestamp"), "temperature", _folder("_time")).write.mode(
+                "overwrite").partitionBy("folder").parquet(os.path.join(self.clean, f"batch_id={batch_id}"))
+            again = found.where("seen_seq is not null or times > 1").select(*KEY, F.coalesce("seen_seq", "seq").alias("first_seq"))
+            if again.count() <= SENT_READINGS:
+                again = F.broadcast(again)
+            rows.select("seq", *_reading(rows)).join(again, KEY).where("seq != first_seq").select("seq", "first_seq").write.mode(
+                "overwrite").parquet(os.path.join(self.repeats, f"batch_id={batch_id}"))
+
+    def _found(self, rows: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The different readings of a micro-batch: the first row of each, how many ``times`` it
+        comes, and as ``seen_seq`` the seq of an earlier micro-batch's delivery."""
+        folders, times = [], None
+        if batch_id:
+            times = keep(rows.select("timestamp").distinct())
+            counts = times.groupBy(_folder("timestamp")).count().collect()
+            folders = [folder for folder, _ in counts]
+            times = times if sum(n for _, n in counts) <= SENT_TIMES else None
+        seen = self._seen(rows.sparkSession, batch_id, folders, times)
+        readings = rows.groupBy(*_reading(rows)).agg(F.min(F.struct("seq", "temperature")).alias("r"), F.count(F.lit(1)).alias("times"))
+        # The join finds the groups where the aggregate left them, and in its order.
+        return readings.join(seen.select(F.col("seq").alias("seen_seq"), *_reading(seen)), KEY, "left").select(
+            *KEY, "r.*", "times", "seen_seq")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The clean table: the first delivery of every reading."""
@@ -64,21 +83,19 @@ class FirstDeliveries:
         return spark.read.schema("seq bigint, first_seq bigint, batch_id bigint").parquet(self.repeats).drop("batch_id")
 
 
-def _reading(df: DataFrame) -> list:
-    """What makes two rows the same reading, without nulls."""
-    temperature = df["temperature"]
-    value = F.when(temperature == 0, F.lit(0.0)).otherwise(F.coalesce(temperature, F.lit(0.0)))
-    return [df["id"].alias("_id"), df["timestamp"].alias("_time"), value.alias("_value"), temperature.isNull().alias("_none")]
-
+def _folder(time: str) -> Column:
+    return F.pmod(F.floor(F.col(time) / 3600), F.lit(FOLDERS)).cast("int").alias("folder")
 
-KEY = ["_id", "_time", "_value", "_none"]
 
+def _reading(df: DataFrame) -> list:
+    """What makes two rows the same reading, without nulls.
 
-def _unseen(readings: DataFrame, seen: DataFrame) -> DataFrame:
-    """The readings, given by their ``KEY``, that no row of ``seen`` holds."""
-    return readings.join(seen.select(*_reading(seen)), KEY, "left_anti")
+    The temperature is text, which is as exact: Spark would shuffle the groups of a
+    floating-point key again to join them.
+    """
+    temperature = df["temperature"]
+    value = F.when(temperature == 0, "0.0").otherwise(F.coalesce(temperature.cast("string"), F.lit("")))
+    return [df["id"].alias("_id"), df["timestamp"].alias("_time"), value.alias("_value")]
 
 
-def _matched(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """``(seq, first_seq)`` of the rows and the row of ``seen`` that holds the same reading."""
-    return rows.select("seq", *_reading(rows)).join(seen.select("first_seq", *_reading(seen)), KEY)
+KEY = ["_id", "_time", "_value"]

@@ -1,5 +1,6 @@
 """Arrival estimates and first deliveries do not depend on how the stream is cut."""
 
+import math
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from eventloom.operators import arrivals
 from eventloom.plans import sql_text, streams, taxi
 from eventloom.sources import replay
 from eventloom.sources.tables import SENSOR_READINGS, TAXI_RIDES, read_table
+from eventloom.streaming import first_deliveries
 from eventloom.streaming.first_deliveries import FirstDeliveries
 from test_taxi_records import at, ride
 
@@ -68,6 +70,26 @@ def test_only_deliveries_of_the_same_times_are_compared(spark):
     assert sink.read(spark).count() == 101 and [tuple(r) for r in sink.read_repeats(spark).collect()] == [(100, 7)]
 
 
+@pytest.mark.parametrize("sent", [first_deliveries.SENT_READINGS, 0])
+def test_a_micro_batch_is_read_at_most_three_times(spark, monkeypatch, sent):
+    monkeypatch.setattr(first_deliveries, "SENT_READINGS", sent)
+    reads = spark.sparkContext.accumulator(0)
+    # Neighbouring doubles are different readings; one without an id is kept once per micro-batch and not logged.
+    readings = [(0, "a", 5, 0.1), (1, "a", 5, math.nextafter(0.1, 1)), (2, "a", 5, 0.1), (3, None, 5, 1.0), (4, None, 5, 1.0),
+                (5, "a", 5, 0.1), (6, "b", 5, 0.1), (7, "b", 5, 0.1), (8, "b", 5, 0.1), (9, None, 5, 1.0)]
+
+    def read(reading):
+        reads.add(1)
+        return reading
+
+    sink = FirstDeliveries(tempfile.mkdtemp(prefix="first-", dir=spark.conf.get("spark.checkpoint.dir", None)))
+    for k, rows in enumerate((readings[:5], readings[5:])):
+        sink(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), SENSOR_READINGS), k)
+    assert reads.value <= 2 * 5 + 3 * 5
+    assert sorted(r.seq for r in sink.read(spark).collect()) == [0, 1, 3, 6, 9]
+    assert sorted(map(tuple, sink.read_repeats(spark).collect())) == [(2, 0), (5, 0), (7, 6), (8, 6)]
+
+
 def test_a_larger_table_has_larger_slices_not_more(spark, monkeypatch):
     monkeypatch.setattr(replay, "ROWS_PER_SLICE", 10)
     readings = spark.createDataFrame([(n, "a", n, 1.0) for n in range(1000)], SENSOR_READINGS)
