stream_allowed_lateness: readings are classified once per micro-batch

Symptom: The firings, the carried windows and the expired readings each computed the running watermark and the open windows anew, several times over.
Evidence: On 360,000 readings in two micro-batches, 5.2 million rows were read and 52 MB shuffled, at 2487 CPU seconds a GB.
Fix: The classified readings and the open windows are kept on disk until a micro-batch's three tables are written; the window ends to look up come from the readings, without grouping the windows first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 816 s, shuffle 3.47 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 4.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4590 -> 2138 s, shuffle 19.70 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 19.63 -> 25.28 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1329 -> 958 s, shuffle 3.56 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 4.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,6 +9,8 @@ inside their chunk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,21 +122,25 @@ WINDOW_STATE = ("id string, w_start bigint, w_end bigint, low double, last struc
 
 
 def next_firings(readings: DataFrame, held: DataFrame, size_seconds: int = 15, delay_seconds: int = 3,
-                 lateness_seconds: int = 60) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 lateness_seconds: int = 60, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``allowed_lateness_firings`` for the next readings in seq order: firings, new state, expired readings.
 
     ``held`` is the state after the readings before (``WINDOW_STATE``): every window that can
     still change, and one row without a window whose ``last`` carries the newest seq and
     the largest timestamp.  The watermark moves after every reading, so the firings do
     not depend on how the readings are cut.
+
+    All three results read the classified readings and the open windows, some of them
+    several times; ``keep`` may store these two once they are computed.
     """
     spark = readings.sparkSession
     clock = held.where("w_start is null").select("last.seq", "id", "last.timestamp", F.lit(None).cast("double").alias("temperature"),
                                                  F.lit(True).alias("_clock"))
     rows = readings.select("seq", "id", "timestamp", "temperature", F.lit(False).alias("_clock")).unionByName(clock)
-    now = rows.agg(F.max("seq").alias("seq"), F.max("timestamp").alias("timestamp")).first()
-    tagged = classify_lateness(rows, size_seconds, delay_seconds, lateness_seconds).where(~F.col("_clock"))
-    tagged = tagged.withColumn("_t", nan_as_null("temperature"))
+    tagged = keep(classify_lateness(rows, size_seconds, delay_seconds, lateness_seconds).withColumn("_t", nan_as_null("temperature")))
+    now = tagged.agg(F.max("seq").alias("seq"), F.max("timestamp").alias("timestamp")).first()
+    tagged = tagged.where(~F.col("_clock"))
     window, last = ["id", "w_start", "w_end"], F.struct("seq", "timestamp").alias("last")
     on_time = tagged.where("lateness = 'on_time'").select(*window, F.col("_t").alias("low"), last, F.lit(True).alias("on_time"),
                                                           F.lit(False).alias("fired"))
@@ -142,8 +148,9 @@ def next_firings(readings: DataFrame, held: DataFrame, size_seconds: int = 15, d
         F.min("low").alias("low"), F.max("last").alias("last"), F.max("on_time").alias("on_time"), F.max("fired").alias("fired"))
     records = (tagged.where(F.col("max_before").isNull() | (F.col("timestamp") > F.col("max_before")))
                .select("seq", (F.col("timestamp") - delay_seconds).alias("wm")))
-    passes = first_to_reach(open_.where("not fired").select("w_end").distinct(), records)
-    open_ = open_.join(passes, "w_end", "left")
+    ends = held.where("w_start is not null and not fired").select("w_end").unionByName(on_time.select("w_end")).distinct()
+    passes = first_to_reach(ends, records)
+    open_ = keep(open_.join(passes, "w_end", "left"))
     firings = open_.where("not fired and fired_by is not null").select(
         *window, "fired_by", F.col("low").alias("min_temperature"), F.col("last.timestamp").alias("last_timestamp"))
     late = tagged.where("lateness = 'late'").select(*window, "seq", "timestamp", "_t")

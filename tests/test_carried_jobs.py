@@ -2,6 +2,7 @@
 
 import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from compare import assert_same_rows, duck_query
 from eventloom.operators import alerts, lateness, running
 from eventloom.plans import sql_text, streams
 from eventloom.sources.tables import SENSOR_READINGS, read_table
+from eventloom.streaming import carried
 
 
 def top2_by_hand(readings):
@@ -62,6 +64,26 @@ def test_firings_and_expired_readings_cut_anywhere(spark):
     assert sorted(expired) == sorted(r.seq for r in lateness.late_side_output(table).collect()) != []
 
 
+def test_firings_classify_a_micro_batch_once(spark):
+    rng, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    readings = [(seq, rng.choice(["a", "b", ""]), 1000 + 2 * seq - rng.choice([0, 40, 200]), rng.choice([1.5, None, float("nan")]))
+                for seq in range(200)]
+
+    def read(reading):
+        reads.add(1)
+        return reading
+
+    sink = carried.window_firings(tempfile.mkdtemp(prefix="firings-", dir=spark.conf.get("spark.checkpoint.dir", None)))
+    for k, rows in enumerate((readings[:120], [], readings[120:])):
+        sink(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), SENSOR_READINGS), k)
+    # Once for the largest time of each chunk, once to classify them.
+    assert reads.value <= 2 * len(readings)
+    table = spark.createDataFrame(readings, SENSOR_READINGS)
+    found = sink.read(spark).unionByName(lateness.last_firings(sink.state(spark))).collect()
+    assert sorted(map(str, found)) == sorted(map(str, lateness.allowed_lateness_firings(table).collect()))
+    assert sorted(sink.read_side(spark).select("seq").collect()) == sorted(lateness.late_side_output(table).select("seq").collect()) != []
+
+
 def alerts_by_hand(lines):
     """Both kinds of alert, a line at a time; ``lines`` has (offset, id, arrival in seconds, temperature)."""
     last, timers, found = {}, {}, []
